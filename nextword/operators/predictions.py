@@ -49,18 +49,20 @@ def prediction_order(by: Sequence[str] = ()) -> list:
     return [F.col("ctx").asc(), F.col("p").desc(), F.col("gram").asc()]
 
 
-def sort_predictions(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sort_predictions(scored: DataFrame, by: Sequence[str] = (), position_col: str | None = None) -> DataFrame:
     """The prediction table: ``gram, w1, w2, w3, ctx, p, rank`` in global order.
 
     Rows are ordered by context ascending, probability descending and trigram
     ascending (all by code point).  ``rank`` is the 1-based position within
-    the context.  Trigrams of four or more words keep their own row.
+    the context.  Trigrams of four or more words keep their own row.  With
+    ``position_col`` the row's 1-based position in the whole table is added.
     """
     words = split_trigram_words(scored, keep=[*by, "p"])
     ranked = rank_in_order(
         words.select(*by, "gram", "w1", "w2", "w3", "ctx", "p"),
         [*by, "ctx"],
         [F.col("p").desc(), F.col("gram").asc()],
+        position_col=position_col,
     )
     return ranked
 

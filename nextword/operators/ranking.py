@@ -156,4 +156,19 @@ def rank_in_order(
     # broadcast join keeps each partition's rows in place, so the rows are
     # already in global order; re-sorting inside each partition states that
     # order without a second range shuffle.
-    return result.sortWithinPartitions(*final_keys)
+    ordered_result = result.sortWithinPartitions(*final_keys)
+    keep_alive(ordered_result, local)
+    return ordered_result
+
+
+def keep_alive(df: DataFrame, *persisted: DataFrame) -> None:
+    """Remember the persisted tables ``df`` reads, so that ``release`` can drop them."""
+    held = list(getattr(df, "_nextword_persisted", []))
+    held.extend(persisted)
+    df._nextword_persisted = held
+
+
+def release(df: DataFrame) -> None:
+    """Drop the persisted tables that ``df`` was built on, once its result is consumed."""
+    for p in getattr(df, "_nextword_persisted", []):
+        p.unpersist()

@@ -33,6 +33,7 @@ from nextword.operators.estimation import (
     fold_stats_from_gram_table,
 )
 from nextword.operators.folds import assign_folds
+from nextword.operators.ranking import release
 from nextword.operators.predictions import (
     malformed_trigrams,
     sort_predictions,
@@ -62,7 +63,9 @@ class Estimation:
             self.grams = self.grams.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
-        """Drop the kept trigram table once the results have been consumed."""
+        """Drop the kept tables once the results have been consumed."""
+        if "predictions" in self.__dict__:
+            release(self.__dict__["predictions"])
         self.grams.unpersist()
 
     @cached_property
@@ -173,9 +176,13 @@ class Estimation:
         return sort_predictions(self.scored.select(*self.by, "gram", "p"), self.by)
 
 
-def deleted_estimation(folded: DataFrame, by: Sequence[str] = ()) -> Estimation:
-    """Run the estimator over records that carry their ``fold``: ``[by...], gram, fold``."""
-    return Estimation(gram_fold_table(folded, by), tuple(by))
+def deleted_estimation(folded: DataFrame, by: Sequence[str] = (), persist: bool = True) -> Estimation:
+    """Run the estimator over records that carry their ``fold``: ``[by...], gram, fold``.
+
+    ``persist`` keeps the per-trigram table for reuse; leave it on whenever
+    more than one relation of the run is consumed.
+    """
+    return Estimation(gram_fold_table(folded, by), tuple(by), persist)
 
 
 def corpus_folds(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:

@@ -78,3 +78,8 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, jsrc = hadoop_fs(spark, src)
     _, jdst = hadoop_fs(spark, dst)
     return bool(fs.rename(jsrc, jdst))
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = hadoop_fs(spark, path)
+    fs.mkdirs(jpath)

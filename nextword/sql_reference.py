@@ -1,0 +1,335 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs in ``nextword.jobs`` return.
+
+Each constant is one complete query over the input tables, registered as
+views under their names (``ngram_lines``, ``ngram_files``, ``stage_lines``,
+``alphabets``, ``documents``).  They are written for clarity, not speed: one
+window per file for the folds, plain joins everywhere.  The test suite runs
+them in DuckDB and compares the results with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+# Shared chain: distinct records, accepted Hebrew trigrams, folds, per-trigram
+# fold counts, statistics, estimates and scores.
+_CORPUS = r"""
+WITH lines AS (
+    SELECT DISTINCT file_id, row_key, line FROM ngram_lines
+),
+records AS (
+    SELECT file_id, row_key, split_part(line, chr(9), 1) AS gram
+    FROM lines
+    WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\t+')
+),
+accepted AS (
+    SELECT * FROM records WHERE regexp_full_match(gram, '[ \x{05D0}-\x{05EA}]*')
+),
+folded AS (
+    SELECT file_id, row_key, gram,
+           CAST(row_number() OVER (PARTITION BY file_id ORDER BY row_key) % 2 AS INTEGER) AS fold
+    FROM accepted
+),
+grams AS (
+    SELECT gram,
+           CAST(count(*) FILTER (WHERE fold = 0) AS BIGINT) AS c0,
+           CAST(count(*) FILTER (WHERE fold = 1) AS BIGINT) AS c1
+    FROM folded GROUP BY gram
+),
+counts AS (
+    SELECT gram, c0 + c1 AS r FROM grams
+),
+fold_counts AS (
+    SELECT gram, 0 AS fold, c0 AS r_fold FROM grams WHERE c0 > 0
+    UNION ALL
+    SELECT gram, 1 AS fold, c1 AS r_fold FROM grams WHERE c1 > 0
+),
+joined AS (
+    SELECT f.gram, f.fold, c.r, f.r_fold FROM fold_counts f JOIN counts c USING (gram)
+),
+t_stats AS (
+    SELECT fold, r_fold, CAST(sum(r - r_fold) AS BIGINT) AS t_r FROM joined GROUP BY fold, r_fold
+),
+n_stats AS (
+    SELECT fold, r_fold, CAST(count(*) AS BIGINT) AS n_r FROM fold_counts GROUP BY fold, r_fold
+),
+total AS (
+    SELECT CAST(count(*) AS BIGINT) AS n_total FROM accepted
+),
+fold_stats AS (
+    SELECT k.r_fold AS r,
+           CAST(coalesce(t0.t_r, 0) AS BIGINT) AS t01, CAST(coalesce(t1.t_r, 0) AS BIGINT) AS t10,
+           CAST(coalesce(n0.n_r, 0) AS BIGINT) AS n0, CAST(coalesce(n1.n_r, 0) AS BIGINT) AS n1
+    FROM (SELECT DISTINCT r_fold FROM t_stats UNION SELECT DISTINCT r_fold FROM n_stats) k
+    LEFT JOIN t_stats t0 ON t0.fold = 0 AND t0.r_fold = k.r_fold
+    LEFT JOIN t_stats t1 ON t1.fold = 1 AND t1.r_fold = k.r_fold
+    LEFT JOIN n_stats n0 ON n0.fold = 0 AND n0.r_fold = k.r_fold
+    LEFT JOIN n_stats n1 ON n1.fold = 1 AND n1.r_fold = k.r_fold
+),
+estimates AS (
+    SELECT r, CAST(t01 + t10 AS DOUBLE) / (CAST((SELECT n_total FROM total) AS DOUBLE) * CAST(n0 + n1 AS DOUBLE)) AS p
+    FROM fold_stats
+),
+scored AS (
+    SELECT c.gram, c.r, coalesce(e.p, 0.0) AS p FROM counts c LEFT JOIN estimates e USING (r)
+),
+fields AS (
+    SELECT gram, r,
+           CASE WHEN gram = '' THEN [''] WHEN rtrim(gram, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(gram, ' '), ' ') END AS f
+    FROM counts
+),
+words AS (
+    SELECT gram, f[1] AS w1, f[2] AS w2, f[3] AS w3, f[1] || f[2] AS ctx FROM fields WHERE len(f) >= 3
+),
+predictions AS (
+    SELECT w.gram, w.w1, w.w2, w.w3, w.ctx, s.p,
+           CAST(row_number() OVER (PARTITION BY w.ctx ORDER BY s.p DESC, w.gram) AS INTEGER) AS rank
+    FROM words w JOIN scored s USING (gram)
+)
+"""
+
+TRIGRAM_COUNTS = _CORPUS + "SELECT gram, r FROM counts"
+CORPUS_SIZE = _CORPUS + "SELECT n_total FROM total"
+PARSED_RECORDS = _CORPUS + "SELECT file_id, row_key, gram FROM records"
+HEBREW_RECORDS = _CORPUS + "SELECT file_id, row_key, gram FROM accepted"
+RECORD_FOLDS = _CORPUS + "SELECT file_id, row_key, gram, fold FROM folded"
+FOLD_COUNTS = _CORPUS + "SELECT gram, fold, r_fold FROM fold_counts"
+JOINED_FOLD_COUNTS = _CORPUS + "SELECT gram, fold, r, r_fold FROM joined"
+HELD_OUT_TOTALS = _CORPUS + "SELECT fold, r_fold, t_r FROM t_stats"
+COUNT_OF_COUNTS = _CORPUS + "SELECT fold, r_fold, n_r FROM n_stats"
+FOLD_STATS = _CORPUS + "SELECT r, t01, t10, n0, n1 FROM fold_stats"
+ESTIMATES = _CORPUS + "SELECT r, p FROM estimates"
+SCORED_TRIGRAMS = _CORPUS + "SELECT gram, r, p FROM scored"
+TRIGRAM_WORDS = _CORPUS + "SELECT gram, w1, w2, w3, ctx FROM words"
+MALFORMED_TRIGRAMS = (
+    _CORPUS + "SELECT gram, CAST(len(f) AS INTEGER) AS n_words, r FROM fields WHERE len(f) < 3"
+)
+PREDICTIONS = _CORPUS + "SELECT gram, w1, w2, w3, ctx, p, rank FROM predictions ORDER BY ctx, p DESC, gram"
+BEST_NEXT_WORD = _CORPUS + "SELECT ctx, gram, w3, p FROM predictions WHERE rank = 1"
+SHARED_CONTEXTS = (
+    _CORPUS
+    + """SELECT ctx, CAST(count(DISTINCT (w1, w2)) AS BIGINT) AS n_pairs, CAST(count(*) AS BIGINT) AS n_grams
+FROM words GROUP BY ctx HAVING count(DISTINCT (w1, w2)) >= 2"""
+)
+UNESTIMATED_TRIGRAMS = _CORPUS + "SELECT gram, r FROM counts WHERE r NOT IN (SELECT r FROM estimates)"
+FOLD_BALANCE_BY_FILE = (
+    _CORPUS
+    + """SELECT file_id, CAST(count(*) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE fold = 0) AS BIGINT) AS fold0,
+       CAST(count(*) FILTER (WHERE fold = 1) AS BIGINT) AS fold1
+FROM folded GROUP BY file_id"""
+)
+COUNTS_TEXT = _CORPUS + "SELECT gram || chr(9) || CAST(r AS VARCHAR) AS line FROM counts"
+FOLD_COUNTS_TEXT = (
+    _CORPUS + "SELECT gram || '-' || CAST(fold AS VARCHAR) || chr(9) || CAST(r_fold AS VARCHAR) AS line FROM fold_counts"
+)
+CORPUS_LINES = "SELECT DISTINCT file_id, row_key, line FROM ngram_lines"
+REPEATED_CORPUS_ROWS = """SELECT file_id, row_key, CAST(count(*) AS BIGINT) AS copies
+FROM ngram_lines GROUP BY file_id, row_key HAVING count(*) > 1"""
+ALPHABET_RECORDS = (
+    _CORPUS
+    + """SELECT a.alphabet, r.file_id, r.row_key, r.gram
+FROM records r CROSS JOIN (SELECT DISTINCT alphabet FROM alphabets) a
+WHERE NOT EXISTS (
+    SELECT 1 FROM unnest(string_split(r.gram, '')) AS ch(c)
+    WHERE ch.c <> '' AND NOT EXISTS (
+        SELECT 1 FROM alphabets x
+        WHERE x.alphabet = a.alphabet AND unicode(ch.c) BETWEEN x.first_code AND x.last_code
+    )
+)"""
+)
+FILE_VALIDATION = """WITH actual AS (
+    SELECT file_id, CAST(count(DISTINCT row_key) AS BIGINT) AS actual_records FROM ngram_lines GROUP BY file_id
+)
+SELECT f.file_id, f.declared_records, coalesce(a.actual_records, 0) AS actual_records,
+       CASE WHEN f.declared_records IS NULL THEN 'undeclared'
+            WHEN coalesce(a.actual_records, 0) = f.declared_records THEN 'complete'
+            WHEN coalesce(a.actual_records, 0) < f.declared_records THEN 'incomplete'
+            ELSE 'excess' END AS status
+FROM ngram_files f LEFT JOIN actual a USING (file_id)"""
+ARRIVAL_ORDER = """SELECT f.file_id, f.file_no, f.written_at, f.landed_at,
+       CAST(floor((epoch_us(f.landed_at) - epoch_us(f.written_at)) / 1000000.0) AS BIGINT) AS delay_seconds,
+       EXISTS (SELECT 1 FROM ngram_files g WHERE g.written_at > f.written_at AND g.landed_at < f.landed_at)
+           AS overtaken
+FROM ngram_files f"""
+FILTER_REPORT_BY_FILE = r"""WITH per_record AS (
+    SELECT file_id, row_key, count(*) AS n, any_value(line) AS line FROM ngram_lines GROUP BY file_id, row_key
+),
+kinds AS (
+    SELECT file_id, n,
+           CASE WHEN line IS NULL THEN 0
+                WHEN regexp_full_match(line, '\t+') THEN 1
+                WHEN regexp_full_match(split_part(line, chr(9), 1), '[ \x{05D0}-\x{05EA}]*') THEN 2
+                ELSE 3 END AS kind
+    FROM per_record
+)
+SELECT file_id, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       CAST(count(*) FILTER (WHERE kind = 0) AS BIGINT) AS null_lines,
+       CAST(count(*) FILTER (WHERE kind = 1) AS BIGINT) AS tab_lines,
+       CAST(count(*) FILTER (WHERE kind = 2) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE kind = 3) AS BIGINT) AS rejected
+FROM kinds GROUP BY file_id"""
+CONSISTENCY_CHECK = (
+    _CORPUS
+    + """, per_file AS (
+    SELECT file_id, count(*) AS accepted, count(*) FILTER (WHERE fold = 1) - count(*) FILTER (WHERE fold = 0) AS gap
+    FROM folded GROUP BY file_id
+),
+v AS (
+    SELECT (SELECT n_total FROM total) AS n_total,
+           CAST(coalesce((SELECT sum(r * (n0 + n1)) FROM fold_stats), 0) AS BIGINT) AS weighted,
+           CAST(coalesce((SELECT sum(t01 + t10) FROM fold_stats), 0) AS BIGINT) AS held_out,
+           CAST(coalesce((SELECT sum(c0 + c1) FROM grams WHERE c0 > 0 AND c1 > 0), 0) AS BIGINT) AS shared_r,
+           CAST(coalesce((SELECT sum(gap) FROM per_file), 0) AS BIGINT) AS fold_gap,
+           CAST((SELECT count(*) FROM per_file WHERE accepted % 2 = 1) AS BIGINT) AS odd_files
+)
+SELECT *, weighted = n_total AND held_out = shared_r AND fold_gap = odd_files AS ok FROM v"""
+)
+CORPUS_PROFILE = (
+    _CORPUS
+    + """, shared AS (
+    SELECT ctx FROM words GROUP BY ctx HAVING count(DISTINCT (w1, w2)) >= 2
+)
+SELECT CAST((SELECT count(*) FROM records) AS BIGINT) AS records,
+       (SELECT n_total FROM total) AS n_total,
+       CAST(coalesce((SELECT sum(c0) FROM grams), 0) AS BIGINT) AS fold0,
+       CAST(coalesce((SELECT sum(c1) FROM grams), 0) AS BIGINT) AS fold1,
+       CAST((SELECT count(*) FROM counts) AS BIGINT) AS trigrams,
+       CAST((SELECT count(*) FROM estimates) AS BIGINT) AS estimates,
+       CAST((SELECT count(*) FROM counts WHERE r NOT IN (SELECT r FROM estimates)) AS BIGINT) AS unestimated,
+       CAST((SELECT count(*) FROM fields WHERE len(f) < 3) AS BIGINT) AS malformed,
+       (SELECT max(r) FROM counts) AS top_r,
+       CAST((SELECT count(*) FROM shared) AS BIGINT) AS shared_contexts"""
+)
+
+# Saved step text.
+_STAGE = r"""
+WITH s AS (
+    SELECT DISTINCT run_id, relation, part_no, line_no, line FROM stage_lines
+),
+c AS (
+    SELECT run_id, relation, part_no, line_no, line,
+           CASE WHEN relation = 'total' THEN line ELSE regexp_replace(line, '\r$', '') END AS l
+    FROM s
+),
+f AS (
+    SELECT *, string_split(l, chr(9)) AS t FROM c
+)
+"""
+
+
+def _num(expr: str) -> str:
+    return f"(CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN TRY_CAST({expr} AS BIGINT) END)"
+
+
+def _dbl(expr: str) -> str:
+    pattern = r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+    return f"(CASE WHEN regexp_full_match({expr}, '{pattern}') THEN TRY_CAST({expr} AS DOUBLE) END)"
+
+
+def _fold(expr: str) -> str:
+    return f"(CASE WHEN {expr} IN ('0', '1') THEN CAST({expr} AS INTEGER) END)"
+
+
+STAGE_COUNTS = _STAGE + f"""
+SELECT run_id, part_no, line_no, t[1] AS gram, {_num('t[2]')} AS r
+FROM f WHERE relation = 'counts' AND len(t) >= 2 AND {_num('t[2]')} IS NOT NULL"""
+STAGE_TOTAL = _STAGE + f"""
+SELECT run_id, part_no, line_no, {_num('line')} AS n_total
+FROM f WHERE relation = 'total' AND {_num('line')} IS NOT NULL"""
+_FOLD_PARTS = """, fc AS (
+    SELECT *, regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 1) AS g, regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 2) AS fd
+    FROM f WHERE relation = 'fold_counts' AND len(t) >= 2 AND contains(t[1], '-')
+)"""
+STAGE_FOLD_COUNTS = _STAGE + _FOLD_PARTS + f"""
+SELECT run_id, part_no, line_no, g AS gram, {_fold('fd')} AS fold, {_num('t[2]')} AS r_fold
+FROM fc WHERE {_fold('fd')} IS NOT NULL AND {_num('t[2]')} IS NOT NULL"""
+_JOINED_PARTS = """, jp AS (
+    SELECT *, string_split(t[2], ' ') AS q FROM f WHERE relation = 'joined' AND len(t) >= 2
+)"""
+STAGE_JOINED = _STAGE + _JOINED_PARTS + f"""
+SELECT run_id, part_no, line_no, t[1] AS gram, {_num('q[1]')} AS r, {_fold('q[2]')} AS fold, {_num('q[3]')} AS r_fold
+FROM jp WHERE len(q) >= 3 AND {_num('q[1]')} IS NOT NULL AND {_fold('q[2]')} IS NOT NULL
+  AND {_num('q[3]')} IS NOT NULL"""
+
+
+def _stats_sql(relation: str, value: str) -> str:
+    return _STAGE + f""", sp AS (
+    SELECT *, string_split(t[1], ' ') AS q FROM f WHERE relation = '{relation}' AND len(t) >= 2
+)
+SELECT run_id, part_no, line_no, {_fold('q[1]')} AS fold, {_num('q[2]')} AS r_fold, {_num('t[2]')} AS {value}
+FROM sp WHERE len(q) >= 2 AND {_fold('q[1]')} IS NOT NULL AND {_num('q[2]')} IS NOT NULL
+  AND {_num('t[2]')} IS NOT NULL"""
+
+
+STAGE_T_STATS = _stats_sql("t_stats", "t_r")
+STAGE_N_STATS = _stats_sql("n_stats", "n_r")
+STAGE_ESTIMATES = _STAGE + f"""
+SELECT run_id, part_no, line_no, {_num('t[1]')} AS r, {_dbl('t[2]')} AS p
+FROM f WHERE relation = 'estimates' AND len(t) >= 2 AND {_num('t[1]')} IS NOT NULL AND {_dbl('t[2]')} IS NOT NULL"""
+STAGE_SCORED = _STAGE + f"""
+SELECT run_id, part_no, line_no, t[1] AS gram, {_dbl('t[2]')} AS p
+FROM f WHERE relation = 'scored' AND len(t) >= 2 AND {_dbl('t[2]')} IS NOT NULL"""
+RESUME_POINTS = """WITH p AS (
+    SELECT run_id,
+           bool_or(relation = 'counts') AND bool_or(relation = 'total') AS s1,
+           bool_or(relation = 'fold_counts') AS s2, bool_or(relation = 'joined') AS s3,
+           bool_or(relation = 't_stats') AS s4, bool_or(relation = 'n_stats') AS s5,
+           bool_or(relation = 'estimates') AS s6, bool_or(relation = 'scored') AS s7
+    FROM stage_lines GROUP BY run_id
+), l AS (
+    SELECT run_id, CASE WHEN NOT s1 THEN 0 WHEN NOT s2 THEN 1 WHEN NOT s3 THEN 2 WHEN NOT s4 THEN 3
+                        WHEN NOT s5 THEN 4 WHEN NOT s6 THEN 5 WHEN NOT s7 THEN 6 ELSE 7 END AS last_step
+    FROM p
+)
+SELECT run_id, CAST(last_step AS INTEGER) AS last_step, CAST(last_step + 1 AS INTEGER) AS next_step FROM l"""
+
+# Query name -> reference SQL.
+BY_QUERY: dict[str, str] = {
+    "parse_ngram_records": PARSED_RECORDS,
+    "filter_hebrew_records": HEBREW_RECORDS,
+    "filter_records_by_alphabet": ALPHABET_RECORDS,
+    "assign_folds": RECORD_FOLDS,
+    "trigram_counts": TRIGRAM_COUNTS,
+    "corpus_size": CORPUS_SIZE,
+    "count_by_fold": FOLD_COUNTS,
+    "join_fold_counts": JOINED_FOLD_COUNTS,
+    "held_out_totals": HELD_OUT_TOTALS,
+    "count_of_counts": COUNT_OF_COUNTS,
+    "merge_fold_stats": FOLD_STATS,
+    "estimate_probability": ESTIMATES,
+    "attach_probability": SCORED_TRIGRAMS,
+    "split_trigram_words": TRIGRAM_WORDS,
+    "malformed_trigrams": MALFORMED_TRIGRAMS,
+    "sort_predictions": PREDICTIONS,
+    "best_next_word": BEST_NEXT_WORD,
+    "shared_contexts": SHARED_CONTEXTS,
+    "unestimated_trigrams": UNESTIMATED_TRIGRAMS,
+    "corpus_profile": CORPUS_PROFILE,
+    "estimate_consistency_check": CONSISTENCY_CHECK,
+    "fold_balance_by_file": FOLD_BALANCE_BY_FILE,
+    "filter_report_by_file": FILTER_REPORT_BY_FILE,
+    "read_corpus_lines": CORPUS_LINES,
+    "repeated_corpus_rows": REPEATED_CORPUS_ROWS,
+    "corpus_file_validation": FILE_VALIDATION,
+    "arrival_order_report": ARRIVAL_ORDER,
+    "write_counts_text": COUNTS_TEXT,
+    "write_fold_counts_text": FOLD_COUNTS_TEXT,
+    "read_stage_counts": STAGE_COUNTS,
+    "read_stage_total": STAGE_TOTAL,
+    "read_stage_fold_counts": STAGE_FOLD_COUNTS,
+    "read_stage_joined": STAGE_JOINED,
+    "read_stage_t_stats": STAGE_T_STATS,
+    "read_stage_n_stats": STAGE_N_STATS,
+    "read_stage_estimates": STAGE_ESTIMATES,
+    "read_stage_scored": STAGE_SCORED,
+    "resume_point_by_run": RESUME_POINTS,
+    "full_job_predictions": PREDICTIONS,
+    "restart_full_job": PREDICTIONS,
+    "incremental_predictions_refresh": PREDICTIONS,
+    "step_counts_and_total": TRIGRAM_COUNTS,
+    "step_fold_counts": FOLD_COUNTS,
+    "streaming_trigram_counts": TRIGRAM_COUNTS,
+    "streaming_corpus_size": CORPUS_SIZE,
+    "incremental_counts_upsert": TRIGRAM_COUNTS,
+}

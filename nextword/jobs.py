@@ -48,7 +48,7 @@ def _alphabets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.schema(DOCUMENTS).parquet(table_path(sf_dir, "documents"))
+    return corpus.spread(spark.read.schema(DOCUMENTS).parquet(table_path(sf_dir, "documents")), "doc_id")
 
 
 def _estimation(spark: SparkSession, sf_dir: str, persist: bool = True) -> Estimation:
@@ -159,6 +159,14 @@ def estimate_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.estimate_consistency_check(spark, folded, deleted_estimation(folded))
 
 
+def count_class_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.count_class_calibration(_estimation(spark, sf_dir))
+
+
+def context_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.context_fanout(_estimation(spark, sf_dir))
+
+
 def fold_balance_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.fold_balance_by_file(corpus_folds(_raw(spark, sf_dir)))
 

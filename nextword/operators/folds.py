@@ -55,7 +55,10 @@ def record_positions(
         "_in_block",
         F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order_col)),
     )
-    sizes = numbered.groupBy(*keys, "_block").agg(F.max("_in_block").alias("_size"))
+    # Block sizes come from the records themselves (not from the window), so
+    # this small aggregation shares the records' exchange instead of
+    # computing the window twice.
+    sizes = records.withColumn("_block", block).groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         *keys,
         "_block",

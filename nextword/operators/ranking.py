@@ -6,7 +6,7 @@ and numbered by a single task.  Here the rows are instead range-partitioned and
 sorted on the full ordering key, which splits a large group over many tasks,
 and the rank is assembled in two steps:
 
-1. Inside each partition, an Arrow-batched pass numbers the rows of each run
+1. Inside each partition, a pass over Arrow batches numbers the rows of each run
    of equal group keys (the partition is already sorted, so a group is one
    contiguous run).
 2. A run at the start of a partition may continue a group from earlier
@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,49 +33,47 @@ from pyspark.sql import types as T
 
 
 def _run_ranks(group_cols: list[str]):
-    """The per-partition pass, as a closure that needs only numpy and pandas on executors."""
+    """The per-partition pass over Arrow batches, as a closure that needs only numpy and pyarrow.
 
-    def same_as_previous(keys: pd.DataFrame) -> np.ndarray:
-        prev = keys.shift(1)
-        return (keys.eq(prev) | (keys.isna() & prev.isna())).all(axis=1).to_numpy()
-
-    def is_missing(x) -> bool:
-        return x is None or (isinstance(x, float) and x != x)
-
-    def equal_keys(a: tuple, b: tuple) -> bool:
-        for x, y in zip(a, b):
-            if is_missing(x) or is_missing(y):
-                if not (is_missing(x) and is_missing(y)):
-                    return False
-            elif x != y:
-                return False
-        return True
+    Group keys are compared with Arrow compute kernels, so strings never
+    become Python objects.
+    """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
         last_key: tuple | None = None
         last_rank = 0
         seen = 0
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            keys = pdf[group_cols]
-            starts = ~same_as_previous(keys)
-            first_key = tuple(keys.iloc[0].tolist())
-            starts[0] = last_key is None or not equal_keys(first_key, last_key)
+            starts = np.zeros(n, dtype=bool)
+            for name in group_cols:
+                col = batch.column(name)
+                if n > 1:
+                    cur, prev = col.slice(1), col.slice(0, n - 1)
+                    differ = pc.fill_null(pc.not_equal(cur, prev), False)
+                    one_null = pc.xor(pc.is_null(cur), pc.is_null(prev))
+                    starts[1:] |= pc.or_(differ, one_null).to_numpy(zero_copy_only=False)
+            first_key = tuple(batch.column(name)[0].as_py() for name in group_cols)
+            starts[0] = last_key is None or first_key != last_key
             pos = np.arange(n, dtype=np.int64)
             run_start = np.maximum.accumulate(np.where(starts, pos, 0))
             rank = pos - run_start + 1
             if not starts[0]:
                 head = int(np.argmax(starts)) if starts.any() else n
                 rank[:head] = pos[:head] + 1 + last_rank
-            last_key = tuple(keys.iloc[n - 1].tolist())
+            last_key = tuple(batch.column(name)[n - 1].as_py() for name in group_cols)
             last_rank = int(rank[-1])
-            yield pdf.assign(_pid=np.int32(pid), _run_rank=rank, _pos=pos + seen)
+            out = batch.append_column("_pid", pa.array(np.full(n, pid, dtype=np.int32)))
+            out = out.append_column("_run_rank", pa.array(rank))
+            out = out.append_column("_pos", pa.array(pos + seen))
             seen += n
+            yield out
 
     return scan
 
@@ -109,7 +107,7 @@ def rank_in_order(
         + [T.StructField("_pid", T.IntegerType(), False), T.StructField("_run_rank", T.LongType(), False),
            T.StructField("_pos", T.LongType(), False)]
     )
-    local = ordered.mapInPandas(_run_ranks(group_cols), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    local = ordered.mapInArrow(_run_ranks(group_cols), schema).persist(StorageLevel.MEMORY_AND_DISK)
 
     group = F.struct(*[F.col(c) for c in group_cols])
     bounds = local.groupBy("_pid").agg(

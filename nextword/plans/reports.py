@@ -191,3 +191,53 @@ def arrival_order_report(manifest: DataFrame) -> DataFrame:
         delay.alias("delay_seconds"),
         F.coalesce(earliest_later < F.col("landed_at"), F.lit(False)).alias("overtaken"),
     )
+
+
+def count_class_calibration(est: Estimation) -> DataFrame:
+    """Per whole-corpus count r: how the estimate compares with plain counting.
+
+    ``r, trigrams, has_estimate, p, relative_frequency`` where ``trigrams`` is
+    the number of distinct trigrams seen r times, ``p`` the probability they
+    receive (0.0 without an estimate) and ``relative_frequency`` is r / N.
+    The count table is aggregated by r with map-side combining (count 1 is a
+    very common key); the estimates (at most sqrt(2N) rows) are broadcast.
+    """
+    classes = est.counts.groupBy("r").agg(F.count(F.lit(1)).alias("trigrams"))
+    estimates = F.broadcast(est.estimates.select("r", F.col("p").alias("_p")))
+    n_total = est.grams.agg(F.sum(F.col("c0") + F.col("c1"))).scalar()
+    joined = classes.join(estimates, "r", "left")
+    return joined.select(
+        "r",
+        "trigrams",
+        F.col("_p").isNotNull().alias("has_estimate"),
+        F.coalesce(F.col("_p"), F.lit(0.0)).alias("p"),
+        (F.col("r").cast("double") / n_total.cast("double")).alias("relative_frequency"),
+    )
+
+
+def context_fanout(est: Estimation) -> DataFrame:
+    """Per context: its continuations and how much of its mass the best one takes.
+
+    ``ctx, n_grams, n_words, records, best_gram, best_share``: the trigrams
+    with the context, their distinct third words, their records, the first
+    trigram of the context in the prediction table and its share of the
+    context's records.  All of it is aggregation, so a context shared by very
+    many trigrams is combined on the map side rather than gathered in one task.
+    """
+    from nextword.operators.predictions import split_trigram_words
+
+    words = split_trigram_words(est.scored, keep=["r", "p"])
+    per_ctx = words.groupBy("ctx").agg(
+        F.count(F.lit(1)).alias("n_grams"),
+        F.count_distinct("w3").alias("n_words"),
+        F.sum("r").cast("bigint").alias("records"),
+        F.min(F.struct((-F.col("p")).alias("neg_p"), F.col("gram").alias("gram"), F.col("r").alias("r"))).alias("b"),
+    )
+    return per_ctx.select(
+        "ctx",
+        "n_grams",
+        "n_words",
+        "records",
+        F.col("b.gram").alias("best_gram"),
+        (F.col("b.r").cast("double") / F.col("records").cast("double")).alias("best_share"),
+    )

@@ -16,9 +16,30 @@ from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.schemas import HEBREW, NGRAM_FILES, NGRAM_LINES
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan over the cluster when it yields fewer splits than there are cores.
+
+    A table stored as one large, unsplittable file (a single parquet row
+    group) is read by one task, and every per-row expression after it would
+    run in that task too.  Spreading it by its key first lets the parsing and
+    filtering use the whole cluster.  Scans of many files already have enough
+    splits and are left alone.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, cores), *keys)
+
+
 def read_corpus_table(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ``ngram_lines`` table read with its declared schema (never inferred)."""
-    return spark.read.schema(NGRAM_LINES).parquet(path)
+    """The raw ``ngram_lines`` table read with its declared schema (never inferred).
+
+    Spread by record key if the files give too few splits; records are then
+    already placed for the removal of copies.
+    """
+    return spread(spark.read.schema(NGRAM_LINES).parquet(path), "file_id", "row_key")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -46,11 +67,9 @@ def parse_ngram_records(raw: DataFrame) -> DataFrame:
     The trigram is the text before the first tab, unchanged.  Null lines and
     lines made only of tabs carry no record.
     """
-    return (
-        raw.where(is_record_line("line"))
-        .select("file_id", "row_key", gram_of_line("line").alias("gram"))
-        .dropDuplicates(["file_id", "row_key"])
-    )
+    return raw.where(is_record_line("line")).select(
+        "file_id", "row_key", gram_of_line("line").alias("gram")
+    ).distinct()
 
 
 def accepted_records(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
@@ -58,12 +77,15 @@ def accepted_records(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBRE
 
     The line filter, the projection to the trigram and the alphabet test all run
     before the copies are removed, so only accepted trigrams are shuffled.
+    Copies of a record are identical rows, so removing them is a ``distinct``
+    over the three columns: a hash aggregation without aggregate buffers that
+    combines on the map side, and whose exchange later steps can share.
     """
     return (
         raw.where(is_record_line("line"))
         .select("file_id", "row_key", gram_of_line("line").alias("gram"))
         .where(in_alphabet("gram", alphabet))
-        .dropDuplicates(["file_id", "row_key"])
+        .distinct()
     )
 
 

@@ -17,11 +17,13 @@ from nextword.operators.folds import assign_folds
 from nextword.schemas import HEBREW
 
 
-def read_ngram_corpus(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
+def read_ngram_corpus(spark: SparkSession, path: str, min_splits: int = 1) -> DataFrame:
     """``split_id, pos, line``: every record of the SequenceFiles at ``path``.
 
     ``split_id`` is the input split that read the record and ``pos`` its
     0-based position in that split; the keys of the files are not used.
+    With ``min_splits=1`` files are cut only at block boundaries, as a
+    MapReduce job over the same files would cut them.
     """
     rdd = spark.sparkContext.sequenceFile(path, minSplits=min_splits)
 

@@ -9,84 +9,162 @@ them in DuckDB and compares the results with the Spark jobs.
 
 from __future__ import annotations
 
-# Shared chain: distinct records, accepted Hebrew trigrams, folds, per-trigram
-# fold counts, statistics, estimates and scores.
-_CORPUS = r"""
-WITH lines AS (
-    SELECT DISTINCT file_id, row_key, line FROM ngram_lines
-),
-records AS (
-    SELECT file_id, row_key, split_part(line, chr(9), 1) AS gram
-    FROM lines
-    WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\t+')
-),
-accepted AS (
-    SELECT * FROM records WHERE regexp_full_match(gram, '[ \x{05D0}-\x{05EA}]*')
-),
-folded AS (
-    SELECT file_id, row_key, gram,
-           CAST(row_number() OVER (PARTITION BY file_id ORDER BY row_key) % 2 AS INTEGER) AS fold
-    FROM accepted
-),
+# Shared chain.  ``folded`` holds one row per accepted record with its group
+# ``g`` (a constant for a single corpus), ``gram`` and ``fold``; everything
+# after it is grouped by ``g``.
+_TAIL = r"""
 grams AS (
-    SELECT gram,
+    SELECT g, gram,
            CAST(count(*) FILTER (WHERE fold = 0) AS BIGINT) AS c0,
            CAST(count(*) FILTER (WHERE fold = 1) AS BIGINT) AS c1
-    FROM folded GROUP BY gram
+    FROM folded GROUP BY g, gram
 ),
 counts AS (
-    SELECT gram, c0 + c1 AS r FROM grams
+    SELECT g, gram, c0 + c1 AS r FROM grams
 ),
 fold_counts AS (
-    SELECT gram, 0 AS fold, c0 AS r_fold FROM grams WHERE c0 > 0
+    SELECT g, gram, 0 AS fold, c0 AS r_fold FROM grams WHERE c0 > 0
     UNION ALL
-    SELECT gram, 1 AS fold, c1 AS r_fold FROM grams WHERE c1 > 0
+    SELECT g, gram, 1 AS fold, c1 AS r_fold FROM grams WHERE c1 > 0
 ),
 joined AS (
-    SELECT f.gram, f.fold, c.r, f.r_fold FROM fold_counts f JOIN counts c USING (gram)
+    SELECT f.g, f.gram, f.fold, c.r, f.r_fold FROM fold_counts f JOIN counts c ON c.g IS NOT DISTINCT FROM f.g AND c.gram = f.gram
 ),
 t_stats AS (
-    SELECT fold, r_fold, CAST(sum(r - r_fold) AS BIGINT) AS t_r FROM joined GROUP BY fold, r_fold
+    SELECT g, fold, r_fold, CAST(sum(r - r_fold) AS BIGINT) AS t_r FROM joined GROUP BY g, fold, r_fold
 ),
 n_stats AS (
-    SELECT fold, r_fold, CAST(count(*) AS BIGINT) AS n_r FROM fold_counts GROUP BY fold, r_fold
+    SELECT g, fold, r_fold, CAST(count(*) AS BIGINT) AS n_r FROM fold_counts GROUP BY g, fold, r_fold
 ),
 total AS (
-    SELECT CAST(count(*) AS BIGINT) AS n_total FROM accepted
+    SELECT g, CAST(count(*) AS BIGINT) AS n_total FROM folded GROUP BY g
 ),
 fold_stats AS (
-    SELECT k.r_fold AS r,
-           CAST(coalesce(t0.t_r, 0) AS BIGINT) AS t01, CAST(coalesce(t1.t_r, 0) AS BIGINT) AS t10,
-           CAST(coalesce(n0.n_r, 0) AS BIGINT) AS n0, CAST(coalesce(n1.n_r, 0) AS BIGINT) AS n1
-    FROM (SELECT DISTINCT r_fold FROM t_stats UNION SELECT DISTINCT r_fold FROM n_stats) k
-    LEFT JOIN t_stats t0 ON t0.fold = 0 AND t0.r_fold = k.r_fold
-    LEFT JOIN t_stats t1 ON t1.fold = 1 AND t1.r_fold = k.r_fold
-    LEFT JOIN n_stats n0 ON n0.fold = 0 AND n0.r_fold = k.r_fold
-    LEFT JOIN n_stats n1 ON n1.fold = 1 AND n1.r_fold = k.r_fold
+    SELECT g, r_fold AS r,
+           CAST(coalesce(sum(t_r) FILTER (WHERE fold = 0), 0) AS BIGINT) AS t01,
+           CAST(coalesce(sum(t_r) FILTER (WHERE fold = 1), 0) AS BIGINT) AS t10,
+           CAST(coalesce(sum(n_r) FILTER (WHERE fold = 0), 0) AS BIGINT) AS n0,
+           CAST(coalesce(sum(n_r) FILTER (WHERE fold = 1), 0) AS BIGINT) AS n1
+    FROM (SELECT g, fold, r_fold, t_r, NULL::BIGINT AS n_r FROM t_stats
+          UNION ALL SELECT g, fold, r_fold, NULL::BIGINT AS t_r, n_r FROM n_stats)
+    GROUP BY g, r_fold
 ),
 estimates AS (
-    SELECT r, CAST(t01 + t10 AS DOUBLE) / (CAST((SELECT n_total FROM total) AS DOUBLE) * CAST(n0 + n1 AS DOUBLE)) AS p
-    FROM fold_stats
+    SELECT s.g, s.r, CAST(s.t01 + s.t10 AS DOUBLE) / (CAST(t.n_total AS DOUBLE) * CAST(s.n0 + s.n1 AS DOUBLE)) AS p
+    FROM fold_stats s JOIN total t ON t.g IS NOT DISTINCT FROM s.g
 ),
 scored AS (
-    SELECT c.gram, c.r, coalesce(e.p, 0.0) AS p FROM counts c LEFT JOIN estimates e USING (r)
+    SELECT c.g, c.gram, c.r, coalesce(e.p, 0.0) AS p
+    FROM counts c LEFT JOIN estimates e ON e.g IS NOT DISTINCT FROM c.g AND e.r = c.r
 ),
 fields AS (
-    SELECT gram, r,
+    SELECT g, gram, r,
            CASE WHEN gram = '' THEN [''] WHEN rtrim(gram, ' ') = '' THEN []::VARCHAR[]
                 ELSE string_split(rtrim(gram, ' '), ' ') END AS f
     FROM counts
 ),
 words AS (
-    SELECT gram, f[1] AS w1, f[2] AS w2, f[3] AS w3, f[1] || f[2] AS ctx FROM fields WHERE len(f) >= 3
+    SELECT g, gram, f[1] AS w1, f[2] AS w2, f[3] AS w3, f[1] || f[2] AS ctx FROM fields WHERE len(f) >= 3
 ),
 predictions AS (
-    SELECT w.gram, w.w1, w.w2, w.w3, w.ctx, s.p,
-           CAST(row_number() OVER (PARTITION BY w.ctx ORDER BY s.p DESC, w.gram) AS INTEGER) AS rank
-    FROM words w JOIN scored s USING (gram)
+    SELECT w.g, w.gram, w.w1, w.w2, w.w3, w.ctx, s.p,
+           CAST(row_number() OVER (PARTITION BY w.g, w.ctx ORDER BY s.p DESC, w.gram) AS INTEGER) AS rank
+    FROM words w JOIN scored s ON s.g IS NOT DISTINCT FROM w.g AND s.gram = w.gram
 )
 """
 
+_NGRAM_HEAD = r"""
+WITH lines AS (
+    SELECT DISTINCT file_id, row_key, line FROM ngram_lines
+),
+records AS (
+    SELECT file_id, row_key, split_part(line, chr(9), 1) AS gram
+    FROM lines
+    WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\t+')
+),
+accepted AS (
+    SELECT * FROM records WHERE regexp_full_match(gram, '[ \x{05D0}-\x{05EA}]*')
+),
+folded AS (
+    SELECT 0 AS g, file_id, row_key, gram,
+           CAST(row_number() OVER (PARTITION BY file_id ORDER BY row_key) % 2 AS INTEGER) AS fold
+    FROM accepted
+),
+"""
+
+_CORPUS = _NGRAM_HEAD + _TAIL
+
+_ALPHABET_HEAD = r"""
+WITH lines AS (
+    SELECT DISTINCT file_id, row_key, line FROM ngram_lines
+),
+records AS (
+    SELECT file_id, row_key, split_part(line, chr(9), 1) AS gram
+    FROM lines
+    WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\t+')
+),
+member AS (
+    SELECT a.alphabet, r.file_id, r.row_key, r.gram
+    FROM records r CROSS JOIN (SELECT DISTINCT alphabet FROM alphabets) a
+    WHERE NOT EXISTS (
+        SELECT 1 FROM unnest(string_split(r.gram, '')) AS ch(c)
+        WHERE ch.c <> '' AND NOT EXISTS (
+            SELECT 1 FROM alphabets x
+            WHERE x.alphabet = a.alphabet AND unicode(ch.c) BETWEEN x.first_code AND x.last_code
+        )
+    )
+),
+folded AS (
+    SELECT alphabet AS g, file_id, row_key, gram,
+           CAST(row_number() OVER (PARTITION BY alphabet, file_id ORDER BY row_key) % 2 AS INTEGER) AS fold
+    FROM member
+),
+"""
+
+_DOCUMENT_HEAD = r"""
+WITH d AS (
+    SELECT doc_id, lang, regexp_extract_all(lower(text), '[^ \t\r\n]+') AS t FROM documents WHERE text IS NOT NULL
+),
+positions AS (
+    SELECT doc_id, lang, t, unnest(generate_series(1, len(t) - 2)) AS i FROM d
+),
+doc_records AS (
+    SELECT doc_id AS split_id, lang, CAST(i - 1 AS BIGINT) AS pos, t[i] || ' ' || t[i + 1] || ' ' || t[i + 2] AS gram
+    FROM positions
+),
+"""
+
+
+def _documents_chain(grouped: bool) -> str:
+    g = "lang" if grouped else "0"
+    part = "lang, split_id" if grouped else "split_id"
+    return (
+        _DOCUMENT_HEAD
+        + f"""folded AS (
+    SELECT {g} AS g, split_id, pos, gram,
+           CAST(row_number() OVER (PARTITION BY {part} ORDER BY pos) % 2 AS INTEGER) AS fold
+    FROM doc_records WHERE regexp_full_match(gram, '[ a-z\\x{{DF}}-\\x{{F6}}\\x{{F8}}-\\x{{FF}}]*')
+),
+"""
+        + _TAIL
+    )
+
+
+DOCUMENT_RECORDS = _DOCUMENT_HEAD.rstrip().rstrip(",") + "\nSELECT split_id, pos, gram FROM doc_records"
+DOCUMENT_PREDICTIONS = (
+    _documents_chain(False)
+    + "SELECT gram, w1, w2, w3, ctx, p, rank FROM predictions ORDER BY ctx, p DESC, gram"
+)
+DOCUMENT_PREDICTIONS_BY_LANG = (
+    _documents_chain(True)
+    + "SELECT g AS lang, gram, w1, w2, w3, ctx, p, rank FROM predictions ORDER BY g, ctx, p DESC, gram"
+)
+ALPHABET_PREDICTIONS = (
+    _ALPHABET_HEAD
+    + _TAIL
+    + "SELECT g AS alphabet, gram, w1, w2, w3, ctx, p, rank FROM predictions ORDER BY g, ctx, p DESC, gram"
+)
+
 TRIGRAM_COUNTS = _CORPUS + "SELECT gram, r FROM counts"
 CORPUS_SIZE = _CORPUS + "SELECT n_total FROM total"
 PARSED_RECORDS = _CORPUS + "SELECT file_id, row_key, gram FROM records"
@@ -202,6 +280,22 @@ SELECT CAST((SELECT count(*) FROM records) AS BIGINT) AS records,
        CAST((SELECT count(*) FROM shared) AS BIGINT) AS shared_contexts"""
 )
 
+COUNT_CLASS_CALIBRATION = (
+    _CORPUS
+    + """SELECT c.r, CAST(count(*) AS BIGINT) AS trigrams, any_value(e.p) IS NOT NULL AS has_estimate,
+       coalesce(any_value(e.p), 0.0) AS p,
+       CAST(c.r AS DOUBLE) / CAST((SELECT n_total FROM total) AS DOUBLE) AS relative_frequency
+FROM counts c LEFT JOIN estimates e USING (r) GROUP BY c.r"""
+)
+CONTEXT_FANOUT = (
+    _CORPUS
+    + """, ws AS (SELECT w.ctx, w.w3, w.gram, s.r, s.p FROM words w JOIN scored s USING (gram))
+SELECT ctx, CAST(count(*) AS BIGINT) AS n_grams, CAST(count(DISTINCT w3) AS BIGINT) AS n_words,
+       CAST(sum(r) AS BIGINT) AS records, arg_min(gram, (-p, gram)) AS best_gram,
+       CAST(arg_min(r, (-p, gram)) AS DOUBLE) / CAST(sum(r) AS DOUBLE) AS best_share
+FROM ws GROUP BY ctx"""
+)
+
 # Saved step text.
 _STAGE = r"""
 WITH s AS (
@@ -231,45 +325,143 @@ def _fold(expr: str) -> str:
     return f"(CASE WHEN {expr} IN ('0', '1') THEN CAST({expr} AS INTEGER) END)"
 
 
-STAGE_COUNTS = _STAGE + f"""
-SELECT run_id, part_no, line_no, t[1] AS gram, {_num('t[2]')} AS r
-FROM f WHERE relation = 'counts' AND len(t) >= 2 AND {_num('t[2]')} IS NOT NULL"""
-STAGE_TOTAL = _STAGE + f"""
-SELECT run_id, part_no, line_no, {_num('line')} AS n_total
-FROM f WHERE relation = 'total' AND {_num('line')} IS NOT NULL"""
-_FOLD_PARTS = """, fc AS (
-    SELECT *, regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 1) AS g, regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 2) AS fd
-    FROM f WHERE relation = 'fold_counts' AND len(t) >= 2 AND contains(t[1], '-')
-)"""
-STAGE_FOLD_COUNTS = _STAGE + _FOLD_PARTS + f"""
-SELECT run_id, part_no, line_no, g AS gram, {_fold('fd')} AS fold, {_num('t[2]')} AS r_fold
-FROM fc WHERE {_fold('fd')} IS NOT NULL AND {_num('t[2]')} IS NOT NULL"""
-_JOINED_PARTS = """, jp AS (
-    SELECT *, string_split(t[2], ' ') AS q FROM f WHERE relation = 'joined' AND len(t) >= 2
-)"""
-STAGE_JOINED = _STAGE + _JOINED_PARTS + f"""
-SELECT run_id, part_no, line_no, t[1] AS gram, {_num('q[1]')} AS r, {_fold('q[2]')} AS fold, {_num('q[3]')} AS r_fold
-FROM jp WHERE len(q) >= 3 AND {_num('q[1]')} IS NOT NULL AND {_fold('q[2]')} IS NOT NULL
-  AND {_num('q[3]')} IS NOT NULL"""
 
+def _valid(relation: str) -> str:
+    """SELECT of the valid lines of ``relation`` over the CTE ``f`` (status in ``ok``)."""
+    return _parsed(relation) + " WHERE ok"
+
+
+def _parsed(relation: str) -> str:
+    """SELECT of every distinct line of ``relation`` with typed values and ``ok``/``short`` flags."""
+    key = "run_id, relation, part_no, line_no, line"
+    if relation == "counts":
+        return f"""SELECT * FROM (SELECT {key}, t[1] AS gram, {_num('t[2]')} AS r,
+    len(t) < 2 AS short, len(t) >= 2 AND {_num('t[2]')} IS NOT NULL AS ok
+    FROM f WHERE relation = 'counts')"""
+    if relation == "total":
+        return f"""SELECT * FROM (SELECT {key}, {_num('line')} AS n_total,
+    false AS short, {_num('line')} IS NOT NULL AS ok FROM f WHERE relation = 'total')"""
+    if relation == "fold_counts":
+        return f"""SELECT * FROM (SELECT {key},
+    regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 1) AS gram,
+    {_fold("regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 2)")} AS fold, {_num('t[2]')} AS r_fold,
+    len(t) < 2 OR NOT contains(t[1], '-') AS short,
+    len(t) >= 2 AND contains(t[1], '-') AND {_fold("regexp_extract(t[1], '(?s)^(.*)-([^-]*)$', 2)")} IS NOT NULL
+        AND {_num('t[2]')} IS NOT NULL AS ok
+    FROM f WHERE relation = 'fold_counts')"""
+    if relation == "joined":
+        return f"""SELECT * FROM (SELECT {key}, t[1] AS gram, {_num('q[1]')} AS r, {_fold('q[2]')} AS fold,
+    {_num('q[3]')} AS r_fold, len(t) < 2 OR len(q) < 3 AS short,
+    len(t) >= 2 AND len(q) >= 3 AND {_num('q[1]')} IS NOT NULL AND {_fold('q[2]')} IS NOT NULL
+        AND {_num('q[3]')} IS NOT NULL AS ok
+    FROM (SELECT *, string_split(t[2], ' ') AS q FROM f WHERE relation = 'joined'))"""
+    if relation in ("t_stats", "n_stats"):
+        value = "t_r" if relation == "t_stats" else "n_r"
+        return f"""SELECT * FROM (SELECT {key}, {_fold('q[1]')} AS fold, {_num('q[2]')} AS r_fold,
+    {_num('t[2]')} AS {value}, len(t) < 2 OR len(q) < 2 AS short,
+    len(t) >= 2 AND len(q) >= 2 AND {_fold('q[1]')} IS NOT NULL AND {_num('q[2]')} IS NOT NULL
+        AND {_num('t[2]')} IS NOT NULL AS ok
+    FROM (SELECT *, string_split(t[1], ' ') AS q FROM f WHERE relation = '{relation}'))"""
+    if relation == "estimates":
+        return f"""SELECT * FROM (SELECT {key}, {_num('t[1]')} AS r, {_dbl('t[2]')} AS p, len(t) < 2 AS short,
+    len(t) >= 2 AND {_num('t[1]')} IS NOT NULL AND {_dbl('t[2]')} IS NOT NULL AS ok
+    FROM f WHERE relation = 'estimates')"""
+    if relation == "scored":
+        return f"""SELECT * FROM (SELECT {key}, t[1] AS gram, {_dbl('t[2]')} AS p, len(t) < 2 AS short,
+    len(t) >= 2 AND {_dbl('t[2]')} IS NOT NULL AS ok FROM f WHERE relation = 'scored')"""
+    raise ValueError(relation)
+
+
+_STAGE_COLS = {
+    "counts": "gram, r",
+    "total": "n_total",
+    "fold_counts": "gram, fold, r_fold",
+    "joined": "gram, r, fold, r_fold",
+    "t_stats": "fold, r_fold, t_r",
+    "n_stats": "fold, r_fold, n_r",
+    "estimates": "r, p",
+    "scored": "gram, p",
+}
 
-def _stats_sql(relation: str, value: str) -> str:
-    return _STAGE + f""", sp AS (
-    SELECT *, string_split(t[1], ' ') AS q FROM f WHERE relation = '{relation}' AND len(t) >= 2
+
+def _reader(relation: str) -> str:
+    return _STAGE + f"SELECT run_id, part_no, line_no, {_STAGE_COLS[relation]} FROM ({_valid(relation)})"
+
+
+STAGE_COUNTS = _reader("counts")
+STAGE_TOTAL = _reader("total")
+STAGE_FOLD_COUNTS = _reader("fold_counts")
+STAGE_JOINED = _reader("joined")
+STAGE_T_STATS = _reader("t_stats")
+STAGE_N_STATS = _reader("n_stats")
+STAGE_ESTIMATES = _reader("estimates")
+STAGE_SCORED = _reader("scored")
+STAGE_QUARANTINE = _STAGE + " UNION ALL ".join(
+    f"""SELECT run_id, relation, part_no, line_no, line, CASE WHEN short THEN 'short' ELSE 'bad_number' END AS reason
+FROM ({_parsed(rel)}) WHERE NOT ok"""
+    for rel in _STAGE_COLS
+)
+STEP_JOIN_TOTALS = _STAGE + f""", c AS ({_valid('counts')}), fc AS ({_valid('fold_counts')}),
+m AS (SELECT run_id, gram, max(r) AS r FROM c GROUP BY run_id, gram)
+SELECT fc.run_id, fc.part_no, fc.line_no, fc.gram, fc.fold, CAST(coalesce(m.r, 0) AS BIGINT) AS r, fc.r_fold
+FROM fc LEFT JOIN m ON m.run_id = fc.run_id AND m.gram = fc.gram
+WHERE fc.run_id IN (SELECT run_id FROM c)"""
+STEP_HELD_OUT_TOTALS = _STAGE + f"""SELECT run_id, fold, r_fold, CAST(sum(r - r_fold) AS BIGINT) AS t_r
+FROM ({_valid('joined')}) GROUP BY run_id, fold, r_fold"""
+STEP_COUNT_OF_COUNTS = _STAGE + f"""SELECT run_id, fold, r_fold, CAST(count(*) AS BIGINT) AS n_r
+FROM ({_valid('fold_counts')}) GROUP BY run_id, fold, r_fold"""
+STEP_ESTIMATES = _STAGE + f""", tot AS (
+    SELECT run_id, max(n_total) AS n_total FROM ({_valid('total')}) GROUP BY run_id HAVING count(*) = 1
+), st AS (
+    SELECT run_id, fold, r_fold, t_r AS t, NULL::BIGINT AS n FROM ({_valid('t_stats')})
+    UNION ALL SELECT run_id, fold, r_fold, NULL::BIGINT AS t, n_r AS n FROM ({_valid('n_stats')})
+), k AS (
+    SELECT run_id, r_fold AS r,
+           CAST(coalesce(sum(t) FILTER (WHERE fold = 0), 0) AS BIGINT) AS t01,
+           CAST(coalesce(sum(t) FILTER (WHERE fold = 1), 0) AS BIGINT) AS t10,
+           CAST(coalesce(sum(n) FILTER (WHERE fold = 0), 0) AS BIGINT) AS n0,
+           CAST(coalesce(sum(n) FILTER (WHERE fold = 1), 0) AS BIGINT) AS n1
+    FROM st WHERE run_id IN (SELECT run_id FROM tot) GROUP BY run_id, r_fold
+)
+SELECT k.run_id, k.r, k.t01, k.t10, k.n0, k.n1,
+       CASE WHEN CAST(tot.n_total AS DOUBLE) * CAST(k.n0 + k.n1 AS DOUBLE) <> 0
+            THEN CAST(k.t01 + k.t10 AS DOUBLE) / (CAST(tot.n_total AS DOUBLE) * CAST(k.n0 + k.n1 AS DOUBLE))
+            WHEN k.t01 + k.t10 > 0 THEN 'Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END AS p
+FROM k JOIN tot USING (run_id)"""
+STEP_SCORED = _STAGE + f""", e AS (SELECT run_id, r, max(p) AS p FROM ({_valid('estimates')}) GROUP BY run_id, r)
+SELECT c.run_id, c.part_no, c.line_no, c.gram, c.r, coalesce(e.p, 0.0) AS p
+FROM ({_valid('counts')}) c LEFT JOIN e ON e.run_id = c.run_id AND e.r = c.r"""
+STEP_SORTED_PREDICTIONS = _STAGE + f""", w AS (
+    SELECT run_id, part_no, line_no, gram, p,
+           CASE WHEN gram = '' THEN [''] WHEN rtrim(gram, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(gram, ' '), ' ') END AS x
+    FROM ({_valid('scored')})
 )
-SELECT run_id, part_no, line_no, {_fold('q[1]')} AS fold, {_num('q[2]')} AS r_fold, {_num('t[2]')} AS {value}
-FROM sp WHERE len(q) >= 2 AND {_fold('q[1]')} IS NOT NULL AND {_num('q[2]')} IS NOT NULL
-  AND {_num('t[2]')} IS NOT NULL"""
-
-
-STAGE_T_STATS = _stats_sql("t_stats", "t_r")
-STAGE_N_STATS = _stats_sql("n_stats", "n_r")
-STAGE_ESTIMATES = _STAGE + f"""
-SELECT run_id, part_no, line_no, {_num('t[1]')} AS r, {_dbl('t[2]')} AS p
-FROM f WHERE relation = 'estimates' AND len(t) >= 2 AND {_num('t[1]')} IS NOT NULL AND {_dbl('t[2]')} IS NOT NULL"""
-STAGE_SCORED = _STAGE + f"""
-SELECT run_id, part_no, line_no, t[1] AS gram, {_dbl('t[2]')} AS p
-FROM f WHERE relation = 'scored' AND len(t) >= 2 AND {_dbl('t[2]')} IS NOT NULL"""
+SELECT run_id, part_no, line_no, gram, x[1] AS w1, x[2] AS w2, x[3] AS w3, x[1] || x[2] AS ctx, p,
+       CAST(row_number() OVER (PARTITION BY run_id, x[1] || x[2]
+            ORDER BY CASE WHEN isnan(p) THEN 1 ELSE 0 END DESC, p DESC, gram, part_no, line_no) AS INTEGER) AS rank
+FROM w WHERE len(x) >= 3"""
+SAVED_STAGE_CONSISTENCY = _STAGE + f""", runs AS (SELECT DISTINCT run_id FROM stage_lines),
+has AS (
+    SELECT run_id, bool_or(relation = 'counts') AS hc, bool_or(relation = 'fold_counts') AS hf
+    FROM stage_lines GROUP BY run_id
+),
+tot AS (
+    SELECT run_id, CASE WHEN count(*) = 1 THEN max(n_total) END AS n_total FROM ({_valid('total')}) GROUP BY run_id
+),
+c AS ({_valid('counts')}),
+sums AS (SELECT run_id, CAST(sum(r) AS BIGINT) AS sum_r FROM c GROUP BY run_id),
+g AS (
+    SELECT run_id, gram, sum(a) AS a, sum(b) AS b FROM (
+        SELECT run_id, gram, r AS a, 0 AS b FROM c
+        UNION ALL SELECT run_id, gram, 0 AS a, r_fold AS b FROM ({_valid('fold_counts')})
+    ) GROUP BY run_id, gram
+),
+mm AS (SELECT run_id, count(*) FILTER (WHERE a <> b) AS k FROM g GROUP BY run_id)
+SELECT runs.run_id, tot.n_total, sums.sum_r, tot.n_total = sums.sum_r AS total_matches,
+       CAST(CASE WHEN has.hc AND has.hf THEN coalesce(mm.k, 0) END AS BIGINT) AS fold_mismatch
+FROM runs JOIN has USING (run_id) LEFT JOIN tot USING (run_id) LEFT JOIN sums USING (run_id)
+LEFT JOIN mm USING (run_id)"""
 RESUME_POINTS = """WITH p AS (
     SELECT run_id,
            bool_or(relation = 'counts') AND bool_or(relation = 'total') AS s1,
@@ -324,6 +516,20 @@ BY_QUERY: dict[str, str] = {
     "read_stage_estimates": STAGE_ESTIMATES,
     "read_stage_scored": STAGE_SCORED,
     "resume_point_by_run": RESUME_POINTS,
+    "count_class_calibration": COUNT_CLASS_CALIBRATION,
+    "context_fanout": CONTEXT_FANOUT,
+    "documents_trigram_records": DOCUMENT_RECORDS,
+    "documents_predictions": DOCUMENT_PREDICTIONS,
+    "documents_predictions_by_lang": DOCUMENT_PREDICTIONS_BY_LANG,
+    "predictions_by_alphabet": ALPHABET_PREDICTIONS,
+    "stage_line_quarantine": STAGE_QUARANTINE,
+    "step_join_totals": STEP_JOIN_TOTALS,
+    "step_held_out_totals": STEP_HELD_OUT_TOTALS,
+    "step_count_of_counts": STEP_COUNT_OF_COUNTS,
+    "step_estimates": STEP_ESTIMATES,
+    "step_scored": STEP_SCORED,
+    "step_sorted_predictions": STEP_SORTED_PREDICTIONS,
+    "saved_stage_consistency": SAVED_STAGE_CONSISTENCY,
     "full_job_predictions": PREDICTIONS,
     "restart_full_job": PREDICTIONS,
     "incremental_predictions_refresh": PREDICTIONS,

@@ -401,11 +401,11 @@ STAGE_QUARANTINE = _STAGE + " UNION ALL ".join(
 FROM ({_parsed(rel)}) WHERE NOT ok"""
     for rel in _STAGE_COLS
 )
-STEP_JOIN_TOTALS = _STAGE + f""", c AS ({_valid('counts')}), fc AS ({_valid('fold_counts')}),
-m AS (SELECT run_id, gram, max(r) AS r FROM c GROUP BY run_id, gram)
+STEP_JOIN_TOTALS = _STAGE + f""", cv AS ({_valid('counts')}), fc AS ({_valid('fold_counts')}),
+m AS (SELECT run_id, gram, max(r) AS r FROM cv GROUP BY run_id, gram)
 SELECT fc.run_id, fc.part_no, fc.line_no, fc.gram, fc.fold, CAST(coalesce(m.r, 0) AS BIGINT) AS r, fc.r_fold
 FROM fc LEFT JOIN m ON m.run_id = fc.run_id AND m.gram = fc.gram
-WHERE fc.run_id IN (SELECT run_id FROM c)"""
+WHERE fc.run_id IN (SELECT run_id FROM cv)"""
 STEP_HELD_OUT_TOTALS = _STAGE + f"""SELECT run_id, fold, r_fold, CAST(sum(r - r_fold) AS BIGINT) AS t_r
 FROM ({_valid('joined')}) GROUP BY run_id, fold, r_fold"""
 STEP_COUNT_OF_COUNTS = _STAGE + f"""SELECT run_id, fold, r_fold, CAST(count(*) AS BIGINT) AS n_r
@@ -449,11 +449,11 @@ has AS (
 tot AS (
     SELECT run_id, CASE WHEN count(*) = 1 THEN max(n_total) END AS n_total FROM ({_valid('total')}) GROUP BY run_id
 ),
-c AS ({_valid('counts')}),
-sums AS (SELECT run_id, CAST(sum(r) AS BIGINT) AS sum_r FROM c GROUP BY run_id),
+cv AS ({_valid('counts')}),
+sums AS (SELECT run_id, CAST(sum(r) AS BIGINT) AS sum_r FROM cv GROUP BY run_id),
 g AS (
     SELECT run_id, gram, sum(a) AS a, sum(b) AS b FROM (
-        SELECT run_id, gram, r AS a, 0 AS b FROM c
+        SELECT run_id, gram, r AS a, 0 AS b FROM cv
         UNION ALL SELECT run_id, gram, 0 AS a, r_fold AS b FROM ({_valid('fold_counts')})
     ) GROUP BY run_id, gram
 ),

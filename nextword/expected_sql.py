@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs in ``nextword.jobs`` return.
+"""Expected results as SQL (DuckDB dialect): what the jobs in ``nextword.jobs`` return.
 
 Each constant is one complete query over the input tables, registered as
 views under their names (``ngram_lines``, ``ngram_files``, ``stage_lines``,
@@ -476,7 +476,7 @@ RESUME_POINTS = """WITH p AS (
 )
 SELECT run_id, CAST(last_step AS INTEGER) AS last_step, CAST(last_step + 1 AS INTEGER) AS next_step FROM l"""
 
-# Query name -> reference SQL.
+# Query name -> SQL stating its expected result.
 BY_QUERY: dict[str, str] = {
     "parse_ngram_records": PARSED_RECORDS,
     "filter_hebrew_records": HEBREW_RECORDS,

@@ -50,10 +50,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per record ``(file_id, row_key)`` with its line as stored, null lines included.
 
-    Copies are removed with a hash aggregate that combines on the map side, so
-    a record delivered many times is reduced before the shuffle.
+    Copies are identical rows, so they are removed by a ``distinct``: a hash
+    aggregation that combines on the map side, so a record delivered many
+    times is reduced before the shuffle.
     """
-    return raw.select("file_id", "row_key", "line").dropDuplicates(["file_id", "row_key"])
+    return raw.select("file_id", "row_key", "line").distinct()
 
 
 def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:

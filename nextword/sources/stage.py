@@ -123,9 +123,13 @@ def parse_relation_lines(lines: DataFrame, relation: str, keep: list[str] | tupl
 
 
 def distinct_stage_lines(stage_lines: DataFrame, relation: str | None = None) -> DataFrame:
-    """Stage lines of one relation (or all), exact copies counted once."""
+    """Stage lines of one relation (or all), exact copies counted once.
+
+    Copies are identical rows, so a ``distinct`` over the key and the line
+    removes them with a hash aggregation that combines on the map side.
+    """
     df = stage_lines if relation is None else stage_lines.where(F.col("relation") == relation)
-    return df.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
+    return df.select(*LINE_KEY, "line").distinct()
 
 
 def parsed_stage(stage_lines: DataFrame, relation: str) -> DataFrame:
@@ -145,16 +149,21 @@ def read_stage(stage_lines: DataFrame, relation: str) -> DataFrame:
 
 
 def stage_line_quarantine(stage_lines: DataFrame) -> DataFrame:
-    """Every saved line a reader skips or rejects: ``run_id, relation, part_no, line_no, line, reason``."""
-    out = None
+    """Every saved line a reader skips or rejects: ``run_id, relation, part_no, line_no, line, reason``.
+
+    One scan and one removal of copies serve all relations: the status of a
+    line is chosen by its relation in a single expression.
+    """
+    status = None
     for relation in RELATIONS:
-        bad = (
-            parsed_stage(stage_lines, relation)
-            .where(F.col("status") != "ok")
-            .select(*LINE_KEY, "line", F.col("status").alias("reason"))
-        )
-        out = bad if out is None else out.unionByName(bad)
-    return out
+        rule = _parse(relation, F.col("line"))["status"]
+        status = (F.when if status is None else status.when)(F.col("relation") == relation, rule)
+    lines = distinct_stage_lines(stage_lines).where(F.col("relation").isin(*RELATIONS))
+    return (
+        lines.select(*LINE_KEY, "line", status.alias("reason"))
+        .where(F.col("reason") != "ok")
+        .select(*LINE_KEY, "line", "reason")
+    )
 
 
 def resume_point_by_run(stage_lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the small tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB on the small tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from nextword import jobs
-from nextword.sql_reference import BY_QUERY
+from nextword.expected_sql import BY_QUERY
 
 TABLES = ["ngram_lines", "ngram_files", "stage_lines", "alphabets", "documents"]
 ORDERED = {"sort_predictions", "full_job_predictions", "restart_full_job", "incremental_predictions_refresh"}
@@ -39,7 +39,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_job_matches_reference_sql(spark, data_dir, duck, name):
+def test_job_matches_expected_sql(spark, data_dir, duck, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
     got = df.collect()
     rel = duck.sql(BY_QUERY[name])

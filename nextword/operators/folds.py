@@ -8,8 +8,9 @@ The fold of a record is the parity of its position in its file.  Computing that
 position with one window per file would send a whole file to one task, and a
 single file may hold a large share of the corpus.  Instead the order key is cut
 into fixed-width blocks: a window numbers the records inside each
-``(file, block)`` (bounded by the block width), a small table of block sizes
-gives each block's offset by a running sum, and the two add up to the position.
+``(file, block)`` (bounded by the block width), small tables of block and
+superblock sizes give each block's offset by running sums, and the two add up
+to the position.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of an order-key block, as a power of two.  A block holds at most 2^20
-# records of one file, and a file of n records has at most n / 2^20 + 1
-# non-empty blocks when its keys are dense.
-DEFAULT_BLOCK_BITS = 20
+# Widths, as powers of two, of an order-key block and of a superblock (in
+# blocks).  A block holds at most 4,096 records of one file, so the window that
+# numbers records never sorts more than that per group; block offsets are a
+# running sum inside each superblock (at most 4,096 blocks) plus a running sum
+# over the superblocks of a file (one row per 2^24 keys).  Every window is
+# bounded, whatever the size of a file.
+DEFAULT_BLOCK_BITS = 12
+SUPERBLOCK_BITS = 12
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -58,18 +63,41 @@ def record_positions(
     # Block sizes come from the records themselves (not from the window), so
     # this small aggregation shares the records' exchange instead of
     # computing the window twice.
-    sizes = records.withColumn("_block", block).groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
+    sizes = (
+        records.withColumn("_block", block)
+        .groupBy(*keys, "_block")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_super", F.shiftright("_block", SUPERBLOCK_BITS))
+    )
+    earlier = Window.unboundedPreceding
+    in_super = sizes.select(
         *keys,
+        "_super",
         "_block",
         F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy(*keys)
-                .orderBy("_block")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.partitionBy(*keys, "_super").orderBy("_block").rowsBetween(earlier, -1)),
+            F.lit(0),
+        ).alias("_before_in_super"),
+    )
+    supers = sizes.groupBy(*keys, "_super").agg(F.sum("_size").alias("_super_size"))
+    super_offsets = supers.select(
+        *keys,
+        "_super",
+        F.coalesce(
+            F.sum("_super_size").over(Window.partitionBy(*keys).orderBy("_super").rowsBetween(earlier, -1)),
             F.lit(0),
-        ).alias("_before"),
+        ).alias("_before_super"),
+    )
+    i = in_super.alias("_i")
+    o = super_offsets.alias("_o")
+    offsets = i.join(
+        o,
+        reduce(lambda x, y: x & y, [F.col(f"_i.{k}").eqNullSafe(F.col(f"_o.{k}")) for k in [*keys, "_super"]]),
+        "inner",
+    ).select(
+        *[F.col(f"_i.{k}").alias(k) for k in keys],
+        F.col("_i._block").alias("_block"),
+        (F.col("_o._before_super") + F.col("_i._before_in_super")).alias("_before"),
     )
     a = numbered.alias("_rec")
     b = offsets.alias("_off")

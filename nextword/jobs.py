@@ -264,7 +264,12 @@ def step_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def step_sorted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _written(steps.step_sorted_predictions(_stage(spark, sf_dir)), "predictions", spark, "predictions")
+    stage_lines = _stage(spark, sf_dir)
+    out = new_work_dir(spark, "sorted")
+    write_lines(to_lines(steps.short_scored_lines(stage_lines), "scored"), f"{out}/set_aside")
+    ordered = steps.step_sorted_predictions(stage_lines)
+    write_lines(to_lines(ordered, "predictions"), f"{out}/predictions")
+    return ordered
 
 
 # --- text layouts ---------------------------------------------------------------

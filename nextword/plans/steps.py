@@ -104,6 +104,12 @@ def step_scored(stage_lines: DataFrame) -> DataFrame:
     )
 
 
+def short_scored_lines(stage_lines: DataFrame) -> DataFrame:
+    """Valid scored lines whose trigram has fewer than three words: set aside by step 8."""
+    scored = read_stage(stage_lines, "scored")
+    return scored.where(F.size(gram_fields("gram")) < 3)
+
+
 def step_sorted_predictions(stage_lines: DataFrame) -> DataFrame:
     """Step 8: each run's valid scored lines ordered by context and probability.
 

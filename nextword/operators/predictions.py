@@ -12,16 +12,33 @@ from nextword.operators.folds import null_safe_equal
 from nextword.operators.ranking import rank_in_order
 
 
-def split_trigram_words(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def split_trigram_words(df: DataFrame, keep: Sequence[str] = (), on_malformed: str = "drop") -> DataFrame:
     """``gram, w1, w2, w3, ctx`` for every trigram of at least three words.
 
     The trigram is split at single spaces, empty fields at the end dropped.
     Words past the third are ignored, and ``ctx`` is ``w1`` followed directly
-    by ``w2``.  Trigrams of fewer than three words give no row (see
-    ``malformed_trigrams``).  ``keep`` names columns of ``df`` to carry along.
+    by ``w2``.  Trigrams of fewer than three words give no row with
+    ``on_malformed="drop"`` (see ``malformed_trigrams``) and fail the job
+    with ``on_malformed="error"``.  ``keep`` names columns of ``df`` to carry
+    along.
     """
+    if on_malformed not in ("drop", "error"):
+        raise ValueError("on_malformed must be 'drop' or 'error'")
     fields = gram_fields("gram")
-    with_fields = df.select(*keep, "gram", fields.alias("_f")).where(F.size("_f") >= 3)
+    with_fields = df.select(*keep, "gram", fields.alias("_f"))
+    if on_malformed == "error":
+        with_fields = with_fields.select(
+            *keep,
+            "gram",
+            F.when(
+                F.size("_f") < 3,
+                F.raise_error(F.concat(F.lit("trigram with fewer than three words: "), F.col("gram"))),
+            )
+            .otherwise(F.col("_f"))
+            .alias("_f"),
+        )
+    else:
+        with_fields = with_fields.where(F.size("_f") >= 3)
     return with_fields.select(
         *keep,
         "gram",
@@ -44,12 +61,9 @@ def malformed_trigrams(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def prediction_order(by: Sequence[str] = ()) -> list:
-    """The table's global order: context, then probability descending, then trigram."""
-    return [F.col("ctx").asc(), F.col("p").desc(), F.col("gram").asc()]
-
-
-def sort_predictions(scored: DataFrame, by: Sequence[str] = (), position_col: str | None = None) -> DataFrame:
+def sort_predictions(
+    scored: DataFrame, by: Sequence[str] = (), position_col: str | None = None, on_malformed: str = "drop"
+) -> DataFrame:
     """The prediction table: ``gram, w1, w2, w3, ctx, p, rank`` in global order.
 
     Rows are ordered by context ascending, probability descending and trigram
@@ -57,7 +71,7 @@ def sort_predictions(scored: DataFrame, by: Sequence[str] = (), position_col: st
     the context.  Trigrams of four or more words keep their own row.  With
     ``position_col`` the row's 1-based position in the whole table is added.
     """
-    words = split_trigram_words(scored, keep=[*by, "p"])
+    words = split_trigram_words(scored, keep=[*by, "p"], on_malformed=on_malformed)
     ranked = rank_in_order(
         words.select(*by, "gram", "w1", "w2", "w3", "ctx", "p"),
         [*by, "ctx"],

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.schemas import HEBREW, NGRAM_LINES
+from nextword.session import path_exists
 
 
 def corpus_stream(
@@ -96,19 +97,21 @@ def start_corpus_size(
     return writer.start()
 
 
+def _written(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir)
+
+
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``gram, r``: the latest count of every trigram written by the streaming job."""
-    return (
-        spark.read.schema("gram string, r long, batch_id long")
-        .parquet(table_dir)
-        .groupBy("gram")
-        .agg(F.max("r").alias("r"))
-    )
+    written = _written(spark, table_dir, "gram string, r long, batch_id long")
+    return written.groupBy("gram").agg(F.max("r").alias("r"))
 
 
 def current_corpus_size(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row ``n_total``: the latest N written by the streaming job (0 before any record)."""
-    written = spark.read.schema("n_total long, batch_id long").parquet(table_dir)
+    written = _written(spark, table_dir, "n_total long, batch_id long")
     return written.agg(F.coalesce(F.max("n_total"), F.lit(0)).cast("bigint").alias("n_total"))
 
 

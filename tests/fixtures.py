@@ -1,4 +1,4 @@
-"""Small hand-built corpora with known results.
+"""Small corpora made up for the tests, with results worked out by hand.
 
 The letters a, b, c, d, e stand for the first five Hebrew letters (U+05D0 to
 U+05D4), which keeps right-to-left text out of the test source; ``heb``

@@ -16,8 +16,6 @@ from nextword.sources.stage import (
     stage_line_quarantine,
 )
 
-TAB = "\t"
-
 # Made-up saved lines for the test: two runs, with the kinds of damage saved
 # text shows (carriage returns, a tab turned into a space, bad numbers, copies).
 LINES = [

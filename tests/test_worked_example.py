@@ -79,3 +79,12 @@ def test_copies_and_row_order_do_not_matter(spark):
     raw = spark.createDataFrame(shuffled, NGRAM_LINES).repartition(5)
     got = [(r.gram, r.p, r.rank) for r in corpus_estimation(raw).predictions.collect()]
     assert got == [(heb(g), p, k) for g, p, _, k in WORKED_PREDICTIONS]
+
+
+def test_malformed_trigrams_can_stop_the_table(spark):
+    from nextword.operators.predictions import split_trigram_words
+
+    scored = spark.createDataFrame([("a b c", 0.5), ("a b", 0.25), ("", 0.0), ("   ", 0.0)], "gram string, p double")
+    assert [r.gram for r in split_trigram_words(scored).collect()] == ["a b c"]
+    with pytest.raises(Exception, match="fewer than three words"):
+        split_trigram_words(scored, on_malformed="error").collect()

@@ -1,7 +1,10 @@
 """Quick, bounded-memory summaries of the accepted corpus.
 
-* ``approx_distinct_trigrams``: HyperLogLog++ (Spark's ``approx_count_distinct``)
-  with a 0.5% relative standard error, far inside a 2% tolerance.
+* ``approx_distinct_trigrams``: an HLL sketch (Apache DataSketches, Spark's
+  ``hll_sketch_agg``) with 2^16 registers: a relative standard error of about
+  0.4%, so a 2% tolerance is five standard errors.  The sketch is one object
+  per task and the per-task sketches merge, so the cost is one pass with
+  constant memory.
 * ``approx_frequent_trigrams``: Misra-Gries summaries (Misra and Gries, 1982;
   mergeable as shown by Agarwal et al., 2012).  Each partition keeps at most
   ``k`` counters in one pass; every counter underestimates its trigram by at
@@ -20,9 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_trigrams(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row ``approx_trigrams`` (double): the estimated number of distinct trigrams."""
-    return records.agg(F.approx_count_distinct("gram", rsd).cast("double").alias("approx_trigrams"))
+def approx_distinct_trigrams(records: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row ``approx_trigrams`` (double): the estimated number of distinct trigrams.
+
+    ``lg_config_k`` is the base-2 logarithm of the sketch's register count; the
+    relative standard error is about 1.04 / sqrt(2^lg_config_k).
+    """
+    sketch = F.hll_sketch_agg("gram", lg_config_k)
+    return records.agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_trigrams"))
 
 
 def _misra_gries(k: int):

@@ -36,7 +36,10 @@ def _run_ranks(group_cols: list[str]):
     """The per-partition pass over Arrow batches, as a closure that needs only numpy and pyarrow.
 
     Group keys are compared with Arrow compute kernels, so strings never
-    become Python objects.
+    become Python objects.  Besides the run rank and position it flags the
+    first (1) and last (2) row of the partition in ``_edge``, so the carry
+    table is built from at most two rows per partition.  One batch is held
+    back to know which row is the last.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,6 +50,14 @@ def _run_ranks(group_cols: list[str]):
         last_key: tuple | None = None
         last_rank = 0
         seen = 0
+        held: tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray] | None = None
+
+        def emit(batch, rank, pos, edge):
+            out = batch.append_column("_pid", pa.array(np.full(batch.num_rows, pid, dtype=np.int32)))
+            out = out.append_column("_run_rank", pa.array(rank))
+            out = out.append_column("_pos", pa.array(pos))
+            return out.append_column("_edge", pa.array(edge))
+
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -67,13 +78,18 @@ def _run_ranks(group_cols: list[str]):
             if not starts[0]:
                 head = int(np.argmax(starts)) if starts.any() else n
                 rank[:head] = pos[:head] + 1 + last_rank
+            edge = np.zeros(n, dtype=np.int8)
+            if seen == 0:
+                edge[0] = 1
+            if held is not None:
+                yield emit(*held)
+            held = (batch, rank, pos + seen, edge)
             last_key = tuple(batch.column(name)[n - 1].as_py() for name in group_cols)
             last_rank = int(rank[-1])
-            out = batch.append_column("_pid", pa.array(np.full(n, pid, dtype=np.int32)))
-            out = out.append_column("_run_rank", pa.array(rank))
-            out = out.append_column("_pos", pa.array(pos + seen))
             seen += n
-            yield out
+        if held is not None:
+            held[3][-1] |= 2
+            yield emit(*held)
 
     return scan
 
@@ -105,19 +121,22 @@ def rank_in_order(
     schema = T.StructType(
         list(ordered.schema.fields)
         + [T.StructField("_pid", T.IntegerType(), False), T.StructField("_run_rank", T.LongType(), False),
-           T.StructField("_pos", T.LongType(), False)]
+           T.StructField("_pos", T.LongType(), False), T.StructField("_edge", T.ByteType(), False)]
     )
     local = ordered.mapInArrow(_run_ranks(group_cols), schema).persist(StorageLevel.MEMORY_AND_DISK)
 
     group = F.struct(*[F.col(c) for c in group_cols])
-    bounds = local.groupBy("_pid").agg(
-        F.min(group).alias("first_g"),
-        F.max(F.struct(group.alias("g"), F.col("_run_rank").alias("n"))).alias("last"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    bounds = bounds.select(
-        "_pid", "first_g", F.col("last.g").alias("last_g"), F.col("last.n").alias("last_n"), "rows"
+    # Per partition: its first group, its last group, the length of its last
+    # run and its row count, read from the (at most two) flagged edge rows.
+    edges = local.where(F.col("_edge") != 0).select("_pid", group.alias("g"), "_run_rank", "_pos", "_edge")
+    firsts = edges.where((F.col("_edge") % 2) == 1).select("_pid", F.col("g").alias("first_g"))
+    lasts = edges.where(F.col("_edge") >= 2).select(
+        F.col("_pid").alias("_lpid"),
+        F.col("g").alias("last_g"),
+        F.col("_run_rank").alias("last_n"),
+        (F.col("_pos") + 1).alias("rows"),
     )
+    bounds = firsts.join(lasts, firsts["_pid"] == lasts["_lpid"]).select("_pid", "first_g", "last_g", "last_n", "rows")
     # The bounds table has one row per partition, so these windows run over a
     # handful of rows (the partition count), never over the data.  Groups are
     # contiguous in partition order, so the rows of a group held by earlier

@@ -51,11 +51,14 @@ def record_positions(
     """Add ``position``: the 1-based rank of each record within ``(by, split_col)`` by ``order_col``.
 
     ``(by, split_col, order_col)`` must be unique, as it is for distinct
-    records.  The work is split by order-key blocks so that no task holds more
+    records, and never null.  The work is split by order-key blocks so that no task holds more
     than one block of one file.
     """
     keys = [*by, split_col]
-    block = F.shiftright(F.col(order_col), block_bits)
+    # A non-nullable block number: the null checks Spark would infer from the
+    # joins below are then trivially true and dropped, so every branch keeps
+    # the same plan below the records' exchange and shares it.
+    block = F.coalesce(F.shiftright(F.col(order_col), block_bits), F.lit(-1))
     numbered = records.withColumn("_block", block).withColumn(
         "_in_block",
         F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order_col)),
@@ -88,26 +91,14 @@ def record_positions(
             F.lit(0),
         ).alias("_before_super"),
     )
-    i = in_super.alias("_i")
-    o = super_offsets.alias("_o")
-    offsets = i.join(
-        o,
-        reduce(lambda x, y: x & y, [F.col(f"_i.{k}").eqNullSafe(F.col(f"_o.{k}")) for k in [*keys, "_super"]]),
-        "inner",
-    ).select(
-        *[F.col(f"_i.{k}").alias(k) for k in keys],
-        F.col("_i._block").alias("_block"),
-        (F.col("_o._before_super") + F.col("_i._before_in_super")).alias("_before"),
+    # Keys are never null (file ids and blocks of records), so plain
+    # equi-joins on column names apply: the join on (keys, block) then reuses
+    # the window's hash partitioning and only the small offsets table moves.
+    offsets = in_super.join(super_offsets, [*keys, "_super"], "inner").select(
+        *keys, "_block", (F.col("_before_super") + F.col("_before_in_super")).alias("_before")
     )
-    a = numbered.alias("_rec")
-    b = offsets.alias("_off")
-    cond = reduce(
-        lambda x, y: x & y,
-        [F.col(f"_rec.{k}").eqNullSafe(F.col(f"_off.{k}")) for k in [*keys, "_block"]],
-    )
-    return a.join(b, cond, "inner").select(
-        *[F.col(f"_rec.{c}") for c in records.columns],
-        (F.col("_off._before") + F.col("_rec._in_block")).alias("position"),
+    return numbered.join(offsets, [*keys, "_block"], "inner").select(
+        *records.columns, (F.col("_before") + F.col("_in_block")).alias("position")
     )
 
 

@@ -62,15 +62,20 @@ def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     return distinct_lines(read_corpus_table(spark, path))
 
 
+def _keyed_record():
+    # Record keys are never null.  Stating it at the scan keeps the filters
+    # Spark infers from later equi-joins identical in every branch, so
+    # branches that read the same records share one exchange.
+    return F.col("file_id").isNotNull() & F.col("row_key").isNotNull() & is_record_line("line")
+
+
 def parse_ngram_records(raw: DataFrame) -> DataFrame:
     """One trigram per record: ``file_id, row_key, gram``.
 
     The trigram is the text before the first tab, unchanged.  Null lines and
     lines made only of tabs carry no record.
     """
-    return raw.where(is_record_line("line")).select(
-        "file_id", "row_key", gram_of_line("line").alias("gram")
-    ).distinct()
+    return raw.where(_keyed_record()).select("file_id", "row_key", gram_of_line("line").alias("gram")).distinct()
 
 
 def accepted_records(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
@@ -83,7 +88,7 @@ def accepted_records(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBRE
     combines on the map side, and whose exchange later steps can share.
     """
     return (
-        raw.where(is_record_line("line"))
+        raw.where(_keyed_record())
         .select("file_id", "row_key", gram_of_line("line").alias("gram"))
         .where(in_alphabet("gram", alphabet))
         .distinct()

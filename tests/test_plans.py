@@ -16,10 +16,10 @@ def _initial(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scan_reads_only_the_needed_columns_and_pushes_the_null_filter(spark, data_dir):
+def test_scan_reads_only_the_needed_columns_and_pushes_the_null_filters(spark, data_dir):
     plan = _initial(jobs.trigram_counts(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<file_id:bigint,row_key:bigint,line:string>" in plan
-    assert "PushedFilters: [IsNotNull(line)]" in plan
+    assert "PushedFilters: [IsNotNull(file_id), IsNotNull(row_key), IsNotNull(line)]" in plan
 
 
 def test_estimates_are_broadcast_onto_the_trigrams(spark, data_dir):

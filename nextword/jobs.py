@@ -59,27 +59,33 @@ def _estimation(spark: SparkSession, sf_dir: str, persist: bool = True) -> Estim
 
 
 def read_corpus_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct corpus record (file_id, row_key) with its line as stored, nulls included."""
     return corpus.read_corpus_lines(spark, table_path(sf_dir, "ngram_lines"))
 
 
 def parse_ngram_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One trigram per record: the text before the first tab; null and tab-only lines give no record."""
     return corpus.parse_ngram_records(_raw(spark, sf_dir))
 
 
 def filter_hebrew_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records whose trigram uses only Hebrew letters and the space."""
     return corpus.accepted_records(_raw(spark, sf_dir))
 
 
 def filter_records_by_alphabet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each record under every alphabet of the alphabet table that accepts its trigram."""
     records = corpus.parse_ngram_records(_raw(spark, sf_dir))
     return filter_by_alphabets(records, _alphabets(spark, sf_dir))
 
 
 def assign_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted records with their fold: alternating from fold 1 within each file, in row_key order."""
     return corpus_folds(_raw(spark, sf_dir))
 
 
 def repeated_corpus_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records delivered more than once, with the number of rows each occupies."""
     return corpus.repeated_corpus_rows(_raw(spark, sf_dir))
 
 
@@ -87,38 +93,47 @@ def repeated_corpus_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted records per trigram over the whole corpus."""
     return counting.count_ngrams(corpus.accepted_records(_raw(spark, sf_dir)))
 
 
 def corpus_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """N, the number of accepted records."""
     return counting.corpus_size(corpus.accepted_records(_raw(spark, sf_dir)))
 
 
 def count_by_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records per trigram in each fold (no row for zero)."""
     return _estimation(spark, sf_dir, persist=False).fold_counts
 
 
 def join_fold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-fold counts with each trigram's whole-corpus count beside them."""
     return _estimation(spark, sf_dir, persist=False).joined
 
 
 def held_out_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For trigrams seen k times in a fold, their records in the other fold."""
     return _estimation(spark, sf_dir, persist=False).t_stats
 
 
 def count_of_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many distinct trigrams occur exactly k times in each fold."""
     return _estimation(spark, sf_dir, persist=False).n_stats
 
 
 def merge_fold_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both folds' held-out totals and counts of counts for each k in one row."""
     return _estimation(spark, sf_dir, persist=False).fold_stats
 
 
 def estimate_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The deleted-estimation probability of each count k."""
     return _estimation(spark, sf_dir, persist=False).estimates
 
 
 def attach_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trigram with the estimate of its whole-corpus count, 0.0 when there is none."""
     return _estimation(spark, sf_dir).scored
 
 
@@ -126,68 +141,84 @@ def attach_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_trigram_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each trigram of at least three words with its words and context."""
     return _estimation(spark, sf_dir, persist=False).words
 
 
 def malformed_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted trigrams of fewer than three words, which cannot enter the table."""
     return _estimation(spark, sf_dir, persist=False).malformed
 
 
 def sort_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prediction table in global order, with each trigram's rank in its context."""
     return _estimation(spark, sf_dir).predictions
 
 
 def best_next_word(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The likeliest third word of each context."""
     return _best_next_word(_estimation(spark, sf_dir).scored.select("gram", "p"))
 
 
 def shared_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Contexts that different leading word pairs run together into."""
     return _shared_contexts(_estimation(spark, sf_dir, persist=False).words)
 
 
 def unestimated_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trigrams that get 0.0 because no estimate exists for their count."""
     return _estimation(spark, sf_dir).unestimated
 
 
 def corpus_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row of sizes for monitoring a corpus build."""
     raw = _raw(spark, sf_dir)
     return reports.corpus_profile(spark, raw, corpus_estimation(raw))
 
 
 def estimate_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The identities a correct run satisfies, checked in one row."""
     folded = corpus_folds(_raw(spark, sf_dir))
     return reports.estimate_consistency_check(spark, folded, deleted_estimation(folded))
 
 
 def count_class_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per whole-corpus count, the probability given beside the relative frequency r/N."""
     return reports.count_class_calibration(_estimation(spark, sf_dir))
 
 
 def context_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per context, its continuations and the share of its records taken by the best one."""
     return reports.context_fanout(_estimation(spark, sf_dir))
 
 
 def fold_balance_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per file, how the alternating split divided its accepted records."""
     return reports.fold_balance_by_file(corpus_folds(_raw(spark, sf_dir)))
 
 
 def filter_report_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per file, an account of every row read: copies, empty lines, accepted, rejected."""
     return reports.filter_report_by_file(_raw(spark, sf_dir))
 
 
 def corpus_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each manifest entry against the records actually present."""
     return reports.corpus_file_validation(_raw(spark, sf_dir), _manifest(spark, sf_dir))
 
 
 def arrival_order_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per file, its landing delay and whether a later-written file landed earlier."""
     return reports.arrival_order_report(_manifest(spark, sf_dir))
 
 
 def approx_distinct_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quick HLL estimate of the number of distinct accepted trigrams."""
     return sketches.approx_distinct_trigrams(corpus.accepted_records(_raw(spark, sf_dir)))
 
 
 def approx_frequent_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trigrams holding at least one record in a thousand, from bounded-memory summaries."""
     return sketches.approx_frequent_trigrams(corpus.accepted_records(_raw(spark, sf_dir)))
 
 
@@ -195,46 +226,57 @@ def approx_frequent_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved counts text of earlier runs as typed rows."""
     return stage.read_stage(_stage(spark, sf_dir), "counts")
 
 
 def read_stage_total(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved N of each earlier run."""
     return stage.read_stage(_stage(spark, sf_dir), "total")
 
 
 def read_stage_fold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved per-fold counts, the trigram split from its fold at the last hyphen."""
     return stage.read_stage(_stage(spark, sf_dir), "fold_counts")
 
 
 def read_stage_joined(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved joined rows of trigram, total, fold and fold count."""
     return stage.read_stage(_stage(spark, sf_dir), "joined")
 
 
 def read_stage_t_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved held-out totals by fold and per-fold count."""
     return stage.read_stage(_stage(spark, sf_dir), "t_stats")
 
 
 def read_stage_n_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved counts of counts by fold and per-fold count."""
     return stage.read_stage(_stage(spark, sf_dir), "n_stats")
 
 
 def read_stage_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved estimates per count."""
     return stage.read_stage(_stage(spark, sf_dir), "estimates")
 
 
 def read_stage_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Saved scored trigrams; both printed forms of zero read as 0.0."""
     return stage.read_stage(_stage(spark, sf_dir), "scored")
 
 
 def stage_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every saved line the readers skip or reject, with the reason."""
     return stage.stage_line_quarantine(_stage(spark, sf_dir))
 
 
 def resume_point_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per earlier run, the last step that left output and the step a restart runs next."""
     return stage.resume_point_by_run(_stage(spark, sf_dir))
 
 
 def saved_stage_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per earlier run, whether its saved counts, fold counts and N agree."""
     return stage.saved_stage_consistency(_stage(spark, sf_dir))
 
 
@@ -244,26 +286,32 @@ def _written(df: DataFrame, relation: str, spark: SparkSession, name: str) -> Da
 
 
 def step_join_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 3 from saved text: each saved fold count with its run's saved total; writes joined text."""
     return _written(steps.step_join_totals(_stage(spark, sf_dir)), "joined", spark, "joined")
 
 
 def step_held_out_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 4 from saved joined text: held-out totals per run; writes t_stats text."""
     return _written(steps.step_held_out_totals(_stage(spark, sf_dir)), "t_stats", spark, "t_stats")
 
 
 def step_count_of_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 5 from saved fold counts: counts of counts per run; writes n_stats text."""
     return _written(steps.step_count_of_counts(_stage(spark, sf_dir)), "n_stats", spark, "n_stats")
 
 
 def step_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 6 from saved statistics and N: estimates per run; writes estimates text."""
     return _written(steps.step_estimates(_stage(spark, sf_dir)), "estimates", spark, "estimates")
 
 
 def step_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 7 from saved counts and estimates: a probability per saved trigram; writes scored text."""
     return _written(steps.step_scored(_stage(spark, sf_dir)), "scored", spark, "scored")
 
 
 def step_sorted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 8 from saved scored text: each run's table in order; writes it and sets short trigrams aside."""
     stage_lines = _stage(spark, sf_dir)
     out = new_work_dir(spark, "sorted")
     write_lines(to_lines(steps.short_scored_lines(stage_lines), "scored"), f"{out}/set_aside")
@@ -276,18 +324,21 @@ def step_sorted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_counts_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts in their text layout, written as part files."""
     lines = to_lines(trigram_counts(spark, sf_dir), "counts")
     write_lines(lines, new_work_dir(spark, "counts-text"))
     return lines
 
 
 def write_fold_counts_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-fold counts in their text layout, written as part files."""
     lines = to_lines(count_by_fold(spark, sf_dir), "fold_counts")
     write_lines(lines, new_work_dir(spark, "fold-counts-text"))
     return lines
 
 
 def write_predictions_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prediction table as numbered text lines in global order, written as part files."""
     from nextword.operators.predictions import sort_predictions as _sort
 
     est = _estimation(spark, sf_dir)
@@ -301,10 +352,12 @@ def write_predictions_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def full_job_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole job into a new folder: every step's text, N and the ordered table."""
     return job.full_job_predictions(spark, table_path(sf_dir, "ngram_lines"), new_work_dir(spark, "job"))
 
 
 def restart_full_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole job stopped after step 4 and resumed: finished steps are kept."""
     out = new_work_dir(spark, "job")
     corpus_path = table_path(sf_dir, "ngram_lines")
     # A first run that stops after the held-out totals, then the restart.
@@ -313,27 +366,33 @@ def restart_full_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def step_counts_and_total(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 1 alone: counts text and N as a bare integer."""
     return job.step_counts_and_total(spark, table_path(sf_dir, "ngram_lines"), new_work_dir(spark, "step1"))
 
 
 def step_fold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step 2 alone: per-fold counts text."""
     return job.step_fold_counts(spark, table_path(sf_dir, "ngram_lines"), new_work_dir(spark, "step2"))
 
 
 def predictions_by_alphabet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One prediction table per alphabet of the alphabet table, from one scan."""
     est = grouped.predictions_by_alphabet(_raw(spark, sf_dir), _alphabets(spark, sf_dir))
     return grouped.predictions_with_alphabet(est)
 
 
 def documents_trigram_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prose documents as trigram records, one per run of three tokens."""
     return _documents_trigram_records(_documents(spark, sf_dir))
 
 
 def documents_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prediction table of the documents, with Latin letters as the alphabet."""
     return grouped.documents_estimation(_documents(spark, sf_dir)).predictions
 
 
 def documents_predictions_by_lang(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One documents prediction table per language."""
     return grouped.predictions_with_lang(grouped.documents_estimation_by_lang(_documents(spark, sf_dir)))
 
 
@@ -341,6 +400,7 @@ def documents_predictions_by_lang(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def streaming_trigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trigram counts kept by a streaming query over the corpus folder, read at the end."""
     work = new_work_dir(spark, "stream-counts")
     stream = stream_counts.corpus_stream(spark, sf_dir, file_glob="ngram_lines.parquet")
     query = stream_counts.start_trigram_counts(stream, f"{work}/table", f"{work}/checkpoint")
@@ -349,6 +409,7 @@ def streaming_trigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def streaming_corpus_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """N kept by a streaming query over the corpus folder, read at the end."""
     work = new_work_dir(spark, "stream-size")
     stream = stream_counts.corpus_stream(spark, sf_dir, file_glob="ngram_lines.parquet")
     query = stream_counts.start_corpus_size(stream, f"{work}/table", f"{work}/checkpoint")
@@ -357,11 +418,13 @@ def streaming_corpus_size(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stored counts table merged file by file in landing order."""
     store = CountsStore(spark, new_work_dir(spark, "counts-store"))
     return store.merge(_raw(spark, sf_dir), _manifest(spark, sf_dir), files_per_commit=1)
 
 
 def incremental_predictions_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prediction table refreshed after the first landing and after all files landed."""
     store = PredictionStore(spark, new_work_dir(spark, "prediction-store"))
     raw = _raw(spark, sf_dir)
     manifest = _manifest(spark, sf_dir)

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,19 +148,42 @@ def run_job(
         },
     }
 
-    for step in range(1, 8):
-        if store.finished(step) is not None:
-            continue
+    def run_step(step: int) -> None:
         outputs = plans[step]()
         paths = {}
         for relation, df in outputs.items():
             target = store.new_target(relation)
             write_relation(df, relation, target)
             paths[relation] = target
-            fresh[relation] = df
+        fresh.update(outputs)
         store.mark(step, paths)
-        if stop_after is not None and step >= stop_after:
-            return None
+
+    pending = [step for step in range(1, 8) if store.finished(step) is None]
+    if pending == list(range(1, 8)) and stop_after is None:
+        # A fresh run derives steps 1-7 from one kept per-trigram table, so
+        # their writes are independent Spark jobs; running them side by side
+        # overlaps their scheduling.  Each step is marked once its own output
+        # is complete.
+        est_now = estimation()
+        fresh.update(
+            {
+                "counts": est_now.counts,
+                "total": est_now.total,
+                "fold_counts": est_now.fold_counts,
+                "joined": est_now.joined,
+                "t_stats": est_now.t_stats,
+                "n_stats": est_now.n_stats,
+                "estimates": est_now.estimates,
+            }
+        )
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for done in [pool.submit(run_step, step) for step in pending]:
+                done.result()
+    else:
+        for step in pending:
+            run_step(step)
+            if stop_after is not None and step >= stop_after:
+                return None
 
     predictions = _predictions_of(saved("scored"))
     if store.finished(8) is None:

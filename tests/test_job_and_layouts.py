@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,20 +46,16 @@ def test_probability_text(spark):
 
 
 def java_double(x: float) -> str:
-    """Shortest round-trip decimal, plain for 1e-3 <= x < 1e7, else with an exponent."""
+    """Shortest round-trip decimal, plain for 1e-3 <= x < 1e7, else mantissa, E and exponent."""
     if x == 0:
         return "0.0"
     if 1e-3 <= abs(x) < 1e7:
         text = repr(x)
         return text if "." in text else text + ".0"
-    mantissa, exponent = f"{x:e}".split("e")
-    digits = repr(x).replace("e", "E")
-    if "E" in digits:
-        m, e = digits.split("E")
-        if "." not in m:
-            m += ".0"
-        return f"{m}E{int(e)}"
-    return f"{float(mantissa)}E{int(exponent)}"
+    sign, digits, exp = Decimal(repr(x)).as_tuple()
+    exponent = len(digits) + exp - 1
+    shown = "".join(map(str, digits)).rstrip("0") or "0"
+    return ("-" if sign else "") + shown[0] + "." + (shown[1:] or "0") + "E" + str(exponent)
 
 
 @pytest.fixture()

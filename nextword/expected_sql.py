@@ -296,6 +296,27 @@ SELECT ctx, CAST(count(*) AS BIGINT) AS n_grams, CAST(count(DISTINCT w3) AS BIGI
 FROM ws GROUP BY ctx"""
 )
 
+# The printed probability: the shortest round-trip digits (DuckDB prints
+# them as Python does), plain for 1e-3 <= p < 1e7, otherwise mantissa, E and
+# exponent, zero as 0.0.
+_PRINTED_P = """CASE
+    WHEN p = 0 THEN '0.0'
+    WHEN p >= 0.001 AND p < 10000000 THEN CASE WHEN contains(s, '.') THEN s ELSE s || '.0' END
+    WHEN contains(s, 'e') THEN
+        CASE WHEN contains(split_part(s, 'e', 1), '.') THEN split_part(s, 'e', 1) ELSE split_part(s, 'e', 1) || '.0' END
+        || 'E' || CAST(CAST(split_part(s, 'e', 2) AS INTEGER) AS VARCHAR)
+    ELSE substr(ltrim(split_part(s, '.', 2), '0'), 1, 1) || '.'
+        || coalesce(nullif(substr(ltrim(split_part(s, '.', 2), '0'), 2), ''), '0')
+        || 'E-' || CAST(length(split_part(s, '.', 2)) - length(ltrim(split_part(s, '.', 2), '0')) + 1 AS VARCHAR)
+END"""
+PREDICTIONS_TEXT = (
+    _CORPUS
+    + f""", printed AS (SELECT *, CAST(p AS VARCHAR) AS s FROM predictions)
+SELECT CAST(row_number() OVER (ORDER BY ctx, p DESC, gram) AS BIGINT) AS seq,
+       w1 || ' ' || w2 || ' ' || w3 || chr(9) || ({_PRINTED_P}) AS line
+FROM printed"""
+)
+
 # Saved step text.
 _STAGE = r"""
 WITH s AS (
@@ -507,6 +528,7 @@ BY_QUERY: dict[str, str] = {
     "arrival_order_report": ARRIVAL_ORDER,
     "write_counts_text": COUNTS_TEXT,
     "write_fold_counts_text": FOLD_COUNTS_TEXT,
+    "write_predictions_text": PREDICTIONS_TEXT,
     "read_stage_counts": STAGE_COUNTS,
     "read_stage_total": STAGE_TOTAL,
     "read_stage_fold_counts": STAGE_FOLD_COUNTS,

@@ -192,6 +192,10 @@ def run_job(
         aside = store.new_target("malformed")
         write_relation(malformed_trigrams(saved("counts")), "malformed", aside)
         store.mark(8, {"predictions": target, "malformed": aside})
+    if est is not None:
+        # Every output is written; drop the kept per-trigram table so a later
+        # run over changed files at the same path cannot read it back.
+        est.grams.unpersist()
     return predictions
 
 

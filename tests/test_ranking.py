@@ -45,3 +45,15 @@ def test_rank_on_many_small_partitions(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "ctx string, p double, gram string")
     assert rank_in_order(df, ["ctx"], [F.col("p").desc()]).collect() == []
+
+
+def test_hot_group_is_spread_over_partitions(spark):
+    # One context holds nine rows in ten; a window per context would put them in one task.
+    rows = [("hot" if i % 10 else f"c{i}", float(i % 7), f"g{i:06d}") for i in range(20000)]
+    df = spark.createDataFrame(rows, "ctx string, p double, gram string")
+    ranked = rank_in_order(df, ["ctx"], [F.col("p").desc(), F.col("gram").asc()])
+    sizes = ranked.rdd.glom().map(len).collect()
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 0.5 * len(rows)
+    hot = [r.rank for r in ranked.where(F.col("ctx") == "hot").collect()]
+    assert hot == list(range(1, len(hot) + 1))

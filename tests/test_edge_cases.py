@@ -81,3 +81,21 @@ def test_one_record_and_no_record(spark):
     assert est.predictions.collect() == []
     assert est.estimates.collect() == []
     assert est.total.where(F.col("n_total") == 0).count() == 1
+
+
+def test_positions_across_blocks_and_superblocks(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from nextword.operators.folds import record_positions
+
+    rng = random.Random(11)
+    # One big file whose keys span many 4-key blocks and several superblocks,
+    # plus a small second file; keys have gaps.
+    keys = sorted(rng.sample(range(0, 200_000), 6000))
+    rows = [(1, k, "g") for k in keys] + [(2, k, "g") for k in (5, 9, 70_000)]
+    records = spark.createDataFrame(rows, "file_id long, row_key long, gram string")
+    got = record_positions(records, block_bits=2)
+    want = records.withColumn("position", F.row_number().over(Window.partitionBy("file_id").orderBy("row_key")))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

@@ -25,6 +25,7 @@ from nextword.sources.documents import documents_trigram_records as _documents_t
 from nextword.sources.text_layout import layout, to_lines, write_lines
 from nextword.streaming import counts as stream_counts
 from nextword.streaming.incremental import CountsStore, PredictionStore
+from nextword.streaming.incremental import published_table_diff as _published_table_diff
 
 
 def table_path(sf_dir: str, name: str) -> str:
@@ -433,3 +434,14 @@ def incremental_predictions_refresh(spark: SparkSession, sf_dir: str) -> DataFra
     if first is not None:
         store.refresh(raw, manifest, landed_until=first)
     return store.refresh(raw, manifest)
+
+
+def published_table_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the refresh after all files landed changes against the refresh after the first landing."""
+    store = PredictionStore(spark, new_work_dir(spark, "prediction-store"))
+    raw = _raw(spark, sf_dir)
+    manifest = _manifest(spark, sf_dir)
+    first = manifest.agg(F.min("landed_at")).first()[0]
+    before = store.refresh(raw, manifest, landed_until=first)
+    after = store.refresh(raw, manifest)
+    return _published_table_diff(before, after)

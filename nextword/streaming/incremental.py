@@ -188,3 +188,24 @@ class PredictionStore:
 
     def versions(self) -> list[str]:
         return list_dir(self.spark, f"{self.dir}/published")
+
+
+def published_table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What a refresh changes: ``gram, change, old_p, new_p, old_rank, new_rank``.
+
+    ``change`` is ``added`` (only in ``new``), ``removed`` (only in ``old``) or
+    ``changed`` (in both, with another probability or rank).  Unchanged
+    trigrams give no row.  A full outer join on the trigram; both tables are
+    shuffled once.
+    """
+    o = old.select("gram", F.col("p").alias("old_p"), F.col("rank").alias("old_rank"))
+    n = new.select("gram", F.col("p").alias("new_p"), F.col("rank").alias("new_rank"))
+    joined = o.join(n, "gram", "full_outer")
+    change = (
+        F.when(F.col("old_rank").isNull(), F.lit("added"))
+        .when(F.col("new_rank").isNull(), F.lit("removed"))
+        .when(~F.col("old_p").eqNullSafe(F.col("new_p")) | (F.col("old_rank") != F.col("new_rank")), F.lit("changed"))
+    )
+    return joined.select("gram", change.alias("change"), "old_p", "new_p", "old_rank", "new_rank").where(
+        F.col("change").isNotNull()
+    )

@@ -106,3 +106,13 @@ def test_refreshes_end_at_the_full_table(spark, scratch_dir):
     full = corpus_estimation(raw).predictions
     assert [tuple(r) for r in final.collect()] == [tuple(r) for r in full.collect()]
     assert len(store.versions()) == 2
+
+
+def test_published_table_diff(spark):
+    from nextword.streaming.incremental import published_table_diff
+
+    cols = "gram string, p double, rank int"
+    old = spark.createDataFrame([("a", 0.5, 1), ("b", 0.25, 2), ("c", 0.1, 1)], cols)
+    new = spark.createDataFrame([("a", 0.5, 1), ("b", 0.3, 1), ("d", 0.2, 1)], cols)
+    got = {r.gram: r.change for r in published_table_diff(old, new).collect()}
+    assert got == {"b": "changed", "c": "removed", "d": "added"}

@@ -38,3 +38,13 @@ def text_rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tupl
     """The columns of each Arrow batch as Python lists; the last one usually holds the text."""
     for batch in batches:
         yield tuple(batch.column(c).to_pylist() for c in columns)
+
+
+#: Up to this many rejected keys are broadcast; more are matched by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
+
+def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose key is not among the rejected ones; rows without a key stay."""
+    keys = written(rejected.select(key).distinct(), "rejected")
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_anti").select(docs.columns)

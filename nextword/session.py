@@ -12,17 +12,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep state write below it, never into a
     machine-local temporary folder, so lost executors cannot take the data with
-    them.  The folder must be set on the session.
+    them.  Without the setting, a folder below the session's warehouse is used,
+    which executors share as well.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder every executor can reach) before running this job"
-        )
+        path = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

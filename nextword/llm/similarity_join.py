@@ -203,7 +203,9 @@ def _links(documents: DataFrame, meetings: DataFrame, size: int, percent: int) -
     spread = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
     rows = todo.where(~F.col("linked")).select("cluster", F.lit(0).alias("side"), "id", "grams", place(F.col("open")).alias("i"), F.col("all")).select("cluster", "side", "id", "grams", "i", spread(F.col("all")).alias("j"))
     columns = todo.where(~F.col("linked") | (F.col("between") > 0)).select("cluster", F.lit(1).alias("side"), "id", "grams", "open", place(F.col("all")).alias("j")).select("cluster", "side", "id", "grams", spread(F.col("open")).alias("i"), "j")
-    found = rows.unionByName(columns).groupBy("cluster", "i", "j").applyInArrow(_product(percent), "a bigint, b bigint")
+    # One key of its own, or Spark would leave all blocks of a cluster where the cluster is.
+    blocked = rows.unionByName(columns).select(F.xxhash64("cluster", "i", "j").alias("block"), "side", "id", "grams")
+    found = blocked.groupBy("block").applyInArrow(_product(percent), "a bigint, b bigint")
     return compared.where("linked").select(F.col("id").alias("a"), F.col("cluster").alias("b")).unionByName(found)
 
 

@@ -1,31 +0,0 @@
-"""Column expressions shared by the jobs."""
-
-from nextword.functions.text import (
-    alphabet_regex,
-    context_of,
-    double_text,
-    gram_fields,
-    gram_of_line,
-    in_alphabet,
-    is_record_line,
-    strict_double,
-    strict_fold,
-    strict_long,
-    strip_carriage_return,
-    word_count,
-)
-
-__all__ = [
-    "alphabet_regex",
-    "context_of",
-    "double_text",
-    "gram_fields",
-    "gram_of_line",
-    "in_alphabet",
-    "is_record_line",
-    "strict_double",
-    "strict_fold",
-    "strict_long",
-    "strip_carriage_return",
-    "word_count",
-]

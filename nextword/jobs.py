@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from nextword.operators import counting, sketches
 from nextword.operators.filtering import filter_by_alphabets
 from nextword.operators.predictions import best_next_word as _best_next_word
+from nextword.operators.predictions import malformed_trigrams as _malformed_trigrams
 from nextword.operators.predictions import shared_contexts as _shared_contexts
+from nextword.operators.predictions import split_trigram_words as _split_trigram_words
+from nextword.operators.ranking import keep_alive, kept
 from nextword.plans import grouped, job, reports, steps
 from nextword.plans.estimation import Estimation, corpus_estimation, corpus_folds, deleted_estimation
 from nextword.schemas import ALPHABETS, DOCUMENTS
@@ -49,7 +52,7 @@ def _alphabets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return corpus.spread(spark.read.schema(DOCUMENTS).parquet(table_path(sf_dir, "documents")), "doc_id")
+    return spark.read.schema(DOCUMENTS).parquet(table_path(sf_dir, "documents"))
 
 
 def _estimation(spark: SparkSession, sf_dir: str, persist: bool = True) -> Estimation:
@@ -143,12 +146,12 @@ def attach_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_trigram_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trigram of at least three words with its words and context."""
-    return _estimation(spark, sf_dir, persist=False).words
+    return _split_trigram_words(trigram_counts(spark, sf_dir))
 
 
 def malformed_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted trigrams of fewer than three words, which cannot enter the table."""
-    return _estimation(spark, sf_dir, persist=False).malformed
+    return _malformed_trigrams(trigram_counts(spark, sf_dir))
 
 
 def sort_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,7 +166,7 @@ def best_next_word(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shared_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contexts that different leading word pairs run together into."""
-    return _shared_contexts(_estimation(spark, sf_dir, persist=False).words)
+    return _shared_contexts(split_trigram_words(spark, sf_dir))
 
 
 def unestimated_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,8 +182,9 @@ def corpus_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def estimate_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The identities a correct run satisfies, checked in one row."""
-    folded = corpus_folds(_raw(spark, sf_dir))
-    return reports.estimate_consistency_check(spark, folded, deleted_estimation(folded))
+    raw = _raw(spark, sf_dir)
+    folded = corpus_folds(raw)
+    return reports.estimate_consistency_check(spark, corpus.accepted_records(raw), folded, deleted_estimation(folded))
 
 
 def count_class_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -215,7 +219,7 @@ def arrival_order_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quick HLL estimate of the number of distinct accepted trigrams."""
-    return sketches.approx_distinct_trigrams(corpus.accepted_records(_raw(spark, sf_dir)))
+    return sketches.approx_distinct_trigrams(corpus.accepted_copies(_raw(spark, sf_dir)))
 
 
 def approx_frequent_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -282,8 +286,11 @@ def saved_stage_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _written(df: DataFrame, relation: str, spark: SparkSession, name: str) -> DataFrame:
-    write_lines(to_lines(df, relation), new_work_dir(spark, name))
-    return df
+    """Write a relation of many runs as text, one folder for each run, and return its rows, computed once."""
+    rows = kept(df)
+    rows.select("run_id", layout(relation).alias("line")).write.partitionBy("run_id").text(new_work_dir(spark, name))
+    keep_alive(rows, rows)
+    return rows
 
 
 def step_join_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -326,14 +333,16 @@ def step_sorted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_counts_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts in their text layout, written as part files."""
-    lines = to_lines(trigram_counts(spark, sf_dir), "counts")
+    lines = kept(to_lines(trigram_counts(spark, sf_dir), "counts"))
+    keep_alive(lines, lines)
     write_lines(lines, new_work_dir(spark, "counts-text"))
     return lines
 
 
 def write_fold_counts_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-fold counts in their text layout, written as part files."""
-    lines = to_lines(count_by_fold(spark, sf_dir), "fold_counts")
+    lines = kept(to_lines(count_by_fold(spark, sf_dir), "fold_counts"))
+    keep_alive(lines, lines)
     write_lines(lines, new_work_dir(spark, "fold-counts-text"))
     return lines
 
@@ -403,7 +412,7 @@ def documents_predictions_by_lang(spark: SparkSession, sf_dir: str) -> DataFrame
 def streaming_trigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trigram counts kept by a streaming query over the corpus folder, read at the end."""
     work = new_work_dir(spark, "stream-counts")
-    stream = stream_counts.corpus_stream(spark, sf_dir, file_glob="ngram_lines.parquet")
+    stream = stream_counts.corpus_table_stream(spark, table_path(sf_dir, "ngram_lines"))
     query = stream_counts.start_trigram_counts(stream, f"{work}/table", f"{work}/checkpoint")
     stream_counts.run_to_end(query)
     return stream_counts.current_counts(spark, f"{work}/table")
@@ -412,16 +421,16 @@ def streaming_trigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def streaming_corpus_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """N kept by a streaming query over the corpus folder, read at the end."""
     work = new_work_dir(spark, "stream-size")
-    stream = stream_counts.corpus_stream(spark, sf_dir, file_glob="ngram_lines.parquet")
+    stream = stream_counts.corpus_table_stream(spark, table_path(sf_dir, "ngram_lines"))
     query = stream_counts.start_corpus_size(stream, f"{work}/table", f"{work}/checkpoint")
     stream_counts.run_to_end(query)
     return stream_counts.current_corpus_size(spark, f"{work}/table")
 
 
 def incremental_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A stored counts table merged file by file in landing order."""
+    """A stored counts table that all landed files are merged into, in landing order."""
     store = CountsStore(spark, new_work_dir(spark, "counts-store"))
-    return store.merge(_raw(spark, sf_dir), _manifest(spark, sf_dir), files_per_commit=1)
+    return store.merge(_raw(spark, sf_dir), _manifest(spark, sf_dir))
 
 
 def incremental_predictions_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

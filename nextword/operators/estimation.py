@@ -68,12 +68,13 @@ def _pivot_folds(stacked: DataFrame, by: Sequence[str]) -> DataFrame:
 def probability(t01: Column, t10: Column, n0: Column, n1: Column, n_total: Column) -> Column:
     """``(t01 + t10) / (N * (n0 + n1))`` as a double, without integer overflow.
 
-    The sums are exact 64-bit integers; the product is formed in double
+    Sums are exact, also beyond 64 bits; the product is formed in double
     precision.  A zero denominator gives Infinity for a positive numerator and
     NaN for a zero one, as Java's division does.
     """
-    num = (t01 + t10).cast("double")
-    den = n_total.cast("double") * (n0 + n1).cast("double")
+    wide = lambda a, b: (a.cast("decimal(37,0)") + b.cast("decimal(37,0)")).cast("double")
+    num = wide(t01, t10)
+    den = n_total.cast("double") * wide(n0, n1)
     return (
         F.when(den != 0, num / den)
         .when(num > 0, F.lit(float("inf")))

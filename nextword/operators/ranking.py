@@ -22,6 +22,7 @@ the partitions in turn gives the global order without a second range shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -123,7 +124,7 @@ def rank_in_order(
         + [T.StructField("_pid", T.IntegerType(), False), T.StructField("_run_rank", T.LongType(), False),
            T.StructField("_pos", T.LongType(), False), T.StructField("_edge", T.ByteType(), False)]
     )
-    local = ordered.mapInArrow(_run_ranks(group_cols), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    local = kept(ordered.mapInArrow(_run_ranks(group_cols), schema))
 
     group = F.struct(*[F.col(c) for c in group_cols])
     # Per partition: its first group, its last group, the length of its last
@@ -178,14 +179,27 @@ def rank_in_order(
     return ordered_result
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """Persist ``df`` under a plan of its own.
+
+    Spark takes persisted data for any later DataFrame with an equal plan, also
+    when files were added at the same path since.  A literal that no other plan
+    has keeps every run to its own rows; the optimizer drops the filter.
+    """
+    return df.where(F.lit(uuid.uuid4().hex) != "").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def keep_alive(df: DataFrame, *persisted: DataFrame) -> None:
     """Remember the persisted tables ``df`` reads, so that ``release`` can drop them."""
-    held = list(getattr(df, "_nextword_persisted", []))
-    held.extend(persisted)
-    df._nextword_persisted = held
+    df._nextword_persisted = [*held_by(df), *persisted]
+
+
+def held_by(df: DataFrame) -> list[DataFrame]:
+    """The persisted tables that ``release`` would drop for ``df``."""
+    return list(getattr(df, "_nextword_persisted", []))
 
 
 def release(df: DataFrame) -> None:
     """Drop the persisted tables that ``df`` was built on, once its result is consumed."""
-    for p in getattr(df, "_nextword_persisted", []):
+    for p in held_by(df):
         p.unpersist()

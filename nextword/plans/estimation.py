@@ -22,7 +22,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from nextword.operators.estimation import (
     fold_stats_from_gram_table,
 )
 from nextword.operators.folds import assign_folds
-from nextword.operators.ranking import release
+from nextword.operators.ranking import keep_alive, kept, release
 from nextword.operators.predictions import (
     malformed_trigrams,
     sort_predictions,
@@ -60,7 +59,13 @@ class Estimation:
         # Every relation below reads this table; keeping it means the corpus
         # is scanned, de-duplicated and folded once for all of them.
         if self.persist:
-            self.grams = self.grams.persist(StorageLevel.MEMORY_AND_DISK)
+            self.grams = kept(self.grams)
+
+    def _holding(self, result: DataFrame) -> DataFrame:
+        """A result whose ``release`` also drops the kept trigram table."""
+        if self.persist:
+            keep_alive(result, self.grams)
+        return result
 
     def release(self) -> None:
         """Drop the kept tables once the results have been consumed."""
@@ -153,7 +158,7 @@ class Estimation:
     @cached_property
     def scored(self) -> DataFrame:
         """``gram, r, p``."""
-        return attach_probability(self.counts, self.estimates, self.by)
+        return self._holding(attach_probability(self.counts, self.estimates, self.by))
 
     @cached_property
     def words(self) -> DataFrame:
@@ -173,7 +178,7 @@ class Estimation:
     @cached_property
     def predictions(self) -> DataFrame:
         """``gram, w1, w2, w3, ctx, p, rank`` in the table's global order."""
-        return sort_predictions(self.scored.select(*self.by, "gram", "p"), self.by)
+        return self._holding(sort_predictions(self.scored.select(*self.by, "gram", "p"), self.by))
 
 
 def deleted_estimation(folded: DataFrame, by: Sequence[str] = (), persist: bool = True) -> Estimation:

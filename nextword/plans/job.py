@@ -33,7 +33,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.operators.counting import join_fold_counts
+from nextword.operators.counting import count_ngrams, join_fold_counts
 from nextword.operators.estimation import (
     attach_probability,
     count_of_counts,
@@ -42,10 +42,12 @@ from nextword.operators.estimation import (
     merge_fold_stats,
 )
 from nextword.operators.predictions import malformed_trigrams, sort_predictions
-from nextword.plans.estimation import Estimation, corpus_estimation
+from nextword.operators.ranking import keep_alive, kept
+from nextword.plans.estimation import Estimation, corpus_estimation, deleted_estimation
 from nextword.schemas import HEBREW, STEP_RELATIONS
 from nextword.session import list_dir, path_exists, read_marker, write_marker
-from nextword.sources.corpus import read_corpus_table
+from nextword.sources.corpus import accepted_records, read_corpus_table
+from nextword.sources.sequence_files import read_ngram_corpus, sequence_corpus_folds
 from nextword.sources.text_layout import read_relation, write_relation
 
 
@@ -79,6 +81,14 @@ class StepStore:
             n += 1
         return f"{base}.attempt-{n}"
 
+    def check_input(self, described: str) -> None:
+        """Note what the first run reads; fail if a later one is to read something else."""
+        note = f"{self.out_dir}/_steps/input"
+        if not path_exists(self.spark, note):
+            write_marker(self.spark, note, described)
+        elif read_marker(self.spark, note) != described:
+            raise ValueError(f"{self.out_dir} holds a run over another input: {read_marker(self.spark, note)}")
+
     def mark(self, step: int, paths: dict[str, str]) -> None:
         write_marker(self.spark, self.marker(step), json.dumps(paths, sort_keys=True))
 
@@ -90,9 +100,14 @@ def run_job(
     resume: bool = False,
     alphabet: Iterable[tuple[int, int]] = HEBREW,
     stop_after: int | None = None,
+    sequence_files: bool = False,
 ) -> DataFrame | None:
     """Run the job from the ``ngram_lines`` table at ``corpus_path`` into ``out_dir``.
 
+    With ``sequence_files`` the corpus is a folder of SequenceFiles, and folds
+    restart in every input split.  A resumed run must name the same corpus and
+    alphabet as the first one.
+
     Returns the prediction table (``gram, w1, w2, w3, ctx, p, rank``) in
     global order.  Without ``resume`` the job fails if ``out_dir`` exists.
     ``stop_after`` ends the run after that step, as an interruption would,
@@ -101,13 +116,18 @@ def run_job(
     if not resume and path_exists(spark, out_dir):
         raise FileExistsError(f"output location already exists: {out_dir}")
     store = StepStore(spark, out_dir)
+    alphabet = [tuple(r) for r in alphabet]
+    store.check_input(json.dumps({"corpus": corpus_path, "alphabet": alphabet, "sequence_files": sequence_files}))
     fresh: dict[str, DataFrame] = {}
     est: Estimation | None = None
 
     def estimation() -> Estimation:
         nonlocal est
         if est is None:
-            est = corpus_estimation(read_corpus_table(spark, corpus_path), alphabet)
+            if sequence_files:
+                est = deleted_estimation(sequence_corpus_folds(read_ngram_corpus(spark, corpus_path), alphabet).select("gram", "fold"))
+            else:
+                est = corpus_estimation(read_corpus_table(spark, corpus_path), alphabet)
         return est
 
     def saved(relation: str) -> DataFrame:
@@ -217,10 +237,12 @@ def step_counts_and_total(spark: SparkSession, corpus_path: str, out_dir: str) -
     """First step alone: writes ``counts`` and ``total`` below ``out_dir`` and returns ``gram, r``."""
     if path_exists(spark, out_dir):
         raise FileExistsError(f"output location already exists: {out_dir}")
-    est = corpus_estimation(read_corpus_table(spark, corpus_path))
-    write_relation(est.counts, "counts", f"{out_dir}/counts")
-    write_relation(est.total, "total", f"{out_dir}/total")
-    return est.counts
+    counts = kept(count_ngrams(accepted_records(read_corpus_table(spark, corpus_path))))
+    total = counts.agg(F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("n_total"))
+    write_relation(counts, "counts", f"{out_dir}/counts")
+    write_relation(total, "total", f"{out_dir}/total")
+    keep_alive(counts, counts)
+    return counts
 
 
 def step_fold_counts(spark: SparkSession, corpus_path: str, out_dir: str) -> DataFrame:
@@ -230,9 +252,3 @@ def step_fold_counts(spark: SparkSession, corpus_path: str, out_dir: str) -> Dat
     est = corpus_estimation(read_corpus_table(spark, corpus_path))
     write_relation(est.fold_counts, "fold_counts", f"{out_dir}/fold_counts")
     return est.fold_counts
-
-
-def read_total(spark: SparkSession, path: str) -> int:
-    """N as written by step 1."""
-    row = read_relation(spark, path, "total").agg(F.max("n_total")).first()
-    return int(row[0]) if row and row[0] is not None else 0

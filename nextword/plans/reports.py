@@ -61,10 +61,10 @@ def fold_balance_by_file(folded: DataFrame) -> DataFrame:
     )
 
 
-def estimate_consistency_check(spark: SparkSession, folded: DataFrame, est: Estimation) -> DataFrame:
+def estimate_consistency_check(spark: SparkSession, accepted: DataFrame, folded: DataFrame, est: Estimation) -> DataFrame:
     """The identities every correct run satisfies, checked in one row.
 
-    ``n_total`` (N), ``weighted`` (sum of r (n0 + n1)), ``held_out`` (sum of
+    ``accepted`` are the records before folding.  ``n_total`` (their number), ``weighted`` (sum of r (n0 + n1)), ``held_out`` (sum of
     t01 + t10), ``shared_r`` (sum of r over trigrams seen in both folds),
     ``fold_gap`` (fold-1 minus fold-0 records), ``odd_files`` (files with an
     odd number of accepted records) and ``ok``.
@@ -79,14 +79,13 @@ def estimate_consistency_check(spark: SparkSession, folded: DataFrame, est: Esti
         F.coalesce(F.sum(F.col("t01") + F.col("t10")), F.lit(0)).cast("bigint").alias("h"),
     )
     grams = est.grams.agg(
-        F.coalesce(F.sum(F.col("c0") + F.col("c1")), F.lit(0)).cast("bigint").alias("n"),
         F.coalesce(
             F.sum(F.when((F.col("c0") > 0) & (F.col("c1") > 0), F.col("c0") + F.col("c1"))), F.lit(0)
         ).cast("bigint").alias("s"),
     )
     row = _one_row(
         spark,
-        n_total=grams.select("n").scalar(),
+        n_total=accepted.agg(F.count(F.lit(1))).scalar(),
         weighted=stats.select("w").scalar(),
         held_out=stats.select("h").scalar(),
         shared_r=grams.select("s").scalar(),

@@ -16,6 +16,10 @@ from nextword.operators.ranking import rank_in_order
 from nextword.sources.stage import read_stage
 
 
+# Saved counts reach 2^63 - 1, so their sums need more than 64 bits.
+WIDE = "decimal(19,0)"
+
+
 def step_join_totals(stage_lines: DataFrame) -> DataFrame:
     """Step 3: ``run_id, part_no, line_no, gram, fold, r, r_fold``.
 
@@ -34,10 +38,13 @@ def step_join_totals(stage_lines: DataFrame) -> DataFrame:
 
 
 def step_held_out_totals(stage_lines: DataFrame) -> DataFrame:
-    """Step 4: ``run_id, fold, r_fold, t_r``, summing ``r - r_fold`` over each run's valid joined lines."""
+    """Step 4: ``run_id, fold, r_fold, t_r``, summing ``r - r_fold`` over each run's valid joined lines.
+
+    A total beyond 64 bits is null.
+    """
     joined = read_stage(stage_lines, "joined")
     return joined.groupBy("run_id", "fold", "r_fold").agg(
-        F.sum(F.col("r") - F.col("r_fold")).cast("bigint").alias("t_r")
+        F.sum(F.col("r").cast(WIDE) - F.col("r_fold")).try_cast("bigint").alias("t_r")
     )
 
 
@@ -50,7 +57,8 @@ def step_count_of_counts(stage_lines: DataFrame) -> DataFrame:
 def step_estimates(stage_lines: DataFrame) -> DataFrame:
     """Step 6: ``run_id, r, t01, t10, n0, n1, p`` for runs with exactly one valid N.
 
-    Several valid lines with the same fold and count are summed.  A zero
+    Several valid lines with the same fold and count are summed; a sum beyond
+    64 bits is null, and its estimate is still exact.  A zero
     denominator gives Infinity (positive numerator) or NaN (zero numerator).
     """
     totals = (
@@ -68,7 +76,7 @@ def step_estimates(stage_lines: DataFrame) -> DataFrame:
     )
 
     def part(value: str, fold: int):
-        return F.coalesce(F.sum(F.when(F.col("fold") == fold, F.col(value))), F.lit(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(F.col("fold") == fold, F.col(value).cast(WIDE))), F.lit(0))
 
     stats = (
         t.unionByName(n)
@@ -80,10 +88,7 @@ def step_estimates(stage_lines: DataFrame) -> DataFrame:
     return withn.select(
         "run_id",
         "r",
-        "t01",
-        "t10",
-        "n0",
-        "n1",
+        *(F.col(c).try_cast("bigint").alias(c) for c in ("t01", "t10", "n0", "n1")),
         probability(F.col("t01"), F.col("t10"), F.col("n0"), F.col("n1"), F.col("n_total")).alias("p"),
     )
 

@@ -16,30 +16,9 @@ from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.schemas import HEBREW, NGRAM_FILES, NGRAM_LINES
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a scan over the cluster when it yields fewer splits than there are cores.
-
-    A table stored as one large, unsplittable file (a single parquet row
-    group) is read by one task, and every per-row expression after it would
-    run in that task too.  Spreading it by its key first lets the parsing and
-    filtering use the whole cluster.  Scans of many files already have enough
-    splits and are left alone.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(n, cores), *keys)
-
-
 def read_corpus_table(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ``ngram_lines`` table read with its declared schema (never inferred).
-
-    Spread by record key if the files give too few splits; records are then
-    already placed for the removal of copies.
-    """
-    return spread(spark.read.schema(NGRAM_LINES).parquet(path), "file_id", "row_key")
+    """The raw ``ngram_lines`` table read with its declared schema (never inferred)."""
+    return spark.read.schema(NGRAM_LINES).parquet(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -78,6 +57,18 @@ def parse_ngram_records(raw: DataFrame) -> DataFrame:
     return raw.where(_keyed_record()).select("file_id", "row_key", gram_of_line("line").alias("gram")).distinct()
 
 
+def accepted_copies(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
+    """Rows of accepted records, each as often as it was delivered: ``file_id, row_key, gram``.
+
+    A filter and a projection on the scan, for results that copies cannot change.
+    """
+    return (
+        raw.where(_keyed_record())
+        .select("file_id", "row_key", gram_of_line("line").alias("gram"))
+        .where(in_alphabet("gram", alphabet))
+    )
+
+
 def accepted_records(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
     """Records whose trigram is written only in ``alphabet``: ``file_id, row_key, gram``.
 
@@ -87,12 +78,7 @@ def accepted_records(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBRE
     over the three columns: a hash aggregation without aggregate buffers that
     combines on the map side, and whose exchange later steps can share.
     """
-    return (
-        raw.where(_keyed_record())
-        .select("file_id", "row_key", gram_of_line("line").alias("gram"))
-        .where(in_alphabet("gram", alphabet))
-        .distinct()
-    )
+    return accepted_copies(raw, alphabet).distinct()
 
 
 def repeated_corpus_rows(raw: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ def saved_stage_consistency(stage_lines: DataFrame) -> DataFrame:
         F.when(F.count(F.lit(1)) == 1, F.max("n_total")).alias("n_total")
     )
     counts = read_stage(stage_lines, "counts")
-    sums = counts.groupBy("run_id").agg(F.sum("r").cast("bigint").alias("sum_r"))
+    sums = counts.groupBy("run_id").agg(F.sum(F.col("r").cast("decimal(19,0)")).try_cast("bigint").alias("sum_r"))
     per_gram = (
         counts.select("run_id", "gram", F.col("r").alias("a"), F.lit(0).cast("bigint").alias("b"))
         .unionByName(
@@ -209,7 +209,7 @@ def saved_stage_consistency(stage_lines: DataFrame) -> DataFrame:
             )
         )
         .groupBy("run_id", "gram")
-        .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+        .agg(F.sum(F.col("a").cast("decimal(19,0)")).alias("a"), F.sum(F.col("b").cast("decimal(19,0)")).alias("b"))
     )
     mismatch = per_gram.groupBy("run_id").agg(F.count_if(F.col("a") != F.col("b")).alias("fold_mismatch"))
     out = (

@@ -71,9 +71,10 @@ def write_relation(df: DataFrame, relation: str, path: str) -> None:
 def read_relation(spark: SparkSession, path: str, relation: str) -> DataFrame:
     """Read text written by ``write_relation`` back into typed rows.
 
-    Lines that do not parse are dropped here; ``stage_line_quarantine``
-    reports them for saved runs.
+    A line that does not parse fails the read: the text is damaged, and going
+    on without the line would give a wrong table.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     parsed = parse_relation_lines(lines, relation)
-    return parsed.where(F.col("status") == "ok").select(*VALUE_COLUMNS[relation])
+    damaged = F.raise_error(F.concat(F.lit(f"damaged {relation} line in {path}: "), "line")).cast("boolean")
+    return parsed.where(F.when(F.col("status") == "ok", True).otherwise(damaged)).select(*VALUE_COLUMNS[relation])

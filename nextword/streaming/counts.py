@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.schemas import HEBREW, NGRAM_LINES
-from nextword.session import path_exists
+from nextword.session import is_dir, path_exists
 
 
 def corpus_stream(
@@ -42,6 +42,14 @@ def corpus_stream(
     return reader.parquet(source_dir)
 
 
+def corpus_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """A stream of the rows of one ``ngram_lines`` table, stored as a folder of part files or as one file."""
+    if is_dir(spark, table):
+        return corpus_stream(spark, table)
+    folder, _, name = table.rpartition("/")
+    return corpus_stream(spark, folder, file_glob=name)
+
+
 def accepted_stream(stream: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
     """Accepted records of a corpus stream, each record once across all batches."""
     return (

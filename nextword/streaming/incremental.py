@@ -23,7 +23,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.operators.counting import count_ngrams
@@ -43,14 +43,13 @@ def landing_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select("file_id", "landed_at").orderBy(F.col("landed_at").asc_nulls_last(), "file_id")
 
 
-def _pending_files(spark: SparkSession, raw: DataFrame, manifest: DataFrame, done: DataFrame | None) -> list[int]:
+def _pending_files(raw: DataFrame, manifest: DataFrame, done: DataFrame | None) -> DataFrame:
+    """``file_id, order_in_commit`` of the files not merged yet."""
     order = landing_order(raw, manifest)
     if done is not None:
-        order = order.join(done.select("file_id"), "file_id", "left_anti").orderBy(
-            F.col("landed_at").asc_nulls_last(), "file_id"
-        )
-    # One id per corpus file: metadata, not data.
-    return [int(r.file_id) for r in order.select("file_id").collect()]
+        order = order.join(done.select("file_id"), "file_id", "left_anti")
+    place = F.row_number().over(Window.orderBy(F.col("landed_at").asc_nulls_last(), "file_id")) - 1
+    return order.select("file_id", place.cast("bigint").alias("order_in_commit"))
 
 
 class CountsStore:
@@ -84,24 +83,28 @@ class CountsStore:
 
     def merge(self, raw: DataFrame, manifest: DataFrame, files_per_commit: int | None = None) -> DataFrame:
         """Merge every file not merged yet, in landing order; returns the table."""
-        pending = _pending_files(self.spark, raw, manifest, self.merged_files())
-        step = files_per_commit or max(len(pending), 1)
-        for start in range(0, len(pending), step):
-            self._commit(raw, pending[start : start + step])
-        return self.table()
-
-    def _commit(self, raw: DataFrame, files: list[int]) -> None:
-        delta = count_ngrams(accepted_records(raw.where(F.col("file_id").isin(files))))
+        pending = _pending_files(raw, manifest, self.merged_files())
+        if files_per_commit is None:
+            self._commit(raw, pending)
+            return self.table()
+        while True:
+            first = _pending_files(raw, manifest, self.merged_files()).where(F.col("order_in_commit") < files_per_commit)
+            if not self._commit(raw, first):
+                return self.table()
+
+    def _commit(self, raw: DataFrame, files: DataFrame) -> bool:
+        """Merge these files with one scan of the corpus; False if there are none."""
+        if files.isEmpty():
+            return False
+        delta = count_ngrams(accepted_records(raw.join(files, "file_id", "left_semi")))
         merged = self.table().unionByName(delta).groupBy("gram").agg(F.sum("r").cast("bigint").alias("r"))
         version = f"v-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{self.dir}/versions/{version}")
         log = self.merged_files()
         seq = 0 if log is None else int(log.agg(F.max("commit_seq")).first()[0]) + 1
-        entries = self.spark.createDataFrame(
-            [(f, version, seq, i) for i, f in enumerate(files)],
-            "file_id long, version string, commit_seq long, order_in_commit long",
-        )
+        entries = files.select("file_id", F.lit(version).alias("version"), F.lit(seq).cast("bigint").alias("commit_seq"), "order_in_commit")
         entries.write.mode("append").parquet(self._log_dir())
+        return True
 
 
 class PredictionStore:

@@ -223,7 +223,9 @@ def text_likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
         shapes[shape] = c, v
     for word, c in zip(names[1:_GROUPED], sizes[1:_GROUPED]):
         shapes[word_shape(word)] -= c, 1
-    start_counts = np.concatenate((np.pad(sizes[:_GROUPED], (0, max(0, _GROUPED - len(sizes)))), shapes[:, 0]))
+    own = np.full(_GROUPED, -0.999)  # next to no probability for places without a word
+    own[: len(sizes)] = sizes[:_GROUPED]
+    start_counts = np.concatenate((own, shapes[:, 0]))
 
     kind = rows.schema["id"].dataType.simpleString()
     encoded = rows.mapInArrow(

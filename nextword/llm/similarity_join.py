@@ -7,11 +7,12 @@ multiplied:
 
 1.  Documents with equal sets are one row of the matrix.
 2.  For similarity t, two sets of a and b n-grams differ in at most
-    ``(1 - t) / (1 + t) * (a + b)`` of them.  The columns are cut into one more
-    block than that, so linked documents agree completely in at least one
-    column block.  Rows are grouped by the hash of each of their column blocks:
-    no link is lost, and unrelated documents, which share single n-grams or a
-    passage, do not meet.
+    ``(1 - t) / (1 + t) * (a + b)`` of them.  The columns are cut into a few more
+    blocks than that, so linked documents agree completely in a few column
+    blocks at least.  Rows are grouped by the hash of each of their column
+    blocks.  Blocks that are empty or hold only n-grams of very frequent
+    passages are left out where more blocks must agree than a row has of those.
+    So no link is lost, and unrelated documents do not meet.
 3.  Documents that meet, directly or over others, form a cluster.  Each is
     compared with the cluster's first document.  By the triangle inequality of
     the Jaccard distance, only documents that are not linked with it can still
@@ -23,6 +24,7 @@ Shuffled data grow with the documents, never with the pairs of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.llm.components import connected_components, spanning_links
-from nextword.llm.tables import read_table, text_rows, written
+from nextword.llm.tables import read_table, text_rows, without, written
 from nextword.llm.words import mix, shingle_hashes, word_hashes
 
 #: Rows of one block of the product; a task holds two such blocks.
@@ -41,41 +43,59 @@ BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 2048
 #: Up to this many cluster members (16 bytes each) are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Documents, about, in which frequent passages are looked for.  They only save work; links do not depend on them.
+SAMPLE_ROWS = 10_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=4)
-def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """First size of each class, and its number of column blocks.
+def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First size of each class, the most n-grams in which linked sets differ, and the number of column blocks.
 
     A set can only be linked with sets of its own and the next class.
     """
-    first, blocks, low = [], [], 1
+    first, differ, blocks, low = [], [], [], 1
     while low < 2**40:
         high = low * 100 // percent
         most = high + high * 100 // percent  # sizes of the largest pair
+        k = (100 - percent) * most // (100 + percent)
+        count = k + 1
+        for _ in range(20):  # room for the blocks that are empty by chance
+            count = k + 1 + math.ceil(1.5 * count * math.exp(-low / count))
         first.append(low)
-        blocks.append((100 - percent) * most // (100 + percent) + 1)
+        differ.append(k)
+        blocks.append(count)
         low = high + 1
-    return np.array(first), np.array(blocks)
+    return np.array(first), np.array(differ), np.array(blocks)
 
 
-def column_block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per column block of a sorted n-gram set, for its own and the previous size class."""
+def column_block_keys(grams: np.ndarray, percent: int, frequent: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the column blocks of a sorted n-gram set, for its own and the previous size class.
+
+    ``frequent`` (sorted) are n-grams of passages that many documents share.
+    Any choice of them gives the same links.
+    """
     if not len(grams):
         return np.empty(0, dtype=np.uint64)
-    first, blocks = _size_classes(percent)
+    first, differ, blocks = _size_classes(percent)
     own = int(np.searchsorted(first, len(grams), "right")) - 1
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(grams + _STEP))))
+    rare = np.ones(len(grams), dtype=np.int64)
+    if frequent is not None and len(frequent):
+        rare = (frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] != grams).astype(np.int64)
+    rare = np.concatenate(([0], np.cumsum(rare)))
     keys = []
     for kind in (own, own - 1):
-        if kind < 0 or blocks[kind] == 1:  # such sets must be equal, and equal sets are one row already
+        if kind < 0 or not differ[kind]:  # such sets must be equal, and equal sets are one row already
             continue
         count = int(blocks[kind])
         width = np.uint64((2**64 - 1) // count + 1)
         edges = np.append(np.searchsorted(grams, np.arange(count, dtype=np.uint64) * width), len(grams))
         part = np.arange(count, dtype=np.uint64) + np.uint64(kind << 40)
-        keys.append(mix(sums[edges[1:]] - sums[edges[:-1]] + mix(part)))
+        found = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(part))
+        telling = rare[edges[1:]] > rare[edges[:-1]]
+        # Linked sets agree in count - differ blocks or more, and a block that tells nothing does so in both.
+        keys.append(found[telling] if count - telling.sum() < count - differ[kind] else found)
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
@@ -85,7 +105,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _describe(size: int, percent: int):
+def _describe(size: int, percent: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_rows(batches, "id", "text"):
             sets = [shingle_hashes(word_hashes(t), size) for t in texts]
@@ -95,13 +115,22 @@ def _describe(size: int, percent: int):
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "s1": pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
                     "s2": pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
-                    "keys": _lists([column_block_keys(s, percent) for s in sets]),
+                    "keys": _lists([column_block_keys(s, percent, frequent) for s in sets]),
                 }
             )
 
     return run
 
 
+def _frequent_grams(docs: DataFrame, size: int) -> np.ndarray:
+    """N-grams found three times or more in a bounded sample of documents, at most a third of the sample's."""
+    every = max(1, docs.count() // SAMPLE_ROWS)
+    sample = docs.where(F.pmod(F.xxhash64("id", F.lit(size)), F.lit(every)) == 0).select(F.lit(0).cast("bigint").alias("cluster"), "id", "text")
+    grams = sample.mapInArrow(_gram_sets(size), "cluster bigint, id bigint, grams array<bigint>").select(F.explode("grams").alias("gram"))
+    found = grams.groupBy("gram").count().where("count > 2").select("gram").toArrow()
+    return np.sort(found.column("gram").to_numpy().view(np.uint64))
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key: each document with the first one of its key.
 
@@ -222,17 +251,17 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows without an id have none.  Other columns of ``docs`` are not read.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    described = written(source.mapInArrow(_describe(size, percent), "id bigint, n_shingles bigint, s1 bigint, s2 bigint, keys array<bigint>"), "shingles")
+    described = written(source.mapInArrow(_describe(size, percent, _frequent_grams(source, size)), "id bigint, n_shingles bigint, s1 bigint, s2 bigint, keys array<bigint>"), "shingles")
     real = described.where("n_shingles > 0 and id is not null")
-    rows = real.groupBy("s1", "s2", "n_shingles").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
-    keyed = rows.select(F.explode("keys").alias("key"), "id")
+    copies = real.groupBy("s1", "s2", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    later = real.select("id", "s1", "s2", "n_shingles").join(copies.where("rows > 1"), ["s1", "s2", "n_shingles"]).where("id <> first")
+    keyed = without(real, later, "id").select(F.explode("keys").alias("key"), "id")
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     met = written(keyed.repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(_meetings, "key bigint, a bigint, b bigint"), "meetings")
     border = met.where("key is not null").select("key", "a").distinct()
     across = border.join(border.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
     links = _links(source, met.where("key is null").select("a", "b").unionByName(across), size, percent)
     groups = connected_components(links).withColumnRenamed("node", "first")
-    copies = real.groupBy("s1", "s2", "n_shingles").agg(F.min("id").alias("first"))
     labelled = copies.join(groups, "first", "left").select("s1", "s2", F.col("n_shingles").alias("n"), F.coalesce("component", "first").alias("component"))
     same = (described.s1 == labelled.s1) & (described.s2 == labelled.s2) & (described.n_shingles == labelled.n)
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from nextword.llm import similarity_join
 from nextword.llm.components import connected_components
@@ -47,11 +48,12 @@ def made_up_rows():
     return [(i * 3, t, "x") for i, t in enumerate(rows)]
 
 
-def test_components_equal_brute_force_in_small_blocks(spark, monkeypatch):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_components_equal_brute_force_in_small_blocks(spark, monkeypatch, size, percent):
     monkeypatch.setattr(similarity_join, "BLOCK_ROWS", 5)
     rows = made_up_rows()
-    found = similarity_components(spark.createDataFrame(rows, ROWS)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 90)
+    found = similarity_components(spark.createDataFrame(rows, ROWS), size=size, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, size, percent)
 
 
 def test_repeated_rows_and_rows_without_a_key(spark):
@@ -69,7 +71,8 @@ def test_linked_sets_share_a_column_block():
         b = np.unique(np.concatenate((a[int(len(a) * 0.05) :], rng.integers(0, 2**64, max(0, len(a) // 25), dtype=np.uint64))))
         both = len(np.intersect1d(a, b))
         if 100 * both >= 90 * (len(a) + len(b) - both) and both < max(len(a), len(b)):
-            assert set(column_block_keys(a, 90)) & set(column_block_keys(b, 90))
+            for frequent in (None, a[::2], a):  # whichever n-grams count as frequent
+                assert set(column_block_keys(a, 90, frequent)) & set(column_block_keys(b, 90, frequent))
     assert overlap_counts([a, b], [b]).tolist() == [[both], [len(b)]]
 
 

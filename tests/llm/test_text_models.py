@@ -115,8 +115,21 @@ def test_likelihood_counts_and_model(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
-    held = [r for r in found if r.doc_id < 120 and r.doc_id % 3 == 0]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    assert text_likelihood(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_model_beats_word_frequencies_on_held_out_texts(spark):
+    rng = random.Random(4)
+    follows = {f"w{i}": [f"w{(7 * i + k) % 600}" for k in range(3)] for i in range(600)}  # words depend on the one before
+    rows = []
+    for i in range(600):
+        words = [f"w{rng.randrange(600)}"]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]))
+        rows.append((i, " ".join(words)))
+    held = text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 > 0).where("doc_id % 5 = 0")
+    found = held.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
+    assert found.model > found.base
 
 
 def test_recurrent_gradients_and_probabilities():

@@ -29,7 +29,7 @@ from nextword.llm.tables import read_table
 from nextword.llm.words import mix
 
 #: Characters of text that a task segments at a time.
-GROUP_CHARS = 6_000_000
+GROUP_CHARS = 2_000_000
 #: Runs without a space are cut after 240 characters, runs of spaces after 256.
 _CHUNK = re.compile(r" {0,16}[^ \n]{1,240}| {1,256}|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -169,6 +169,16 @@ def shared_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _shared_contexts(split_trigram_words(spark, sf_dir))
 
 
+def counts_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted records per trigram and year of the corpus line; null where the line has no valid year."""
+    return counting.counts_by_year(_raw(spark, sf_dir))
+
+
+def held_out_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per fold, the log-likelihood of its records under estimates from the other fold alone."""
+    return reports.held_out_likelihood(corpus_folds(_raw(spark, sf_dir)))
+
+
 def unestimated_trigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trigrams that get 0.0 because no estimate exists for their count."""
     return _estimation(spark, sf_dir).unestimated

@@ -7,12 +7,14 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.operators.folds import null_safe_equal
+from nextword.schemas import HEBREW
 
 
 def count_ngrams(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,3 +63,16 @@ def gram_fold_table(folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col("fold") == 0).alias("c0"),
         F.count_if(F.col("fold") == 1).alias("c1"),
     )
+
+
+def counts_by_year(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
+    """``gram, year, r``: accepted records per trigram and year.
+
+    The year is the line's second tab-separated field if it consists of the
+    digits 0-9 and fits an int, else null.
+    """
+    year = F.get(F.split("line", "\t"), 1)
+    valid = F.when(year.rlike(r"\A[0-9]+\z"), year.try_cast("int"))
+    records = raw.where(is_record_line("line")).select("file_id", "row_key", gram_of_line("line").alias("gram"), valid.alias("year"))
+    accepted = records.where(in_alphabet("gram", alphabet)).select("file_id", "row_key", "gram", "year").distinct()
+    return accepted.groupBy("gram", "year").agg(F.count(F.lit(1)).alias("r"))

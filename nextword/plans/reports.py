@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
+from nextword.operators.folds import assign_folds
 from nextword.operators.predictions import shared_contexts
-from nextword.plans.estimation import Estimation
+from nextword.plans.estimation import Estimation, deleted_estimation
 from nextword.schemas import HEBREW
 
 
@@ -240,3 +241,27 @@ def context_fanout(est: Estimation) -> DataFrame:
         F.col("b.gram").alias("best_gram"),
         (F.col("b.r").cast("double") / F.col("records").cast("double")).alias("best_share"),
     )
+
+
+def held_out_likelihood(folded: DataFrame) -> DataFrame:
+    """``fold, records, scored, log_likelihood`` for each fold held out in turn.
+
+    The other fold is a corpus of its own: its records alternate between two
+    folds again, and its estimates score the held-out trigrams by their count in
+    it.  Trigrams that are absent there, or without a positive estimate, are not
+    scored.
+    """
+    rows = None
+    for fold in (0, 1):
+        other = assign_folds(folded.where(F.col("fold") != fold).drop("fold"))
+        scored = deleted_estimation(other, persist=False).scored.select("gram", "p")
+        held = folded.where(F.col("fold") == fold).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+        found = held.join(scored, "gram", "left").withColumn("n_scored", F.when(F.col("p") > 0, F.col("n")).otherwise(0))
+        zero = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        row = found.agg(
+            zero("n").cast("bigint").alias("records"),
+            zero("n_scored").cast("bigint").alias("scored"),
+            zero(F.when(F.col("p") > 0, F.col("n") * F.ln("p"))).cast("double").alias("log_likelihood"),
+        ).select(F.lit(fold).alias("fold"), "records", "scored", "log_likelihood")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

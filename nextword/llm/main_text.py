@@ -7,7 +7,8 @@ length and the mean punctuation count of its blocks are computed, smoothed over
 neighbouring blocks and multiplied; paths above a threshold that follows their
 spread are content (Wu et al., "Web News Extraction via Path Ratios", 2013).
 The element that holds the selected blocks gives the text, so short paragraphs
-and headings between them stay.
+and headings between them stay.  Where a page marks up articles, those with a
+selected block are taken whole.
 """
 
 from __future__ import annotations
@@ -54,12 +55,12 @@ class Block:
     path: str
     element: int
     text: str
-    in_article: bool
+    article: int  # element of the outermost article around it, or -1
 
 
 def text_blocks(html: str) -> tuple[list[Block], list[int]]:
     """The page's text blocks outside boilerplate, in order, and the parent of every element."""
-    parents, stack, opened = [-1], [("", 0, "", 0)], {}  # stack: tag, element, path, state
+    parents, stack, opened = [-1], [("", 0, "", 0, -1)], {}  # stack: tag, element, path, state, article
     blocks: list[Block] = []
     parts: list[str] = []
     at = 0
@@ -67,9 +68,9 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        _, element, path, state = stack[-1]
+        _, element, path, state, article = stack[-1]
         if text and state < 2:
-            blocks.append(Block(path, element, text, state == 1))
+            blocks.append(Block(path, element, text, article))
 
     def pop() -> str:
         tag = stack.pop()[0]
@@ -102,18 +103,19 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
                 pop()
             if tag in VOID:
                 continue
-            _, parent, path, state = stack[-1]
+            _, parent, path, state, article = stack[-1]
             names = {w.lower() for m in _NAMES.finditer(token["attrs"]) for w in _NAME_WORD.findall(m[1] or m[2] or m[3] or "")}
             # 0: anywhere, 1: in an article, 2: in a part that is named as something else, 3: never content.
             if state == 3 or tag in BOILERPLATE or names & COMMENT_NAMES and tag not in ("html", "body", "main"):
                 state = 3
             elif tag in ("article", "main"):
                 state = 1
+                article = len(parents) if article < 0 else article
             elif tag not in ("html", "body") and names & PART_NAMES:
                 state = 2
             parents.append(parent)
             opened[tag] = opened.get(tag, 0) + 1
-            stack.append((tag, len(parents) - 1, f"{path}/{tag}" if len(stack) < 64 else path, state))
+            stack.append((tag, len(parents) - 1, f"{path}/{tag}" if len(stack) < 64 else path, state, article))
     parts.append(html[at:])
     close_block()
     return blocks, parents
@@ -138,26 +140,28 @@ def main_text(html: str | None) -> str:
     block.
     """
     blocks, parents = text_blocks(html or "")
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
+    if any(b.article >= 0 for b in blocks):
+        blocks = [b for b in blocks if b.article >= 0]
     if not blocks:
         return ""
     scores = path_scores(blocks)
     content = scores >= min(scores.std(), scores.max())
-    # The deepest element that holds every selected block.
-    below = np.zeros(len(parents), dtype=np.int64)
+    if blocks[0].article >= 0:
+        articles = {b.article for b, chosen in zip(blocks, content) if chosen}
+        return "\n".join(b.text for b in blocks if b.article in articles)
+    # The deepest element that holds every selected block, and the headings beside a single one.
+    inside = np.zeros(len(parents), dtype=np.int64)
     for block, chosen in zip(blocks, content):
-        below[block.element] += chosen
-    inside = below.copy()
+        inside[block.element] += chosen
     for element in range(len(parents) - 1, 0, -1):
         inside[parents[element]] += inside[element]
     holder = int(np.flatnonzero(inside == content.sum())[-1])
+    if holder not in parents:
+        holder = max(0, parents[holder])
     held = np.zeros(len(parents), dtype=bool)
     held[holder] = True
     for element in range(holder + 1, len(parents)):
         held[element] = held[parents[element]]
-    if blocks[0].in_article:  # the page says itself where its article is
-        held[:] = True
     return "\n".join(b.text for b in blocks if held[b.element])
 
 

@@ -159,6 +159,27 @@ DOCUMENT_PREDICTIONS_BY_LANG = (
     _documents_chain(True)
     + "SELECT g AS lang, gram, w1, w2, w3, ctx, p, rank FROM predictions ORDER BY g, ctx, p DESC, gram"
 )
+# Each fold's records (g: the fold that is held out) alternate again and give a table of their own.
+NEXT_WORD_ACCURACY = (
+    _documents_chain(False).replace("folded AS (", "both_folds AS (").replace(
+        _TAIL,
+        """folded AS (
+    SELECT 1 - fold AS g, gram,
+           CAST(row_number() OVER (PARTITION BY split_id, fold ORDER BY pos) % 2 AS INTEGER) AS fold
+    FROM both_folds
+),
+"""
+        + _TAIL,
+    )
+    + """, held_out AS (
+    SELECT b.fold, w.ctx, w.w3 FROM both_folds b JOIN words w ON w.gram = b.gram AND w.g = 1 - b.fold
+)
+SELECT CAST(f.fold AS INTEGER) AS fold, CAST(count(h.ctx) AS BIGINT) AS records, CAST(count(p.ctx) AS BIGINT) AS known,
+       CAST(count(*) FILTER (WHERE p.w3 = h.w3) AS BIGINT) AS hits
+FROM (VALUES (0), (1)) f(fold) LEFT JOIN held_out h ON h.fold = f.fold
+LEFT JOIN predictions p ON p.g = h.fold AND p.ctx = h.ctx AND p.rank = 1
+GROUP BY f.fold"""
+)
 ALPHABET_PREDICTIONS = (
     _ALPHABET_HEAD
     + _TAIL
@@ -543,6 +564,7 @@ BY_QUERY: dict[str, str] = {
     "documents_trigram_records": DOCUMENT_RECORDS,
     "documents_predictions": DOCUMENT_PREDICTIONS,
     "documents_predictions_by_lang": DOCUMENT_PREDICTIONS_BY_LANG,
+    "documents_next_word_accuracy": NEXT_WORD_ACCURACY,
     "predictions_by_alphabet": ALPHABET_PREDICTIONS,
     "stage_line_quarantine": STAGE_QUARANTINE,
     "step_join_totals": STEP_JOIN_TOTALS,

@@ -416,6 +416,11 @@ def documents_predictions_by_lang(spark: SparkSession, sf_dir: str) -> DataFrame
     return grouped.predictions_with_lang(grouped.documents_estimation_by_lang(_documents(spark, sf_dir)))
 
 
+def documents_next_word_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the likeliest next word is right on the half of the prose that the table was not built from."""
+    return reports.next_word_accuracy(_documents(spark, sf_dir))
+
+
 # --- streams and stores ---------------------------------------------------------
 
 

@@ -101,11 +101,12 @@ def run_job(
     alphabet: Iterable[tuple[int, int]] = HEBREW,
     stop_after: int | None = None,
     sequence_files: bool = False,
+    whole_files: bool = False,
 ) -> DataFrame | None:
     """Run the job from the ``ngram_lines`` table at ``corpus_path`` into ``out_dir``.
 
     With ``sequence_files`` the corpus is a folder of SequenceFiles, and folds
-    restart in every input split.  A resumed run must name the same corpus and
+    restart in every input split, or in every file with ``whole_files``.  A resumed run must name the same corpus and
     alphabet as the first one.
 
     Returns the prediction table (``gram, w1, w2, w3, ctx, p, rank``) in
@@ -117,7 +118,7 @@ def run_job(
         raise FileExistsError(f"output location already exists: {out_dir}")
     store = StepStore(spark, out_dir)
     alphabet = [tuple(r) for r in alphabet]
-    store.check_input(json.dumps({"corpus": corpus_path, "alphabet": alphabet, "sequence_files": sequence_files}))
+    store.check_input(json.dumps({"corpus": corpus_path, "alphabet": alphabet, "sequence_files": sequence_files, "whole_files": whole_files}))
     fresh: dict[str, DataFrame] = {}
     est: Estimation | None = None
 
@@ -125,7 +126,8 @@ def run_job(
         nonlocal est
         if est is None:
             if sequence_files:
-                est = deleted_estimation(sequence_corpus_folds(read_ngram_corpus(spark, corpus_path), alphabet).select("gram", "fold"))
+                lines = read_ngram_corpus(spark, corpus_path, whole_files=whole_files)
+                est = deleted_estimation(sequence_corpus_folds(lines, alphabet).select("gram", "fold"))
             else:
                 est = corpus_estimation(read_corpus_table(spark, corpus_path), alphabet)
         return est

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.operators.folds import assign_folds
-from nextword.operators.predictions import shared_contexts
+from nextword.operators.predictions import best_next_word, shared_contexts, split_trigram_words
+from nextword.operators.ranking import keep_alive
 from nextword.plans.estimation import Estimation, deleted_estimation
 from nextword.schemas import HEBREW
+from nextword.sources.documents import document_folds
 
 
 def _one_row(spark: SparkSession, **values) -> DataFrame:
@@ -265,3 +267,33 @@ def held_out_likelihood(folded: DataFrame) -> DataFrame:
         ).select(F.lit(fold).alias("fold"), "records", "scored", "log_likelihood")
         rows = row if rows is None else rows.unionByName(row)
     return rows
+
+
+def next_word_accuracy(documents: DataFrame) -> DataFrame:
+    """``fold, records, known, hits``: how often the likeliest next word is right on held-out prose.
+
+    Each fold of the documents is tested on the prediction table of the other
+    fold alone.  A record is ``known`` if that table has its context, and a hit
+    if the context's first row has the record's third word.  Always two rows.
+    """
+    folded = document_folds(documents).withColumn("held_out", 1 - F.col("fold"))
+    est = deleted_estimation(folded.select("held_out", "gram", F.col("inner_fold").alias("fold")), by=["held_out"])
+    best = best_next_word(est.scored, ["held_out"]).select("held_out", "ctx", F.col("w3").alias("best"))
+    # The records that one table is built from are those that the other one is tested on.
+    words = split_trigram_words(est.counts, keep=["held_out", "r"])
+    tested = words.groupBy((1 - F.col("held_out")).alias("held_out"), "ctx", "w3").agg(F.sum("r").alias("r"))
+    sums = (
+        tested.join(best, ["held_out", "ctx"], "left")
+        .groupBy("held_out")
+        .agg(
+            F.sum("r").alias("records"),
+            F.sum(F.when(F.col("best").isNotNull(), F.col("r"))).alias("known"),
+            F.sum(F.when(F.col("best") == F.col("w3"), F.col("r"))).alias("hits"),
+        )
+    )
+    folds = documents.sparkSession.range(2).select(F.col("id").cast("int").alias("held_out"))
+    result = folds.join(sums, "held_out", "left").select(
+        F.col("held_out").alias("fold"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("records", "known", "hits"))
+    )
+    keep_alive(result, est.grams)
+    return result

@@ -17,15 +17,24 @@ from nextword.operators.folds import assign_folds
 from nextword.schemas import HEBREW
 
 
-def read_ngram_corpus(spark: SparkSession, path: str, min_splits: int = 1) -> DataFrame:
+def read_ngram_corpus(spark: SparkSession, path: str, min_splits: int = 1, whole_files: bool = False) -> DataFrame:
     """``split_id, pos, line``: every record of the SequenceFiles at ``path``.
 
     ``split_id`` is the input split that read the record and ``pos`` its
     0-based position in that split; the keys of the files are not used.
     With ``min_splits=1`` files are cut only at block boundaries, as a
-    MapReduce job over the same files would cut them.
+    MapReduce job over the same files would cut them; with ``whole_files``
+    they are not cut at all, whatever their size.
     """
-    rdd = spark.sparkContext.sequenceFile(path, minSplits=min_splits)
+    if whole_files:
+        rdd = spark.sparkContext.hadoopRDD(
+            "org.apache.hadoop.mapred.SequenceFileInputFormat",
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.Text",
+            conf={"mapreduce.input.fileinputformat.inputdir": path, "mapreduce.input.fileinputformat.split.minsize": str(2**62)},
+        )
+    else:
+        rdd = spark.sparkContext.sequenceFile(path, minSplits=min_splits)
 
     def with_position(split: int, records):
         for pos, (_, value) in enumerate(records):

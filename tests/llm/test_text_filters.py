@@ -23,6 +23,13 @@ def test_article_of_differently_built_pages():
         assert main_text(page) == expected
 
 
+def test_path_ratios_choose_among_articles_and_keep_a_heading():
+    teasers = "<article><h3>Other story</h3></article>" * 4
+    story = f"<h1>Title</h1><p>{LONG}</p>"
+    assert main_text(f"<body><article>{story}</article>{teasers}</body>") == f"Title\n{LONG}"
+    assert main_text(f"<body><div><a href='/'>Home</a></div><div>{story}</div></body>") == f"Title\n{LONG}"
+
+
 def test_odd_pages(spark):
     assert [main_text(h) for h in (None, "", "plain  text", "<p>unclosed <!-- rest", "<div><div></p></div>x", "<script>only")] == ["", "", "plain text", "unclosed", "x", ""]
     assert main_text("<div>" * 5000 + "deep." + "</span>" * 5000) == "deep."

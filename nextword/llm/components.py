@@ -55,20 +55,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray, size: int) -> list[int]:
-    """Positions of links (a[i], b[i]) between 0..size-1 that already connect all that the links connect."""
-    parent = list(range(size))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    kept = []
-    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
-        x, y = root(x), root(y)
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-            kept.append(i)
-    return kept
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of links that already connect all that the link matrix connects."""
+    rows, columns = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    open_rows, open_columns = linked.any(axis=1), linked.any(axis=0)
+    for start in np.flatnonzero(open_rows):
+        if not open_rows[start]:
+            continue
+        front = np.array([start])
+        open_rows[start] = False
+        while len(front):
+            reach = np.flatnonzero(open_columns)
+            part = linked[np.ix_(front, reach)]
+            new = part.any(axis=0)
+            if not new.any():
+                break
+            rows.append(front[part[:, new].argmax(axis=0)])
+            columns.append(reach[new])
+            open_columns[reach[new]] = False
+            reach, last = np.flatnonzero(open_rows), reach[new]
+            part = linked[np.ix_(reach, last)]
+            new = part.any(axis=1)
+            front = reach[new]
+            columns.append(last[part[new].argmax(axis=1)])
+            rows.append(front)
+            open_rows[front] = False
+    return np.concatenate(rows), np.concatenate(columns)

@@ -13,13 +13,13 @@ multiplied:
     blocks.  Blocks that are empty or hold only n-grams of very frequent
     passages are left out where more blocks must agree than a row has of those.
     So no link is lost, and unrelated documents do not meet.
-3.  Documents that meet, directly or over others, form a cluster.  Each is
-    compared with the cluster's first document.  By the triangle inequality of
-    the Jaccard distance, only documents that are not linked with it can still
-    hold open questions; those rows are multiplied with the cluster's rows in
-    blocks of bounded size, and each block returns a spanning set of links.
+3.  Documents that meet, directly or over others, form a cluster.  The rows of
+    each cluster are multiplied with each other in blocks of bounded size.  A
+    block returns the number of links of each of its rows, weighted by equal
+    rows, and a spanning set of the links, from which the groups are built.
 
-Shuffled data grow with the documents, never with the pairs of a group.
+A row is sent to as many tasks as its cluster has blocks of rows; pairs never
+leave the task that compares them.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ from nextword.llm.words import mix, shingle_hashes, word_hashes
 BLOCK_ROWS = 1024
 #: Columns multiplied at once.
 BLOCK_COLUMNS = 2048
-#: Up to this many cluster members (16 bytes each) are broadcast to find their texts; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+#: Up to this many cluster members (40 bytes each) are broadcast to find their texts; more are joined by a shuffle.
+BROADCAST_ROWS = 800_000
 #: Documents, about, in which frequent passages are looked for.  They only save work; links do not depend on them.
 SAMPLE_ROWS = 10_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -165,6 +165,20 @@ def _gram_sets(size: int):
     return run
 
 
+def _member_sets(size: int):
+    """The n-gram sets of cluster members; a repeated id's other texts have another sum and are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (texts,) = next(text_rows(iter([batch]), "text"))
+            sets = [shingle_hashes(word_hashes(t), size) for t in texts]
+            sums = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
+            found = {"cluster": batch.column("cluster"), "id": batch.column("id"), "s1": pa.array(sums), "rows": batch.column("rows"), "blocks": batch.column("blocks"), "grams": _lists(sets)}
+            yield pa.record_batch(found).filter(pa.array(sums == batch.column("sum").to_numpy()))
+
+    return run
+
+
 def overlap_counts(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
     """Shared n-grams of every row set with every column set, summed over blocks of n-grams."""
     sizes = np.array([len(s) for s in rows + columns])
@@ -187,55 +201,57 @@ def overlap_counts(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndar
 
 
 def _product(percent: int):
+    """Of one block: ``a, s1, n`` for a row's number of links, and ``a, b`` for links that connect all linked rows."""
+
     def run(table: pa.Table) -> pa.Table:
-        side, ids = table.column("side").to_numpy(), table.column("id").to_numpy()
+        side, ids, s1, weight = (table.column(c).to_numpy() for c in ("side", "id", "s1", "rows"))
         sets = [np.asarray(s.values).view(np.uint64) for s in table.column("grams").combine_chunks()]
-        rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        a = b = np.empty(0, dtype=np.int64)
+        within = side[0] == 0
+        rows = np.flatnonzero(side <= 0)
+        columns = rows if within else np.flatnonzero(side > 0)
+        a = b = seen = n = np.empty(0, dtype=np.int64)
         if len(rows) and len(columns):
             both = overlap_counts([sets[i] for i in rows], [sets[i] for i in columns])
             sizes = np.array([len(s) for s in sets])
-            union = sizes[rows][:, None] + sizes[columns][None, :] - both
-            i, j = np.nonzero(100 * both >= percent * union)
+            linked = 100 * both >= percent * (sizes[rows][:, None] + sizes[columns][None, :] - both)
+            if within:
+                np.fill_diagonal(linked, False)
+            i, j = spanning_links(linked)
             a, b = ids[rows[i]], ids[columns[j]]
-            names, place = np.unique(np.concatenate((a, b)), return_inverse=True)
-            kept = spanning_links(place[: len(a)], place[len(a) :], len(names))
-            a, b = a[kept], b[kept]
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            found = np.zeros(len(ids), dtype=np.int64)
+            found[rows] = linked @ weight[columns]
+            if not within:
+                found[columns] = weight[rows] @ linked
+            seen = np.flatnonzero(found)
+            n = found[seen]
+        none = lambda x: pa.nulls(len(x), pa.int64())
+        column = lambda x, y: pa.chunked_array([x, y], pa.int64())
+        return pa.table(
+            {
+                "a": column(pa.array(a), pa.array(ids[seen])), "b": column(pa.array(b), none(seen)),
+                "s1": column(none(a), pa.array(s1[seen])), "n": column(none(a), pa.array(n)),
+            }
+        )
 
     return run
 
 
-def _links(documents: DataFrame, meetings: DataFrame, size: int, percent: int) -> DataFrame:
-    """Verified links ``a, b`` that connect all linked documents among those that meet."""
-    clusters = written(connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("cluster")), "clusters")
-    small = clusters.count() <= BROADCAST_ROWS
-    texts = documents.join(F.broadcast(clusters) if small else clusters, "id")
-    sets = written(texts.select("cluster", "id", "text").mapInArrow(_gram_sets(size), "cluster bigint, id bigint, grams array<bigint>").dropDuplicates(["id"]), "sets")
-    first = sets.where("id = cluster").select("cluster", F.col("grams").alias("first"))
-    both, a, b = F.size(F.array_intersect("grams", "first")), F.size("grams"), F.size("first")
-    compared = written(
-        sets.join(first, "cluster").withColumn("both", both).select(
-            "cluster", "id", "grams",
-            (100 * F.col("both") >= percent * (a + b - F.col("both"))).alias("linked"),
-            # Distance over twice the limit: no document linked with the first one can be linked with this one.
-            (100 * F.col("both") < (2 * percent - 100) * (a + b - F.col("both"))).alias("far"),
-        ),
-        "compared",
-    )
-    counts = compared.groupBy("cluster").agg(
-        F.count_if(~F.col("linked")).alias("open"), F.count_if(~F.col("linked") & ~F.col("far")).alias("between"), F.count("*").alias("all")
-    ).where("open > 0")
-    blocks = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
-    todo = compared.join(counts, "cluster")
-    place = lambda n: F.pmod(F.hash("id"), blocks(n))
-    spread = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    rows = todo.where(~F.col("linked")).select("cluster", F.lit(0).alias("side"), "id", "grams", place(F.col("open")).alias("i"), F.col("all")).select("cluster", "side", "id", "grams", "i", spread(F.col("all")).alias("j"))
-    columns = todo.where(~F.col("linked") | (F.col("between") > 0)).select("cluster", F.lit(1).alias("side"), "id", "grams", "open", place(F.col("all")).alias("j")).select("cluster", "side", "id", "grams", spread(F.col("open")).alias("i"), "j")
+def _links(documents: DataFrame, meetings: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
+    """Numbers of links and connecting links (see ``_product``) of all documents that meet."""
+    clusters = connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    distinct = copies.select(F.col("first").alias("id"), F.col("s1").alias("sum"), "rows")
+    members = written(clusters.join(distinct, "id"), "clusters")
+    members = members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "cluster")
+    small = members.count() <= BROADCAST_ROWS
+    texts = documents.join(F.broadcast(members) if small else members, "id")
+    sets = texts.select("cluster", "id", "text", "sum", "rows", "blocks").mapInArrow(_member_sets(size), "cluster bigint, id bigint, s1 bigint, rows bigint, blocks int, grams array<bigint>")
+    sets = written(sets.dropDuplicates(["id", "s1"]), "sets")
+    own = F.pmod(F.xxhash64("id", "s1"), "blocks").cast("int")
+    spread = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # One key of its own, or Spark would leave all blocks of a cluster where the cluster is.
-    blocked = rows.unionByName(columns).select(F.xxhash64("cluster", "i", "j").alias("block"), "side", "id", "grams")
-    found = blocked.groupBy("block").applyInArrow(_product(percent), "a bigint, b bigint")
-    return compared.where("linked").select(F.col("id").alias("a"), F.col("cluster").alias("b")).unionByName(found)
+    block = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("block")
+    blocked = spread.select(block, F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "id", "s1", "rows", "grams")
+    return written(blocked.groupBy("block").applyInArrow(_product(percent), "a bigint, b bigint, s1 bigint, n bigint"), "product")
 
 
 def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
@@ -246,28 +262,35 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     similarity of at least ``percent`` / 100.  A text of fewer words is one run;
     null and blank texts have an empty set and link with nothing.
 
-    Returns ``id_col, n_shingles, component_id`` for every row; the component is
-    the smallest id reachable over links.  Repeated ids get the same component;
-    rows without an id have none.  Other columns of ``docs`` are not read.
+    Returns ``id_col, n_shingles, component_id, n_links`` for every row.  The
+    component is the smallest id reachable over links, ``n_links`` the number of
+    other rows that the row links with.  Repeated ids get the same component;
+    rows without an id have none, and no links.  Other columns of ``docs`` are
+    not read.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     described = written(source.mapInArrow(_describe(size, percent, _frequent_grams(source, size)), "id bigint, n_shingles bigint, s1 bigint, s2 bigint, keys array<bigint>"), "shingles")
     real = described.where("n_shingles > 0 and id is not null")
     copies = real.groupBy("s1", "s2", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
-    later = real.select("id", "s1", "s2", "n_shingles").join(copies.where("rows > 1"), ["s1", "s2", "n_shingles"]).where("id <> first")
-    keyed = without(real, later, "id").select(F.explode("keys").alias("key"), "id")
+    row = F.xxhash64("id", "s1").alias("row")  # an id can be repeated with another text
+    later = real.select("id", "s1", "s2", "n_shingles").join(copies.where("rows > 1"), ["s1", "s2", "n_shingles"]).where("id <> first").select(row)
+    keyed = without(real.select("id", "keys", row), later, "row").select(F.explode("keys").alias("key"), "id")
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     met = written(keyed.repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(_meetings, "key bigint, a bigint, b bigint"), "meetings")
     border = met.where("key is not null").select("key", "a").distinct()
     across = border.join(border.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
-    links = _links(source, met.where("key is null").select("a", "b").unionByName(across), size, percent)
-    groups = connected_components(links).withColumnRenamed("node", "first")
-    labelled = copies.join(groups, "first", "left").select("s1", "s2", F.col("n_shingles").alias("n"), F.coalesce("component", "first").alias("component"))
+    found = _links(source, met.where("key is null").select("a", "b").unionByName(across), copies, size, percent)
+    groups = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")
+    numbers = found.where("n is not null").groupBy(F.col("a").alias("first"), "s1").agg(F.sum("n").alias("others"))
+    labelled = copies.join(groups, "first", "left").join(numbers, ["first", "s1"], "left").select(
+        "s1", "s2", F.col("n_shingles").alias("n"), F.coalesce("component", "first").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("rows") - 1).alias("links")
+    )
     same = (described.s1 == labelled.s1) & (described.s2 == labelled.s2) & (described.n_shingles == labelled.n)
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return described.join(labelled, same, "left").select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
+    known = F.col("id").isNotNull()
+    component, links = F.when(known, F.coalesce("component", "id")), F.when(known, F.coalesce("links", F.lit(0))).otherwise(0)
+    return described.join(labelled, same, "left").select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), links.alias("n_links"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Components of documents whose 3-word shingle sets have a similarity of 0.9 or more."""
+    """Components and numbers of links of documents whose 3-word shingle sets have a similarity of 0.9 or more."""
     return similarity_components(read_table(spark, folder, "documents"))

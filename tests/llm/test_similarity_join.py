@@ -21,14 +21,15 @@ def brute_force(rows, size, percent):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         runs = range(max(1, len(words) - size + 1)) if words else ()
         sets[key] = {tuple(words[i : i + size]) for i in runs}
-    group = {k: k for k in sets}
+    group, links = {k: k for k in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
+            links[a] += a != b and both > 0 and 100 * both >= percent * len(sets[a] | sets[b])
             if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    return {k: (len(sets[k]), group[k]) for k in sets}
+    return {k: (len(sets[k]), group[k], links[k]) for k in sets}
 
 
 def made_up_rows():
@@ -49,17 +50,17 @@ def made_up_rows():
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_components_equal_brute_force_in_small_blocks(spark, monkeypatch, size, percent):
+def test_components_and_links_equal_brute_force_in_small_blocks(spark, monkeypatch, size, percent):
     monkeypatch.setattr(similarity_join, "BLOCK_ROWS", 5)
     rows = made_up_rows()
     found = similarity_components(spark.createDataFrame(rows, ROWS), size=size, percent=percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, size, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == brute_force(rows, size, percent)
 
 
 def test_repeated_rows_and_rows_without_a_key(spark):
     rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (None, "a b c d", "x"), (2, "A b c d", "x")]
     found = similarity_components(spark.createDataFrame(rows, ROWS)).collect()
-    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, None), (1, 1), (1, 1), (2, 1)]
+    assert sorted((r.doc_id or 0, r.component_id, r.n_links) for r in found) == [(0, None, 0), (1, 1, 2), (1, 1, 2), (2, 1, 2)]
     assert similarity_components(spark.createDataFrame([], ROWS)).collect() == []
 
 

@@ -7,8 +7,9 @@ length and the mean punctuation count of its blocks are computed, smoothed over
 neighbouring blocks and multiplied; paths above a threshold that follows their
 spread are content (Wu et al., "Web News Extraction via Path Ratios", 2013).
 The element that holds the selected blocks gives the text, so short paragraphs
-and headings between them stay.  Where a page marks up articles, those with a
-selected block are taken whole.
+and headings between them stay.  Article tags only mark its borders: where most
+of the selected text is in articles, those with a selected block give the text.
+Paths that mostly hold link text, such as link lists inside an article, are left out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADING = re.compile(r"/h[1-6]$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 #: Tags that format text inside a block.
@@ -56,6 +58,7 @@ class Block:
     element: int
     text: str
     article: int  # element of the outermost article around it, or -1
+    linked: int  # characters of link text
 
 
 def text_blocks(html: str) -> tuple[list[Block], list[int]]:
@@ -63,22 +66,31 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
     parents, stack, opened = [-1], [("", 0, "", 0, -1)], {}  # stack: tag, element, path, state, article
     blocks: list[Block] = []
     parts: list[str] = []
-    at = 0
+    at = link = linked = 0  # link: depth of the open link, or 0
+
+    def add(part: str) -> None:
+        nonlocal linked
+        parts.append(part)
+        linked += len(part.strip()) if link else 0
 
     def close_block() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         _, element, path, state, article = stack[-1]
         if text and state < 2:
-            blocks.append(Block(path, element, text, article))
+            blocks.append(Block(path, element, text, article, linked))
+        linked = 0
 
     def pop() -> str:
+        nonlocal link
         tag = stack.pop()[0]
         opened[tag] -= 1
+        link = link if link <= len(stack) else 0
         return tag
 
     while token := _TOKEN.search(html, at):
-        parts.append(html[at : token.start()])
+        add(html[at : token.start()])
         at = token.end()
         if token["tag"] is None:
             continue
@@ -89,7 +101,8 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif tag in INLINE:
-            continue
+            if tag == "a":
+                link = len(stack) if not ends and "href" in token["attrs"].lower() else 0
         elif ends:
             close_block()
             if opened.get(tag):
@@ -116,7 +129,7 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
             parents.append(parent)
             opened[tag] = opened.get(tag, 0) + 1
             stack.append((tag, len(parents) - 1, f"{path}/{tag}" if len(stack) < 64 else path, state, article))
-    parts.append(html[at:])
+    add(html[at:])
     close_block()
     return blocks, parents
 
@@ -132,6 +145,13 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     return smooth(length) * (smooth(marks) + 0.1)
 
 
+def link_paths(blocks: list[Block]) -> np.ndarray:
+    """For every block, whether its path holds mostly link text; headings may be links."""
+    _, path = np.unique([b.path for b in blocks], return_inverse=True)
+    mostly = 2 * np.bincount(path, [b.linked for b in blocks]) > np.bincount(path, [len(b.text) for b in blocks])
+    return mostly[path] & np.array([_HEADING.search(b.path) is None for b in blocks])
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none.
 
@@ -140,15 +160,18 @@ def main_text(html: str | None) -> str:
     block.
     """
     blocks, parents = text_blocks(html or "")
-    if any(b.article >= 0 for b in blocks):
-        blocks = [b for b in blocks if b.article >= 0]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    content = scores >= min(scores.std(), scores.max())
-    if blocks[0].article >= 0:
-        articles = {b.article for b, chosen in zip(blocks, content) if chosen}
-        return "\n".join(b.text for b in blocks if b.article in articles)
+    scores, links = path_scores(blocks), link_paths(blocks)
+    if links.all():
+        links[:] = False
+    scores[links] = 0
+    content = (scores >= min(scores.std(), scores.max())) & ~links
+    article, length = np.array([b.article for b in blocks]), np.array([len(b.text) for b in blocks])
+    articles = set(article[content & (article >= 0)].tolist())
+    if 2 * length[content & (article >= 0)].sum() >= length[content].sum():
+        return "\n".join(b.text for b, link in zip(blocks, links) if b.article in articles and not link)
+    content &= article < 0
     # The deepest element that holds every selected block, and the headings beside a single one.
     inside = np.zeros(len(parents), dtype=np.int64)
     for block, chosen in zip(blocks, content):
@@ -162,7 +185,7 @@ def main_text(html: str | None) -> str:
     held[holder] = True
     for element in range(holder + 1, len(parents)):
         held[element] = held[parents[element]]
-    return "\n".join(b.text for b in blocks if held[b.element])
+    return "\n".join(b.text for b, link in zip(blocks, links) if held[b.element] and not link and (b.article < 0 or b.article in articles))
 
 
 def extract_main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

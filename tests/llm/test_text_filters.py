@@ -30,6 +30,17 @@ def test_path_ratios_choose_among_articles_and_keep_a_heading():
     assert main_text(f"<body><div><a href='/'>Home</a></div><div>{story}</div></body>") == f"Title\n{LONG}"
 
 
+def test_article_tags_only_mark_borders():
+    story = f"<h1><a href='/s'>Title</a></h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>"
+    links = "<ul><li><a href='/1'>Another story</a></li><li><a href='/2'>One more, also long, with marks.</a></li></ul><div><a href='/buy'>Buy now!</a></div>"
+    expected = f"Title\n{LONG}\nShort.\n{LONG}"
+    teasers = "<article><h3>Other story</h3><p>Read on.</p></article>" * 4
+    assert main_text(f"<body><div>{story}</div><div>{teasers}</div></body>") == expected
+    assert main_text(f"<body><div>{story}{teasers}</div></body>") == expected
+    assert main_text(f"<body><article>{story}{links}</article></body>") == expected
+    assert main_text(f"<body><p><a name='top'>{LONG}</p><p><a href='/x'>unclosed</p><p>{LONG}</p></body>") == f"{LONG}\nunclosed\n{LONG}"
+
+
 def test_odd_pages(spark):
     assert [main_text(h) for h in (None, "", "plain  text", "<p>unclosed <!-- rest", "<div><div></p></div>x", "<script>only")] == ["", "", "plain text", "unclosed", "x", ""]
     assert main_text("<div>" * 5000 + "deep." + "</span>" * 5000) == "deep."

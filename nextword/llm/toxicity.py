@@ -7,7 +7,8 @@ In training, those probabilities come from models that did not see the row
 be trusted (Read et al., "Classifier Chains for Multi-label Classification",
 2011).
 
-Models are fitted on a bounded sample of labelled rows; every text is scored
+Models are fitted on a bounded sample of labelled rows, weighted so that each
+combination of categories counts as often as in all labels; every text is scored
 whole, in one pass without a shuffle.
 """
 
@@ -66,47 +67,52 @@ class Link:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit_link(rows: list[np.ndarray], earlier: np.ndarray, marked: np.ndarray, steps: int = 200, penalty: float = 0.05) -> Link:
+def fit_link(rows: list[np.ndarray], earlier: np.ndarray, marked: np.ndarray, weight: np.ndarray, steps: int = 200, penalty: float = 0.05) -> Link:
     """Logistic regression by accelerated gradient steps, scaled by feature frequency."""
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     names, column = np.unique(np.concatenate(rows) if rows else np.empty(0, np.uint64), return_inverse=True)
-    n, hits = len(rows), int(marked.sum())
-    if not hits or hits == n:
+    n, hits = weight.sum(), weight[marked].sum()
+    if marked.all() or not marked.any():
         return Link(names[:0], np.empty(0), np.zeros(earlier.shape[1]), float(np.log((hits + 0.5) / (n - hits + 0.5))))
-    df = np.bincount(column, minlength=len(names))
-    with_mark = np.bincount(column[marked[owner]], minlength=len(names))
+    df = np.bincount(column, weight[owner], minlength=len(names))
+    with_mark = np.bincount(column, (weight * marked)[owner], minlength=len(names))
     share = df / n
     gap = np.abs(with_mark / hits - (df - with_mark) / (n - hits)) / np.sqrt(share * (1 - share) * (1 / hits + 1 / (n - hits)) + 1e-9)
-    chosen = np.sort(np.argsort(-np.where(df > 1, gap, 0), kind="stable")[:MODEL_FEATURES])
+    chosen = np.sort(np.argsort(-np.where(np.bincount(column, minlength=len(names)) > 1, gap, 0), kind="stable")[:MODEL_FEATURES])
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
     keep = place[column] >= 0
     owner, column, y = owner[keep], place[column[keep]], marked.astype(float)
-    wide = np.column_stack((earlier, np.ones(n)))
+    wide = np.column_stack((earlier, np.ones(len(rows))))
     rate = np.concatenate((1 / (df[chosen] / 4 + penalty * n / 100), np.full(wide.shape[1], 4 / n))) / 8
     w = look = np.concatenate((np.zeros(len(chosen) + wide.shape[1] - 1), [np.log(hits / (n - hits))]))
     for step in range(steps):
-        z = np.bincount(owner, look[: len(chosen)][column], minlength=n) + wide @ look[len(chosen) :]
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
+        z = np.bincount(owner, look[: len(chosen)][column], minlength=len(rows)) + wide @ look[len(chosen) :]
+        error = weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y)
         slope = np.concatenate((np.bincount(column, error[owner], minlength=len(chosen)) + penalty * look[: len(chosen)], wide.T @ error))
         new = look - rate * slope
         look, w = new + step / (step + 3) * (new - w), new
     return Link(names[chosen], w[: len(chosen)], w[len(chosen) : -1], float(w[-1]))
 
 
-def fit_chain(rows: list[np.ndarray], marks: np.ndarray, folds: int = FOLDS) -> tuple[list[Link], np.ndarray]:
-    """The chain over the columns of ``marks``, and each category's threshold, best on out-of-fold predictions."""
+def fit_chain(rows: list[np.ndarray], marks: np.ndarray, weight: np.ndarray, folds: int = FOLDS) -> tuple[list[Link], np.ndarray]:
+    """The chain over the columns of ``marks``, and each category's threshold, best on out-of-fold predictions.
+
+    ``weight`` is the number of labelled rows that a row stands for.
+    """
+    weight = weight / weight.mean()  # the penalty is meant for as many rows as there are
     earlier, chain, cuts = np.empty((len(rows), 0)), [], []
     fold = np.arange(len(rows)) % folds
     for c in range(marks.shape[1]):
         unseen = np.zeros(len(rows))
         for k in range(folds):
             learn, test = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-            link = fit_link([rows[i] for i in learn], earlier[learn], marks[learn, c])
+            link = fit_link([rows[i] for i in learn], earlier[learn], marks[learn, c], weight[learn])
             unseen[test] = [link.probability(rows[i], earlier[i]) for i in test]
-        chain.append(fit_link(rows, earlier, marks[:, c]))
+        chain.append(fit_link(rows, earlier, marks[:, c], weight))
         tries = np.linspace(0.1, 0.9, 17)
-        right = [2 * (marks[:, c] & (unseen >= t)).sum() / max(1, marks[:, c].sum() + (unseen >= t).sum()) for t in tries]
+        marked = weight[marks[:, c]].sum()
+        right = [2 * weight[marks[:, c] & (unseen >= t)].sum() / max(1, marked + weight[unseen >= t].sum()) for t in tries]
         best = np.flatnonzero(np.isclose(right, max(right)))
         cuts.append(tries[best[len(best) // 2]])
         earlier = np.column_stack((earlier, unseen))
@@ -121,15 +127,15 @@ def predict_toxicity(
     ``labels`` holds ``id_col`` and a 0/1 column for each category, in the order
     of the chain; rows with a null category are not learned from.  At most
     ``sample_rows`` rows of each combination are used, chosen by the hash of the
-    id.  A null or empty text has no features and gets the models' base rates;
+    id and weighted by the combination's rows in ``labels``.  A null or empty text has no features and gets the models' base rates;
     without labels, probabilities are one half and nothing is marked.
     """
     spark = docs.sparkSession
     known = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna()
-    kinds = [r.asDict() for r in known.select(*categories).distinct().collect()]  # at most 2 ** categories rows
+    kinds = {tuple(r)[:-1]: r[-1] for r in known.groupBy(*categories).count().collect()}  # at most 2 ** categories rows
     picked = None
     for kind in kinds:
-        one = known.where(F.lit(True) if not kind else " and ".join(f"`{c}` = {v}" for c, v in kind.items())).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+        one = known.where(F.lit(True) if not kind else " and ".join(f"`{c}` = {v}" for c, v in zip(categories, kind))).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
         picked = one if picked is None else picked.unionByName(one)
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -147,7 +153,9 @@ def predict_toxicity(
         sample = plain.join(F.broadcast(picked), "id").select("id", "text", *categories).mapInArrow(features, f"id {kind_of_id}, x binary{marks_schema}").toPandas()
         sample = sample.sort_values("id", kind="stable")
         if len(sample):
-            chain, cuts = fit_chain([np.frombuffer(x, np.uint64) for x in sample["x"]], sample[list(categories)].to_numpy() > 0)
+            marks = sample[list(categories)].to_numpy()
+            weight = np.array([max(1.0, kinds[tuple(kind)] / sample_rows) for kind in marks.tolist()])
+            chain, cuts = fit_chain([np.frombuffer(x, np.uint64) for x in sample["x"]], marks > 0, weight)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -94,6 +94,15 @@ def test_models_predict_held_out_rows(spark):
     assert scores[1000] == scores[1001] == 0 and not marks[1000].toxic and len(marks) == len(scores) == 242
 
 
+def test_toxicity_keeps_the_labels_shares_in_a_small_sample(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(["river", "stone", "light", "garden", "walks"], k=3)), int(i % 10 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame([*rows, (1000, "", None)], "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in predict_toxicity(docs, docs.select("doc_id", "toxic"), ("toxic",), sample_rows=100).collect()}
+    assert 0.05 < sum(r.p_toxic for r in found.values()) / len(found) < 0.2
+    assert found[1000].p_toxic < 0.3
+
+
 def test_models_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None, None, "x")], SCHEMA)
     none = docs.limit(0)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.llm.tables import read_table, text_rows
+from nextword.llm.tables import read_table, text_rows, written
 from nextword.llm.words import ALPHANUMERIC
 
 WINDOW = 10
@@ -114,26 +114,29 @@ def find_benchmark_passages(
     ``items`` the ids (as strings) of the items that occur, ``n_hit`` the number
     of words inside any occurrence.  Null and blank texts have no words.
     Benchmark items without words match nothing, items without an id do not
-    count; an empty benchmark finds nothing.  Every input row gives one row, so
-    ids should be unique.  Other columns are not read.
+    count; an empty benchmark finds nothing.  Every input row gives one row, also
+    without an id or with a repeated one.  Other columns are not read.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("text")).where("item is not null")
     size = items.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     plain = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias(text_col))
     kind = plain.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, n_words bigint, hits array<struct<first:bigint,end:bigint>>, items array<string>"
+    columns, schema = [id_col], f"`{id_col}` {kind}, n_words bigint, hits array<struct<first:bigint,end:bigint>>, items array<string>"
+    if blocks > 1:  # written, so that every pass sees the same row numbers
+        plain = written(plain.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+        columns, schema = ["_row", id_col], f"_row bigint, {schema}"
     found = None
     for k in range(blocks):
         part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()]
-        one = plain.mapInArrow(_search(part, window, [id_col], text_col), schema)
+        one = plain.mapInArrow(_search(part, window, columns, text_col), schema)
         found = one if found is None else found.unionByName(one)
     if blocks > 1:
-        found = found.groupBy(id_col).agg(
+        found = found.groupBy(*columns).agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+        ).drop("_row")
     start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end"))
     add = lambda s, h: F.struct(
         (s["n"] + F.greatest(F.lit(0), h["end"] - F.greatest(s["end"], h["first"]))).alias("n"), F.greatest(s["end"], h["end"]).alias("end")

@@ -63,6 +63,14 @@ def test_benchmark_passages_in_one_and_in_many_blocks(spark):
     assert {r.n_hit for r in find_benchmark_passages(docs, items.limit(0)).collect()} == {0}
 
 
+def test_documents_with_equal_or_no_ids_keep_their_rows(spark):
+    items = spark.createDataFrame([("a", "one two three"), ("b", "four five six")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "one two three"), (1, "x four five six"), (None, "one two three"), (None, "nothing")], "doc_id long, text string")
+    for block in (1_000_000, 50):
+        found = find_benchmark_passages(docs, items, block_bytes=block).collect()
+        assert Counter((r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in found) == Counter([(1, 3, 3, "a"), (1, 4, 3, "b"), (None, 3, 3, "a"), (None, 1, 0)])
+
+
 def test_quality_rules(spark):
     good = "The cat sat on the mat, and it was a very good day for the cat."
     rows = [(1, good), (2, None), (3, " \n\t"), (4, "a b c d e x a b c d e y"), (5, "# | " * 20 + good), (6, "one\n\none\n" + good), (7, "word " * 12)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +49,15 @@ def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFr
     """The rows of ``docs`` whose key is not among the rejected ones; rows without a key stay."""
     keys = written(rejected.select(key).distinct(), "rejected")
     return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_anti").select(docs.columns)
+
+
+def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive parts of an array of texts that end as soon as they hold ``size`` bytes."""
+    first = total = 0
+    for i, n in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
+        total += n
+        if total >= size:
+            yield texts[first : i + 1]
+            first, total = i + 1, 0
+    if first < len(texts):
+        yield texts[first:]

@@ -10,29 +10,37 @@ sides end cut a text into groups, the smallest parts that both can replace.
 
 Neither vocabulary has a token over a space between two visible characters, so
 texts fall apart there.  Each distinct part is tokenized and aligned once while a
-task remembers it, and long texts never are in one piece.
+task remembers it, many parts at a time, and long texts never are in one piece.
+
+Texts are tokenized once.  Each document's links are written with it; counting
+them over the corpus and rating them by these counts only read numbers.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.llm.tables import read_table, text_slices, written
 
 #: A task forgets the parts it has aligned once they hold this many characters.
-REMEMBERED_CHARS = 2_000_000
+REMEMBERED_CHARS = 4_000_000
 #: At most this many token pairs, the most frequent ones, are sent to all tasks; rarer ones are joined.
 COMMON_PAIRS = 2_000_000
 #: Bytes of text that a task cuts into parts at a time.
 SLICE_BYTES = 1_000_000
+#: Parts that are tokenized together.
+_TOGETHER = 10_000
 #: Pairs that a task collects before it adds them up.
 _COUNTED = 3_000_000
 #: A space between two characters from a range without white space (ASCII, Latin letters and signs).
@@ -50,18 +58,41 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
-def refined_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
-    """Where each token ends, in bytes.
+def refined_ends(first: np.ndarray, last: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token of a text ends, in bytes.
 
-    ``spans`` are whole characters.  A token that shares its last character with
-    the next one, or has no span of its own, ends after its ``sizes`` bytes.
+    ``first`` and ``last`` are whole characters.  A token that shares its last
+    character with the next one, or has no span of its own, ends ``sizes`` bytes
+    after the token before it.
     """
-    at, ends = 0, []
-    for i, (_, last) in enumerate(spans):
-        whole = last > at and (i + 1 == len(spans) or spans[i + 1][0] >= last)
-        at = last if whole else at + sizes[i]
-        ends.append(at)
-    return ends
+    whole = (last > first) & (np.append(first[1:], last[-1:]) >= last)
+    spelled = np.cumsum(sizes)
+    known = np.maximum.accumulate(np.where(whole, np.arange(len(sizes)), -1))
+    return np.where(known < 0, spelled, last[known] + spelled - spelled[known])
+
+
+def _flat(values: Iterable[Iterable[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(values), np.int64)
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """``values`` cut into consecutive lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
+
+
+def _sums(sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of each of the consecutive lists of these sizes; 0 for empty ones."""
+    before = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0)])
+    ends = np.cumsum(sizes)
+    return before[ends] - before[ends - sizes]
+
+
+class Parts(NamedTuple):
+    """Aligned parts of texts."""
+
+    counts: np.ndarray  #: per part: tokens of both sides, groups, links, and 1 if both sides spell it
+    links: np.ndarray  #: the links of all parts, one after the other, as ``a << 32 | b``
+    groups: pa.Array  #: per part, its groups as text
 
 
 class Aligner:
@@ -76,134 +107,140 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_file)
         byte_of = byte_characters()
-        vocabulary = self.a.get_vocab(with_added_tokens=False)
-        self.a_bytes = {i: bytes(byte_of[c] for c in entry) for entry, i in vocabulary.items() if all(c in byte_of for c in entry)}
+        entries = {i: bytes(byte_of[c] for c in entry) for entry, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in byte_of for c in entry)}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         if any("▁" in p.strip("▁") or (p.endswith("▁") and p.strip("▁")) for p in pieces):
             raise ValueError(f"{piece_file} has pieces that go over a space between words")
+        self.a_bytes = pa.array([entries.get(i, b"") for i in range(self.a.get_vocab_size() + 1)])
+        self.b_bytes = pa.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        self.names = pa.array([str(i) for i in range(max(len(self.a_bytes), len(pieces)))])
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.counts: list[tuple[int, int, int, int, bool]] = []  # tokens of both sides, groups, links, and whether the bytes agree
-        self.pairs: list[np.ndarray] = []
         self.chars = 0
-
-    def align(self, part: str, a_ids: list[int], a_spans: list[tuple[int, int]], b_pieces) -> None:
-        """Remember one part of a text, given its tokens with their spans."""
-        raw = b" " + part.encode("utf-8", "surrogatepass")
-        if len(raw) != len(part) + 1:  # characters to bytes
-            places = np.concatenate(([0, 1], 1 + np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in part]))).tolist()
-            a_spans = [(places[x], places[y]) for x, y in a_spans]
-        b_ids = [p.id for p in b_pieces]
-        a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
-            self.groups.append(""), self.counts.append((0, 0, 0, 0, False)), self.pairs.append(np.empty(0, np.int64))
-            return
-        a_ends = refined_ends(a_spans, list(map(len, a_parts)))
-        b_ends = refined_ends([(p.begin + 1 if k else 0, p.end + 1) for k, p in enumerate(b_pieces)], list(map(len, b_parts)))
-        i = j = a_first = b_first = 0
-        links, groups = [], []
-        while i < len(a_ids):
-            links.append((a_ids[i] << 32) + b_ids[j])
-            ahead = a_ends[i] - b_ends[j]
-            i, j = i + (ahead <= 0), j + (ahead >= 0)
-            if not ahead:
-                groups.append(",".join(map(str, a_ids[a_first:i])) + "|" + ",".join(map(str, b_ids[b_first:j])))
-                a_first, b_first = i, j
-        self.groups.append(";".join(groups)), self.counts.append((len(a_ids), len(b_ids), len(groups), len(links), True))
-        self.pairs.append(np.array(links, dtype=np.int64))
-
-    def parts(self, texts: list[str | None]) -> list[list[int]]:
-        """The numbers of the aligned parts of each text, in order; none for null and empty texts."""
+        self.parts = Parts(np.empty((0, 5), np.int64), np.empty(0, np.int64), pa.array([], pa.string()))
+
+    def align(self, parts: list[str]) -> Parts:
+        """Align the tokens of each part, which a space precedes."""
+        spaced = [" " + p for p in parts]
+        a = self.a.encode_batch(spaced, add_special_tokens=False)
+        b = [t.pieces for t in self.b.encode(parts, return_type="proto", num_threads=1)]
+        n_a, n_b = np.array([len(t) for t in a]), np.array([len(t) for t in b])
+        a_ids, a_spans = _flat(t.ids for t in a), _flat(span for t in a for span in t.offsets).reshape(-1, 2)
+        b_ids, b_spans = _flat((p.id for p in t) for t in b), _flat((p.begin + 1, p.end + 1) for t in b for p in t).reshape(-1, 2)
+        b_spans[(np.cumsum(n_b) - n_b)[n_b > 0], 0] = 0  # the first piece holds the space
+
+        # Only parts that both sides spell byte by byte are aligned.  They are laid end to end.
+        raw = pa.array(spaced).cast(pa.binary())
+        a_spelled, b_spelled = self.a_bytes.take(pa.array(a_ids)), self.b_bytes.take(pa.array(b_ids))
+        spelled = [pc.equal(pc.binary_join(_lists(n, s), b""), raw) for n, s in ((n_a, a_spelled), (n_b, b_spelled))]
+        right = pc.and_(*spelled).to_numpy(zero_copy_only=False)
+        sizes = np.where(right, pc.binary_length(raw).to_numpy(), 0)
+        ends = np.cumsum(sizes)
+        a_part, b_part = (np.repeat(np.arange(len(parts)), n) for n in (n_a, n_b))
+        a_kept, b_kept = right[a_part], right[b_part]
+        a_ids, b_ids = a_ids[a_kept], b_ids[b_kept]
+        text = np.frombuffer(b"".join(raw.filter(pa.array(right)).to_pylist()), np.uint8)
+        characters = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))  # where each one starts
+        starts = ends - sizes
+        a_spans = characters[np.searchsorted(characters, starts)[a_part[a_kept], None] + a_spans[a_kept]]
+        b_spans = starts[b_part[b_kept], None] + b_spans[b_kept]
+        a_ends = refined_ends(*a_spans.T, pc.binary_length(a_spelled).to_numpy()[a_kept])
+        b_ends = refined_ends(*b_spans.T, pc.binary_length(b_spelled).to_numpy()[b_kept])
+
+        cuts, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        links = (a_ids[np.searchsorted(a_ends, cuts)] << 32) + b_ids[np.searchsorted(b_ends, cuts)]
+        up_to = lambda places, these: np.diff(np.searchsorted(places, these, "right"), prepend=0)
+        sides = [pc.binary_join(_lists(up_to(e, common), self.names.take(pa.array(ids))), ",") for e, ids in ((a_ends, a_ids), (b_ends, b_ids))]
+        n_groups = up_to(common, ends)
+        groups = pc.binary_join(_lists(n_groups, pc.binary_join_element_wise(*sides, "|")), ";")
+        return Parts(np.stack([n_a * right, n_b * right, n_groups, up_to(cuts, ends), right], axis=1), links, groups)
+
+    def documents(self, texts: list[str | None]) -> tuple[np.ndarray, pa.Array, pa.ListArray, pa.ListArray]:
+        """Per text: its four counts, its groups, its distinct links in order, and how often each one occurs."""
         if self.chars > REMEMBERED_CHARS:
             self.forget()
         split = [_CUT.split(t) if t else [] for t in texts]
         new = list({p: None for parts in split for p in parts if p not in self.known})
-        for low in range(0, len(new), 10_000):
-            some = new[low : low + 10_000]
-            encoded = self.a.encode_batch([" " + p for p in some], add_special_tokens=False)
-            for part, a, b in zip(some, encoded, self.b.encode(some, return_type="proto", num_threads=1)):
-                self.known[part] = len(self.groups)
-                self.chars += len(part)
-                self.align(part, a.ids, a.offsets, b.pieces)
-        return [[self.known[p] for p in parts] for parts in split]
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.chars += sum(map(len, new))
+            counts, links, groups = zip(self.parts, *(self.align(new[i : i + _TOGETHER]) for i in range(0, len(new), _TOGETHER)))
+            self.parts = Parts(np.concatenate(counts), np.concatenate(links), pa.concat_arrays(groups))
+        counts, links, groups = self.parts
 
+        part = np.fromiter((self.known[p] for parts in split for p in parts), np.int64)
+        n_parts = np.array([len(parts) for parts in split])
+        right = _sums(n_parts, counts[part, 4]) == n_parts  # one part that is not spelled leaves the text without tokens
+        part, n_parts = part[np.repeat(right, n_parts)], n_parts * right
+        totals = _sums(n_parts, counts[part, :4])
 
-def _pair_counts(files: tuple[str, str]):
-    """In how many of a task's texts each token pair is linked, as ``pair, n``; a pair may have several rows."""
+        n_links = counts[part, 3]
+        skipped = (np.cumsum(counts[:, 3]) - counts[:, 3])[part] - (np.cumsum(n_links) - n_links)
+        found = links[np.arange(n_links.sum()) + np.repeat(skipped, n_links)]
+        text = np.repeat(np.arange(len(texts)), totals[:, 3])
+        order = np.lexsort((found, text))
+        found, text = found[order], text[order]
+        first = np.flatnonzero(np.append(True, (np.diff(found) != 0) | (np.diff(text) != 0))[: len(found)])
+        times = np.diff(np.append(first, len(found)))
+        n_distinct = np.bincount(text[first], minlength=len(texts))
+        return totals, pc.binary_join(_lists(n_parts, groups.take(pa.array(part))), ";"), _lists(n_distinct, pa.array(found[first])), _lists(n_distinct, pa.array(times, pa.int32()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, waiting, size = Aligner(*files), [], 0
 
-        def added_up() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.record_batch({"pair": pairs, "n": n.astype(np.int64)})
+_COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+
 
+def _align(files: tuple[str, str], digest: Callable[[str], str]):
+    """Each text's counts and groups, its distinct links and how often each one occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(*files)
         for batch in batches:
-            for texts in text_slices(batch.column(0), SLICE_BYTES):
-                for parts in aligner.parts(texts.to_pylist()):
-                    used = set(parts)
-                    if used and all(aligner.counts[p][4] for p in used):
-                        waiting.append(np.unique(np.concatenate([aligner.pairs[p] for p in used])))
-                        size += len(waiting[-1])
-                    if size > _COUNTED:
-                        yield added_up()
-                        waiting, size = [], 0
-        if waiting:
-            yield added_up()
+            done = 0
+            for texts in text_slices(batch.column("text"), SLICE_BYTES):
+                totals, groups, links, times = aligner.documents(texts.to_pylist())
+                columns = [batch.column("id").slice(done, len(texts)), *map(pa.array, totals.T), pa.array(map(digest, groups.to_pylist()), pa.string()), links, times]
+                columns[5] = pc.if_else(pc.equal(columns[1], 0), "", columns[5])  # no tokens, no digest
+                yield pa.record_batch(columns, ["id", *_COUNTS, "groups", "links", "times"])
+                done += len(texts)
 
     return run
 
 
-_RESULT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string, rare array<bigint>"
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each token pair is linked, as ``pair, n``; a pair may have several rows."""
+    waiting, size = [], 0
+
+    def added_up() -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.record_batch({"pair": pairs, "n": n.astype(np.int64)})
+
+    for batch in batches:
+        waiting.append(batch.column(0).flatten().to_numpy())
+        size += len(waiting[-1])
+        if size > _COUNTED:
+            yield added_up()
+            waiting, size = [], 0
+    if waiting:
+        yield added_up()
 
 
-def _measure(files: tuple[str, str], common, digest: Callable[[str], str]):
-    """The columns of ``_RESULT`` for each text; ``rare`` lists its links that are not among the common pairs."""
+def _rate(common):
+    """Replace ``links`` and ``times`` by the two ratings under the common pairs, and the links that are not among them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files)
         pairs, n, best = common.value
-        scores: list[tuple[int, int]] = []
-        rare: dict[int, list[int]] = {}
-
-        def score_new_parts() -> None:
-            fresh = aligner.pairs[len(scores) :]
-            if not fresh:
-                return
-            owner, links = np.repeat(np.arange(len(fresh)), list(map(len, fresh))), np.concatenate(fresh)
-            at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
-            found = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
-            for k, link in zip((owner[~found] + len(scores)).tolist(), links[~found].tolist()):
-                rare.setdefault(k, []).append(link)
-            at, owner = at[found], owner[found]
-            sums = np.zeros((len(fresh), 2), dtype=np.int64)
-            np.add.at(sums, owner, np.stack([best[at].astype(np.int64), n[at]], axis=1))
-            scores.extend(map(tuple, sums.tolist()))
-
         for batch in batches:
-            done = 0
-            for texts in text_slices(batch.column("text"), SLICE_BYTES):
-                rows = []
-                forgotten = aligner.chars > REMEMBERED_CHARS
-                split = aligner.parts(texts.to_pylist())
-                if forgotten:  # the parts are numbered anew
-                    scores.clear(), rare.clear()
-                score_new_parts()
-                for parts in split:
-                    if not parts or not all(aligner.counts[p][4] for p in parts):
-                        rows.append((0, 0, 0, 0, 0, 0, "", []))
-                        continue
-                    counts = map(sum, zip(*(aligner.counts[p][:4] + scores[p] for p in parts)))
-                    groups = ";".join([aligner.groups[p] for p in parts])
-                    rows.append((*counts, digest(groups), [link for p in parts if p in rare for link in rare[p]]))
-                types = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int64())]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                yield pa.record_batch([batch.column("id")[done : done + len(rows)], *columns], ["id", *(f.split()[0] for f in _RESULT.split(", "))])
-                done += len(rows)
+            links, times = (batch.column(c).flatten().to_numpy() for c in ("links", "times"))
+            sizes = pc.list_value_length(batch.column("links")).to_numpy()
+            at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
+            found = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
+            known = np.where(found, times, 0)
+            ratings = _sums(sizes, np.stack([known * best[at], known * n[at]], axis=1) if len(pairs) else np.zeros((len(links), 2), np.int64))
+            rare = [_lists(_sums(sizes, ~found), pa.array(values[~found])) for values in (links, times)]
+            kept = [c for c in batch.schema.names if c not in ("links", "times")]
+            yield pa.record_batch([*(batch.column(c) for c in kept), *map(pa.array, ratings.T), *rare], [*kept, "n_best", "count_sum", "rare", "rare_times"])
 
     return run
 
@@ -228,7 +265,10 @@ def align_tokens(
     """
     spark, files = docs.sparkSession, (byte_level_file, piece_file)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = written(rows.select("text").mapInArrow(_pair_counts(files), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")), "token-pairs")
+    result = ", ".join([f"id {rows.schema['id'].dataType.simpleString()}", *(f"{c} bigint" for c in _COUNTS), "groups string"])
+    aligned = written(rows.mapInArrow(_align(files, digest), f"{result}, links array<bigint>, times array<int>"), "aligned")
+
+    counts = written(aligned.select("links").mapInArrow(_count_links, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")), "token-pairs")
     best = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("most"))  # one row per id of A
     counts = written(counts.join(F.broadcast(best), F.shiftright("pair", 32) == F.col("a")).select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "token-pairs")
 
@@ -238,13 +278,16 @@ def align_tokens(
     common = counts.where(F.col("n") >= least).toArrow().sort_by("pair")
     common = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
 
-    measured = rows.mapInArrow(_measure(files, common, digest), f"id {rows.schema['id'].dataType.simpleString()}, {_RESULT}")
-    measured = written(measured.withColumn("row", F.monotonically_increasing_id()), "aligned")
-    rare = measured.select("row", F.explode("rare").alias("pair")).join(counts.where(F.col("n") < least), "pair")
-    rare = rare.groupBy("row").agg(F.sum("n").alias("rare_sum"), F.count_if("best").alias("rare_best"))
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    found = measured.join(rare, "row", "left")
-    return found.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", plus("n_best", "rare_best"), plus("count_sum", "rare_sum"), "groups")
+    rated = aligned.mapInArrow(_rate(common), f"{result}, n_best bigint, count_sum bigint, rare array<bigint>, rare_times array<int>")
+    columns = [F.col("id").alias(id_col), *_COUNTS, "n_best", "count_sum", "groups"]
+    if least == 1:
+        return rated.select(columns)
+    rated = written(rated.withColumn("row", F.monotonically_increasing_id()), "rated")
+    rare = rated.select("row", F.explode(F.arrays_zip("rare", "rare_times")).alias("r")).select("row", F.col("r.rare").alias("pair"), F.col("r.rare_times").alias("times"))
+    rare = rare.join(counts.where(F.col("n") < least), "pair").groupBy("row")
+    rare = rare.agg(F.sum(F.col("n") * F.col("times")).alias("rare_sum"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"))
+    plus = lambda c, more: F.col(c) + F.coalesce(more, F.lit(0))
+    return rated.join(rare, "row", "left").withColumns({"n_best": plus("n_best", "rare_best"), "count_sum": plus("count_sum", "rare_sum")}).select(columns)
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from nextword.llm.token_alignment import align_tokens, byte_characters, refined_ends
@@ -72,10 +73,15 @@ def test_alignment_equals_brute_force(spark, common_pairs):
     assert sorted((tuple(r) for r in found.collect()), key=repr) == brute_force(rows)
 
 
-def test_cuts_inside_characters():
-    # Two tokens share a three-byte character; then byte tokens whose spans are empty but for the last.
-    assert refined_ends([(0, 1), (1, 4), (1, 4), (4, 5)], [1, 2, 1, 1]) == [1, 3, 4, 5]
-    assert refined_ends([(0, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1]) == [1, 2, 3, 4]
+@pytest.mark.parametrize(
+    ("spans", "sizes", "ends"),
+    [
+        ([(0, 1), (1, 4), (1, 4), (4, 5)], [1, 2, 1, 1], [1, 3, 4, 5]),  # two tokens share a three-byte character
+        ([(0, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1], [1, 2, 3, 4]),  # byte tokens whose spans are empty but for the last
+    ],
+)
+def test_cuts_inside_characters(spans, sizes, ends):
+    assert refined_ends(*np.array(spans).T, np.array(sizes)).tolist() == ends
 
 
 def test_empty_table(spark):

@@ -39,12 +39,12 @@ REMEMBERED_CHARS = 4_000_000
 COMMON_PAIRS = 2_000_000
 #: Bytes of text that a task cuts into parts at a time.
 SLICE_BYTES = 1_000_000
-#: Parts that are tokenized together.
-_TOGETHER = 10_000
+#: Parts that are aligned at a time, and those of them that form one text for the tokenizers.
+_BLOCK, _TOGETHER = 10_000, 100
 #: Pairs that a task collects before it adds them up.
 _COUNTED = 3_000_000
 #: A space between two characters from a range without white space (ASCII, Latin letters and signs).
-_CUT = re.compile(r"(?<=[!-~¡-ɏ]) (?=[!-~¡-ɏ])")
+_CUT = re.compile(r" (?<=[!-~¡-ɏ] )(?=[!-~¡-ɏ])")
 
 
 def byte_characters() -> dict[str, int]:
@@ -121,41 +121,52 @@ class Aligner:
         self.chars = 0
         self.parts = Parts(np.empty((0, 5), np.int64), np.empty(0, np.int64), pa.array([], pa.string()))
 
-    def align(self, parts: list[str]) -> Parts:
-        """Align the tokens of each part, which a space precedes."""
-        spaced = [" " + p for p in parts]
-        a = self.a.encode_batch(spaced, add_special_tokens=False)
-        b = [t.pieces for t in self.b.encode(parts, return_type="proto", num_threads=1)]
+    def align(self, parts: list[str], together: int = 1) -> Parts:
+        """Align the tokens of parts, which a space precedes; ``together`` of them fail together."""
+        texts = [" ".join(parts[i : i + together]) for i in range(0, len(parts), together)]
+        a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
+        b = [t.pieces for t in self.b.encode(texts, return_type="proto", num_threads=1)]
         n_a, n_b = np.array([len(t) for t in a]), np.array([len(t) for t in b])
         a_ids, a_spans = _flat(t.ids for t in a), _flat(span for t in a for span in t.offsets).reshape(-1, 2)
-        b_ids, b_spans = _flat((p.id for p in t) for t in b), _flat((p.begin + 1, p.end + 1) for t in b for p in t).reshape(-1, 2)
+        b_ids, *b_spans = _flat((p.id, p.begin + 1, p.end + 1) for t in b for p in t).reshape(-1, 3).T
+        b_spans = np.stack(b_spans, axis=1)
         b_spans[(np.cumsum(n_b) - n_b)[n_b > 0], 0] = 0  # the first piece holds the space
 
-        # Only parts that both sides spell byte by byte are aligned.  They are laid end to end.
-        raw = pa.array(spaced).cast(pa.binary())
+        # Only texts that both sides spell byte by byte are aligned.  They are laid end to end.
+        raw = pa.array([" " + t for t in texts]).cast(pa.binary())
         a_spelled, b_spelled = self.a_bytes.take(pa.array(a_ids)), self.b_bytes.take(pa.array(b_ids))
         spelled = [pc.equal(pc.binary_join(_lists(n, s), b""), raw) for n, s in ((n_a, a_spelled), (n_b, b_spelled))]
         right = pc.and_(*spelled).to_numpy(zero_copy_only=False)
         sizes = np.where(right, pc.binary_length(raw).to_numpy(), 0)
-        ends = np.cumsum(sizes)
-        a_part, b_part = (np.repeat(np.arange(len(parts)), n) for n in (n_a, n_b))
-        a_kept, b_kept = right[a_part], right[b_part]
+        starts = np.cumsum(sizes) - sizes
+        a_text, b_text = (np.repeat(np.arange(len(texts)), n) for n in (n_a, n_b))
+        a_kept, b_kept = right[a_text], right[b_text]
         a_ids, b_ids = a_ids[a_kept], b_ids[b_kept]
         text = np.frombuffer(b"".join(raw.filter(pa.array(right)).to_pylist()), np.uint8)
         characters = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))  # where each one starts
-        starts = ends - sizes
-        a_spans = characters[np.searchsorted(characters, starts)[a_part[a_kept], None] + a_spans[a_kept]]
-        b_spans = starts[b_part[b_kept], None] + b_spans[b_kept]
+        a_spans = characters[np.searchsorted(characters, starts)[a_text[a_kept], None] + a_spans[a_kept]]
+        b_spans = starts[b_text[b_kept], None] + b_spans[b_kept]
         a_ends = refined_ends(*a_spans.T, pc.binary_length(a_spelled).to_numpy()[a_kept])
         b_ends = refined_ends(*b_spans.T, pc.binary_length(b_spelled).to_numpy()[b_kept])
 
+        right = np.repeat(right, together)[: len(parts)]
+        ends = np.cumsum(np.where(right, pc.binary_length(pa.array(parts)).to_numpy() + 1, 0))
         cuts, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
         links = (a_ids[np.searchsorted(a_ends, cuts)] << 32) + b_ids[np.searchsorted(b_ends, cuts)]
         up_to = lambda places, these: np.diff(np.searchsorted(places, these, "right"), prepend=0)
         sides = [pc.binary_join(_lists(up_to(e, common), self.names.take(pa.array(ids))), ",") for e, ids in ((a_ends, a_ids), (b_ends, b_ids))]
         n_groups = up_to(common, ends)
         groups = pc.binary_join(_lists(n_groups, pc.binary_join_element_wise(*sides, "|")), ";")
-        return Parts(np.stack([n_a * right, n_b * right, n_groups, up_to(cuts, ends), right], axis=1), links, groups)
+        return Parts(np.stack([up_to(a_ends, ends), up_to(b_ends, ends), n_groups, up_to(cuts, ends), right], axis=1), links, groups)
+
+    def learn(self, parts: list[str], together: int = _TOGETHER) -> None:
+        """Align and remember new parts.  Those of a text that failed are tried again one by one."""
+        found = Parts(*zip(*(self.align(parts[i : i + _BLOCK], together) for i in range(0, len(parts), _BLOCK))))
+        self.known.update(zip(parts, range(len(self.parts.counts), len(self.parts.counts) + len(parts))))
+        right = np.concatenate(found.counts)[:, 4] == 1
+        self.parts = Parts(*(join([old, *new]) for join, old, new in zip((np.concatenate, np.concatenate, pa.concat_arrays), self.parts, found)))
+        if together > 1 and not right.all():
+            self.learn([part for part, fine in zip(parts, right) if not fine], 1)
 
     def documents(self, texts: list[str | None]) -> tuple[np.ndarray, pa.Array, pa.ListArray, pa.ListArray]:
         """Per text: its four counts, its groups, its distinct links in order, and how often each one occurs."""
@@ -164,10 +175,8 @@ class Aligner:
         split = [_CUT.split(t) if t else [] for t in texts]
         new = list({p: None for parts in split for p in parts if p not in self.known})
         if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.chars += sum(map(len, new))
-            counts, links, groups = zip(self.parts, *(self.align(new[i : i + _TOGETHER]) for i in range(0, len(new), _TOGETHER)))
-            self.parts = Parts(np.concatenate(counts), np.concatenate(links), pa.concat_arrays(groups))
+            self.learn(new)
         counts, links, groups = self.parts
 
         part = np.fromiter((self.known[p] for parts in split for p in parts), np.int64)

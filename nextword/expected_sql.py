@@ -396,14 +396,14 @@ def _parsed(relation: str) -> str:
     {_num('q[3]')} AS r_fold, len(t) < 2 OR len(q) < 3 AS short,
     len(t) >= 2 AND len(q) >= 3 AND {_num('q[1]')} IS NOT NULL AND {_fold('q[2]')} IS NOT NULL
         AND {_num('q[3]')} IS NOT NULL AS ok
-    FROM (SELECT *, string_split(t[2], ' ') AS q FROM f WHERE relation = 'joined'))"""
+    FROM (SELECT *, string_split(rtrim(t[2], ' '), ' ') AS q FROM f WHERE relation = 'joined'))"""
     if relation in ("t_stats", "n_stats"):
         value = "t_r" if relation == "t_stats" else "n_r"
         return f"""SELECT * FROM (SELECT {key}, {_fold('q[1]')} AS fold, {_num('q[2]')} AS r_fold,
     {_num('t[2]')} AS {value}, len(t) < 2 OR len(q) < 2 AS short,
     len(t) >= 2 AND len(q) >= 2 AND {_fold('q[1]')} IS NOT NULL AND {_num('q[2]')} IS NOT NULL
         AND {_num('t[2]')} IS NOT NULL AS ok
-    FROM (SELECT *, string_split(t[1], ' ') AS q FROM f WHERE relation = '{relation}'))"""
+    FROM (SELECT *, string_split(rtrim(t[1], ' '), ' ') AS q FROM f WHERE relation = '{relation}'))"""
     if relation == "estimates":
         return f"""SELECT * FROM (SELECT {key}, {_num('t[1]')} AS r, {_dbl('t[2]')} AS p, len(t) < 2 AS short,
     len(t) >= 2 AND {_num('t[1]')} IS NOT NULL AND {_dbl('t[2]')} IS NOT NULL AS ok
@@ -483,6 +483,29 @@ SELECT run_id, part_no, line_no, gram, x[1] AS w1, x[2] AS w2, x[3] AS w3, x[1]
        CAST(row_number() OVER (PARTITION BY run_id, x[1] || x[2]
             ORDER BY CASE WHEN isnan(p) THEN 1 ELSE 0 END DESC, p DESC, gram, part_no, line_no) AS INTEGER) AS rank
 FROM w WHERE len(x) >= 3"""
+FINISHED_RUNS = _STAGE + f""", cv AS MATERIALIZED ({_valid('counts')}), fc AS MATERIALIZED ({_valid('fold_counts')}),
+tot AS (
+    SELECT run_id, max(n_total) AS n_total FROM ({_valid('total')})
+    WHERE run_id IN (SELECT run_id FROM cv) AND run_id IN (SELECT run_id FROM fc)
+    GROUP BY run_id HAVING count(*) = 1
+),
+m AS (SELECT run_id, gram, max(r) AS r FROM cv GROUP BY run_id, gram),
+e AS (
+    SELECT run_id, fc.r_fold AS r, n_total, count(*) AS n, sum(CAST(coalesce(m.r, 0) AS HUGEINT) - fc.r_fold) AS t
+    FROM fc JOIN tot USING (run_id) LEFT JOIN m USING (run_id, gram) GROUP BY run_id, fc.r_fold, n_total
+),
+est AS (
+    SELECT run_id, r, CASE WHEN n_total > 0 THEN CAST(t AS DOUBLE) / (CAST(n_total AS DOUBLE) * CAST(n AS DOUBLE))
+                           WHEN t > 0 THEN 'Infinity'::DOUBLE WHEN t < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END AS p
+    FROM e
+),
+w AS (
+    SELECT cv.run_id, part_no, line_no, gram, cv.r, string_split(rtrim(gram, ' '), ' ') AS w, coalesce(p, 0.0) AS p
+    FROM cv JOIN tot USING (run_id) LEFT JOIN est ON est.run_id = cv.run_id AND est.r = cv.r
+)
+SELECT run_id, part_no, line_no, gram, r, w[1] AS w1, w[2] AS w2, w[3] AS w3, w[1] || w[2] AS ctx, p,
+       CAST(row_number() OVER (PARTITION BY run_id, w[1] || w[2] ORDER BY p DESC, gram, part_no, line_no) AS INTEGER) AS rank
+FROM w WHERE len(w) >= 3 ORDER BY run_id, ctx, rank"""
 SAVED_STAGE_CONSISTENCY = _STAGE + f""", runs AS (SELECT DISTINCT run_id FROM stage_lines),
 has AS (
     SELECT run_id, bool_or(relation = 'counts') AS hc, bool_or(relation = 'fold_counts') AS hf
@@ -574,6 +597,7 @@ BY_QUERY: dict[str, str] = {
     "step_scored": STEP_SCORED,
     "step_sorted_predictions": STEP_SORTED_PREDICTIONS,
     "saved_stage_consistency": SAVED_STAGE_CONSISTENCY,
+    "finish_saved_runs": FINISHED_RUNS,
     "full_job_predictions": PREDICTIONS,
     "restart_full_job": PREDICTIONS,
     "incremental_predictions_refresh": PREDICTIONS,

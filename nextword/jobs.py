@@ -19,7 +19,7 @@ from nextword.operators.predictions import malformed_trigrams as _malformed_trig
 from nextword.operators.predictions import shared_contexts as _shared_contexts
 from nextword.operators.predictions import split_trigram_words as _split_trigram_words
 from nextword.operators.ranking import keep_alive, kept
-from nextword.plans import grouped, job, reports, steps
+from nextword.plans import grouped, job, reports, saved_runs, steps
 from nextword.plans.estimation import Estimation, corpus_estimation, corpus_folds, deleted_estimation
 from nextword.schemas import ALPHABETS, DOCUMENTS
 from nextword.session import new_work_dir
@@ -338,6 +338,13 @@ def step_sorted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ordered
 
 
+def finish_saved_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every saved run finished from the text of its first two steps, folder by folder."""
+    out = new_work_dir(spark, "saved-runs")
+    saved_runs.lay_out_runs(_stage(spark, sf_dir), *(f"{out}/{r}" for r in ("counts", "total", "fold_counts")))
+    return saved_runs.finish_runs(spark, out)
+
+
 # --- text layouts ---------------------------------------------------------------
 
 

@@ -80,7 +80,7 @@ def _parse(relation: str, raw_line: Column) -> dict[str, Column]:
             "_helpers": {"_f0": f0, "_fold_text": fold_text},
         }
     if relation == "joined":
-        parts = F.split(f1, " ", -1)
+        parts = F.split(F.rtrim(f1), " ", -1)  # empty parts at the end do not count
         r = strict_long(F.get(parts, 0))
         fold = strict_fold(F.get(parts, 1))
         r_fold = strict_long(F.get(parts, 2))
@@ -92,7 +92,7 @@ def _parse(relation: str, raw_line: Column) -> dict[str, Column]:
             "r_fold": r_fold,
         }
     if relation in ("t_stats", "n_stats"):
-        parts = F.split(f0, " ", -1)
+        parts = F.split(F.rtrim(f0), " ", -1)
         fold = strict_fold(F.get(parts, 0))
         r_fold = strict_long(F.get(parts, 1))
         value = strict_long(f1)

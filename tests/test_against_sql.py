@@ -11,7 +11,7 @@ from nextword import jobs
 from nextword.expected_sql import BY_QUERY
 
 TABLES = ["ngram_lines", "ngram_files", "stage_lines", "alphabets", "documents"]
-ORDERED = {"sort_predictions", "full_job_predictions", "restart_full_job", "incremental_predictions_refresh"}
+ORDERED = {"sort_predictions", "full_job_predictions", "restart_full_job", "incremental_predictions_refresh", "finish_saved_runs"}
 
 
 def _norm(rows):

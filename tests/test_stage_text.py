@@ -44,11 +44,14 @@ LINES = [
     (1, "joined", 0, 2, "a b c\t7 0 3"),
     (1, "joined", 0, 3, "a b d\t2 1"),  # too few parts: short
     (1, "joined", 0, 4, "a b d\t2 x 1"),  # bad fold
+    (1, "joined", 0, 5, "a b d\t3 0 "),  # an empty part at the end does not count: short
+    (1, "joined", 0, 6, "a b d\t 0 3"),  # one at the start does: bad number
     # run 1, t_stats and n_stats
     (1, "t_stats", 0, 1, "0 1\t4"),
     (1, "t_stats", 0, 2, "0 1\t2"),  # same key twice: summed by step 6
     (1, "t_stats", 0, 3, "1 2\t--3"),
     (1, "t_stats", 0, 4, "1\t3"),  # short
+    (1, "t_stats", 0, 5, "0 \t3"),  # short
     (1, "n_stats", 0, 1, "0 1\t5"),
     (1, "n_stats", 0, 2, "1 3\t0x1F"),
     (1, "n_stats", 0, 3, "1 7\t0"),  # count with no held-out total: n0 + n1 = 0 stays 0 here
@@ -121,7 +124,8 @@ def test_quarantine_accounts_for_every_line(stage_lines):
     assert reasons[("fold_counts", 0, 3)] == "bad_number"
     assert reasons[("fold_counts", 0, 4)] == "short"
     assert reasons[("fold_counts", 0, 5)] == "bad_number"
-    assert reasons[("joined", 0, 3)] == "short"
+    assert reasons[("joined", 0, 3)] == reasons[("joined", 0, 5)] == reasons[("t_stats", 0, 5)] == "short"
+    assert reasons[("joined", 0, 6)] == "bad_number"
     assert reasons[("total", 0, 1)] == "bad_number"
     # Law: returned + quarantined = distinct lines, per relation.
     distinct = stage_lines.dropDuplicates(["run_id", "relation", "part_no", "line_no"])

@@ -605,5 +605,6 @@ BY_QUERY: dict[str, str] = {
     "step_fold_counts": FOLD_COUNTS,
     "streaming_trigram_counts": TRIGRAM_COUNTS,
     "streaming_corpus_size": CORPUS_SIZE,
+    "streaming_corpus_store": CORPUS_LINES,
     "incremental_counts_upsert": TRIGRAM_COUNTS,
 }

@@ -29,6 +29,9 @@ from nextword.sources.text_layout import layout, to_lines, write_lines
 from nextword.streaming import counts as stream_counts
 from nextword.streaming.incremental import CountsStore, PredictionStore
 from nextword.streaming.incremental import published_table_diff as _published_table_diff
+from nextword.streaming.landings import LandingStore
+from nextword.streaming.landings import estimate_standard_errors as _estimate_standard_errors
+from nextword.streaming.parts import RecordStore, start_store
 
 
 def table_path(sf_dir: str, name: str) -> str:
@@ -449,6 +452,14 @@ def streaming_corpus_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_counts.current_corpus_size(spark, f"{work}/table")
 
 
+def streaming_corpus_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus records landed by a streaming query in a stored table that holds each one once."""
+    work = new_work_dir(spark, "stream-store")
+    store = RecordStore(spark, f"{work}/store")
+    stream_counts.run_to_end(start_store(stream_counts.corpus_table_stream(spark, table_path(sf_dir, "ngram_lines")), store, f"{work}/checkpoint"))
+    return store.records()
+
+
 def incremental_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored counts table that all landed files are merged into, in landing order."""
     store = CountsStore(spark, new_work_dir(spark, "counts-store"))
@@ -476,3 +487,29 @@ def published_table_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     before = store.refresh(raw, manifest, landed_until=first)
     after = store.refresh(raw, manifest)
     return _published_table_diff(before, after)
+
+
+def _landings(spark: SparkSession, sf_dir: str) -> LandingStore:
+    """A store that the files of the first landing time went into, and then all others."""
+    store = LandingStore(spark, new_work_dir(spark, "landings"))
+    raw, manifest = _raw(spark, sf_dir), _manifest(spark, sf_dir)
+    first = manifest.agg(F.min("landed_at")).first()[0]
+    if first is not None:
+        store.land(raw, manifest, landed_until=first)
+    store.land(raw, manifest)
+    return store
+
+
+def estimates_by_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every estimate after each landed file, from statistics that the store carries on."""
+    return _landings(spark, sf_dir).estimates()
+
+
+def corpus_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records and estimated distinct trigrams after each landed file."""
+    return _landings(spark, sf_dir).growth()
+
+
+def estimate_standard_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every estimate with its standard error across corpus files."""
+    return _estimate_standard_errors(corpus_folds(_raw(spark, sf_dir)))

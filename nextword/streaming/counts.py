@@ -1,18 +1,9 @@
 """Trigram counts and N kept current while corpus files stream in.
 
-The corpus folder is read as a file stream.  Accepted records are
-de-duplicated on ``(file_id, row_key)`` in the streaming state, so a copy
-arriving in a later batch is dropped; the counts are a streaming
-aggregation in update mode.  Each micro-batch appends the changed counts,
-tagged with its batch id, to a table.  Counts only grow, so a trigram's
-current count is the largest value written for it, and a batch replayed after
-a restart (same id, same values) changes nothing.  The checkpoint folder
-holds the source offsets and the state, so a stopped query resumes where it
-stopped without losing or repeating records.
-
-The de-duplication state holds one key per accepted record.  For very large
-corpora, run the session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+The corpus folder is read as a file stream.  Every micro-batch lands in a
+``RecordStore``, which drops copies of records from any earlier batch, and leaves
+the counts of its new accepted records beside them.  Sums over these small tables
+are the current counts.  Nothing is kept per record but the stored record itself.
 """
 
 from __future__ import annotations
@@ -24,7 +15,8 @@ from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
 from nextword.schemas import HEBREW, NGRAM_LINES
-from nextword.session import is_dir, path_exists
+from nextword.session import is_dir
+from nextword.streaming.parts import PartStore, RecordStore, start_store
 
 
 def corpus_stream(
@@ -50,21 +42,8 @@ def corpus_table_stream(spark: SparkSession, table: str) -> DataFrame:
     return corpus_stream(spark, folder, file_glob=name)
 
 
-def accepted_stream(stream: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
-    """Accepted records of a corpus stream, each record once across all batches."""
-    return (
-        stream.where(is_record_line("line"))
-        .select("file_id", "row_key", gram_of_line("line").alias("gram"))
-        .where(in_alphabet("gram", alphabet))
-        .dropDuplicates(["file_id", "row_key"])
-    )
-
-
-def _append_batches(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table_dir)
-
-    return write
+def _accepted(records: DataFrame, alphabet: Iterable[tuple[int, int]]) -> DataFrame:
+    return records.where(is_record_line("line")).select(gram_of_line("line").alias("gram")).where(in_alphabet("gram", alphabet))
 
 
 def start_trigram_counts(
@@ -75,15 +54,9 @@ def start_trigram_counts(
     available_now: bool = True,
 ):
     """Start the streaming count of accepted records per trigram; returns the query handle."""
-    counts = accepted_stream(stream, alphabet).groupBy("gram").agg(F.count(F.lit(1)).alias("r"))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_batches(table_dir))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    counts = lambda new: _accepted(new, alphabet).groupBy("gram").agg(F.count(F.lit(1)).alias("r"))
+    store = RecordStore(stream.sparkSession, table_dir, {"counts": counts})
+    return start_store(stream, store, checkpoint_dir, available_now)
 
 
 def start_corpus_size(
@@ -94,33 +67,19 @@ def start_corpus_size(
     available_now: bool = True,
 ):
     """Start the streaming count of accepted records (N); returns the query handle."""
-    size = accepted_stream(stream, alphabet).agg(F.count(F.lit(1)).alias("n_total"))
-    writer = (
-        size.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_batches(table_dir))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _written(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_dir)
+    size = lambda new: _accepted(new, alphabet).agg(F.count(F.lit(1)).alias("n_total"))
+    store = RecordStore(stream.sparkSession, table_dir, {"size": size})
+    return start_store(stream, store, checkpoint_dir, available_now)
 
 
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``gram, r``: the latest count of every trigram written by the streaming job."""
-    written = _written(spark, table_dir, "gram string, r long, batch_id long")
-    return written.groupBy("gram").agg(F.max("r").alias("r"))
+    return PartStore(spark, table_dir).read("counts", "gram string, r bigint").groupBy("gram").agg(F.sum("r").alias("r"))
 
 
 def current_corpus_size(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row ``n_total``: the latest N written by the streaming job (0 before any record)."""
-    written = _written(spark, table_dir, "n_total long, batch_id long")
-    return written.agg(F.coalesce(F.max("n_total"), F.lit(0)).cast("bigint").alias("n_total"))
+    return PartStore(spark, table_dir).read("size", "n_total bigint").agg(F.coalesce(F.sum("n_total"), F.lit(0)).alias("n_total"))
 
 
 def run_to_end(query) -> None:

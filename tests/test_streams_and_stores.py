@@ -13,6 +13,7 @@ from nextword.schemas import NGRAM_FILES, NGRAM_LINES
 from nextword.sources.corpus import accepted_records
 from nextword.streaming import counts as sc
 from nextword.streaming.incremental import CountsStore, PredictionStore
+from nextword.streaming.parts import RecordStore
 from tests.fixtures import heb, worked_lines
 
 
@@ -63,6 +64,21 @@ def test_stream_corpus_size(spark, scratch_dir):
     assert sc.current_corpus_size(spark, table).collect()[0].n_total == 16
 
 
+def test_records_are_stored_once_whatever_happens(spark, scratch_dir):
+    """Batches with copies, repeated batches, and a stop before a part was noted as finished."""
+    rows = [*worked_lines(), (9, 1, None), (9, 2, "\t\t"), (9, 3, "any text")]
+    store = RecordStore(spark, str(scratch_dir / "store"), {"size": lambda new: new.groupBy().count()})
+    batches = [rows[:8] * 2, rows[4:12], rows[3:12], rows[10:] + rows[:2]]
+    arrived = set()
+    for batch in batches:
+        data = spark.createDataFrame(batch, "file_id long, row_key long, line string")
+        store.write(data, "records", f"stopped-{id(batch)}-{len(arrived)}")  # as a run leaves it that stops before the part is finished
+        store.add(data)
+        arrived |= set(batch)
+        assert sorted(map(tuple, store.records().collect()), key=repr) == sorted(arrived, key=repr)
+    assert store.read("size", "count bigint").agg({"count": "sum"}).first()[0] == len(rows)
+
+
 def _manifest(spark, landed):
     t0 = dt.datetime(2026, 3, 1)
     return spark.createDataFrame(

@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept and returns those
 that it keeps, with the same columns; the last one adds the token ids.  Between
 stages the documents are written, so a stopped or lost stage starts from there.
+
+Columns that the stages do not know pass through, whatever their names; only one
+called ``pieces`` gives way to the token ids.  Of rows with the same id one stays.
+Null and blank texts fail the quality rules.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from nextword.llm.piece_sampling import default_model, encode_texts, load_pieces
 from nextword.llm.quality_ranking import THRESHOLD, rank_quality
 from nextword.llm.quality_rules import apply_quality_rules
 from nextword.llm.similarity_join import similarity_components
-from nextword.llm.tables import read_table, without, written
+from nextword.llm.tables import key_table, read_table, without, written
 
 
 def rank_and_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +30,20 @@ def rank_and_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    whole = docs.select("text", F.struct("*").alias("document"))  # keeps columns named like a measure
+    return apply_quality_rules(whole).where("kept").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with similar five-word shingles (0.8 or more)."""
-    groups = similarity_components(docs, size=5, percent=80)
-    return without(docs, groups.where("component_id <> doc_id"))
+    """Keep the first document of each group with similar five-word shingles (0.8 or more), and one row of each id."""
+    groups = written(similarity_components(docs, size=5, percent=80), "similar")
+    others = groups.where("component_id <> doc_id").select("doc_id")
+    repeated = key_table(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return without(docs, others)
+    # Only rows with a repeated id are shuffled with their texts.
+    again = without(docs.join(repeated, "doc_id", "left_semi"), others).dropDuplicates(["doc_id"])
+    return without(docs, others.unionByName(repeated)).unionByName(again.select(docs.columns))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +53,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a sampled segmentation of each text, as piece ids."""
-    return encode_texts(docs, load_pieces(default_model()), keep=tuple(docs.columns))
+    """Add a sampled segmentation of each text, as piece ids, and take the text from decoding them."""
+    encoded = encode_texts(docs, load_pieces(default_model()), keep=tuple(docs.columns))
+    return encoded.select(*(c for c in docs.columns if c != "pieces"), "pieces")
 
 
 STAGES = [

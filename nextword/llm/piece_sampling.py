@@ -8,8 +8,10 @@ Regularization", 2018).  Random numbers come from the row's key, so a row is
 always segmented in the same way, on any executor and in any order.
 
 No piece goes over the start of a run of spaces or over a line end, so the
-lattice falls apart into short chunks.  The distinct chunks of a group of texts
-are filtered together, and all their occurrences are sampled together.
+lattice falls apart into chunks, mostly short ones.  The distinct chunks of a group
+of texts are filtered together, and all their occurrences are sampled together.
+The few that are much longer, such as encoded data, are walked one by one; the same
+random numbers give the same path either way.
 """
 
 from __future__ import annotations
@@ -19,19 +21,21 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, count
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.llm.tables import read_table
+from nextword.llm.tables import read_table, unused_name
 from nextword.llm.words import mix
 
 #: Characters of text that a task segments at a time.
-GROUP_CHARS = 2_000_000
-#: Runs without a space are cut after 240 characters, runs of spaces after 256.
-_CHUNK = re.compile(r" {0,16}[^ \n]{1,240}| {1,256}|\n")
+GROUP_CHARS = 600_000
+_CHUNK = re.compile(r" *[^ \n]+| +|\n")
+#: Chunks are walked one by one from this length on, and where fewer than so many are longer.
+_LONG, _FEW = 256, 140
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -92,6 +96,7 @@ class PieceSampler:
         self.slots[self._slot(self.hashes)] = np.arange(len(self.hashes))
         self.fallback = float(pieces.log_p.min()) - 1  # for a character without a piece
         self.byte_ids = np.array(pieces.byte_ids)
+        self.of_text = dict(zip(pieces.texts, zip(pieces.ids, pieces.log_p.tolist())))
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -150,6 +155,39 @@ class PieceSampler:
             edges += len(owner)
         return firsts, np.concatenate(first_edge), np.concatenate(pieces), np.concatenate(sizes), np.concatenate(cumulated)
 
+    def _edges(self, chunk: str, end: int, forward: list[float]) -> list[tuple[int, int, float]]:
+        """The pieces that end at a place of one chunk: id (below 0: a character written as bytes), length, summed log weight."""
+        found = []
+        for size in range(1, min(end, self.pieces.longest) + 1):
+            piece = self.of_text.get(chunk[end - size : end])
+            if piece:
+                found.append((piece[0], size, forward[end - size] + piece[1]))
+            elif size == 1:
+                found.append((-1 - ord(chunk[end - 1]), 1, forward[end - 1] + self.fallback))
+        return found
+
+    def _walk_forward(self, chunk: str) -> list[float]:
+        forward = [0.0]
+        for end in range(1, len(chunk) + 1):
+            weights = [w for *_, w in self._edges(chunk, end, forward)]
+            top = max(weights)
+            forward.append(top + log(sum(exp(w - top) for w in weights)))
+        return forward
+
+    def _walk_back(self, chunk: str, forward: list[float], seed: np.ndarray) -> list[int]:
+        """One path through a chunk, from its end."""
+        place, drawn = len(chunk), []
+        while place:
+            seed = mix(seed + _BASE)
+            u, summed = float((seed >> np.uint64(11))[0]) * 2.0**-53, 0.0
+            for piece, size, weight in self._edges(chunk, place, forward):  # the last one takes what is left
+                summed += exp(weight - forward[place])
+                if summed > u:
+                    break
+            drawn.append(piece)
+            place -= size
+        return drawn
+
     def sample(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, one after the other, and where each text ends."""
         names: defaultdict[str, int] = defaultdict(count().__next__)
@@ -165,12 +203,21 @@ class PieceSampler:
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order))
         chunks, lengths = [chunks[i] for i in order.tolist()], lengths[order]
-        firsts, first_edge, pieces, sizes, cumulated = self._filter(chunks, lengths)
-        chunk = rank[which]
-        place = lengths[chunk]
+        n_long = int(np.searchsorted(-lengths, -max([_LONG, *lengths[_FEW : _FEW + 1].tolist()])))
+        if n_long < len(chunks):
+            firsts, first_edge, pieces, sizes, cumulated = self._filter(chunks[n_long:], lengths[n_long:])
         within = np.arange(len(which)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         seed = np.repeat(mix(keys.astype(np.uint64)), per_text) + within.astype(np.uint64) * _STEP
-        steps, drawn, rows = np.zeros(len(which), dtype=np.int64), [], np.arange(len(which))
+        steps, drawn, walked, forward = np.zeros(len(which), dtype=np.int64), [], {}, {}
+        for row in np.flatnonzero(rank[which] < n_long).tolist():
+            long = int(rank[which[row]])
+            if long not in forward:
+                forward[long] = self._walk_forward(chunks[long])
+            walked[row] = self._walk_back(chunks[long], forward[long], seed[row : row + 1])
+            steps[row] = len(walked[row])
+        rows = np.flatnonzero(rank[which] >= n_long)
+        seed, chunk = seed[rows], rank[which[rows]] - n_long
+        place = lengths[chunk + n_long]
         while len(rows):  # one piece of every chunk that is not at its start yet
             seed = mix(seed + _BASE)
             u = (seed >> np.uint64(11)) * 2.0**-53
@@ -188,6 +235,8 @@ class PieceSampler:
         out = np.empty(int(ends[-1]), dtype=np.int64)
         for k, (rows, ids) in enumerate(drawn):  # drawn from the end of each chunk
             out[ends[rows] - 1 - k] = ids
+        for row, ids in walked.items():
+            out[ends[row] - len(ids) : ends[row]] = ids[::-1]
         ends = np.concatenate(([0], ends))[np.cumsum(per_text)]
         return self._write_bytes(out, ends)
 
@@ -220,26 +269,43 @@ def _groups(lengths: list[int]) -> Iterator[tuple[int, int]]:
         yield first, len(lengths)
 
 
+def _spelled(pieces: Pieces) -> np.ndarray:
+    """The bytes of every piece, by id."""
+    spelled = [b""] * pieces.size
+    for i, text in zip(pieces.ids, pieces.texts):
+        spelled[i] = text.encode("utf-8")
+    for b, i in enumerate(pieces.byte_ids):
+        spelled[i] = bytes([b])
+    return np.array(spelled, dtype=object)
+
+
+def _decode(lists: pa.ListArray, spelled: np.ndarray) -> pa.Array:
+    """The texts of lists of piece ids, without the space that is put before each text."""
+    return pa.array([None if x.values is None else b"".join(spelled[x.values.to_numpy()].tolist())[1:].decode("utf-8", "surrogatepass") for x in lists], pa.string())
+
+
 def encode_texts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """``id_col``, the ``keep`` columns and ``pieces``, one sampled segmentation per text as a list of piece ids.
 
     The id and the seed decide the segmentation.  Null texts have null pieces,
-    empty texts none.  Rows are independent; nothing is shuffled.
+    empty texts none.  Rows are independent; nothing is shuffled.  A column named
+    ``pieces`` among those to keep gives way to the result.  Where the text is to
+    be kept, it is returned as decoded from its pieces.
     """
-    kept = [id_col, *(c for c in keep if c not in (id_col, text_col))]
-    with_text = text_col in keep
-    plain = docs.select(*kept, text_col).withColumn("_key", F.xxhash64(F.lit(seed), F.col(id_col).cast("string")))
+    kept = [id_col, *(c for c in keep if c not in (id_col, text_col, "pieces"))]
+    with_text, key = text_col in keep, unused_name(docs, "key")
+    plain = docs.select(*kept, text_col).withColumn(key, F.xxhash64(F.lit(seed), F.col(id_col).cast("string")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(pieces)
+        sampler, spelled = PieceSampler(pieces), _spelled(pieces)
         for batch in batches:
-            texts, keys = batch.column(text_col), batch.column("_key").to_numpy()
+            texts, keys = batch.column(text_col), batch.column(key).to_numpy()
             for low, high in _groups(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
                 part = texts[low:high]
                 ids, ends = sampler.sample([t or "" for t in part.to_pylist()], keys[low:high])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(ids, pa.int32()))
                 lists = pa.compute.if_else(part.is_valid(), lists, pa.scalar(None, lists.type)) if part.null_count else lists
-                yield pa.record_batch({c: batch.column(c)[low:high] for c in kept} | ({text_col: part} if with_text else {}) | {"pieces": lists})
+                yield pa.record_batch({c: batch.column(c)[low:high] for c in kept} | ({text_col: _decode(lists, spelled)} if with_text else {}) | {"pieces": lists})
 
     names = kept + ([text_col] if with_text else [])
     return plain.mapInArrow(run, ", ".join(f"`{c}` {plain.schema[c].dataType.simpleString()}" for c in names) + ", pieces array<int>")
@@ -247,18 +313,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_c
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces, out: str = "text") -> DataFrame:
     """Add the text that ``pieces`` spell as the column ``out``; null stays null.  Any segmentation of a text gives that text."""
-    spelled = [b""] * pieces.size
-    for i, text in zip(pieces.ids, pieces.texts):
-        spelled[i] = text.encode("utf-8")
-    for b, i in enumerate(pieces.byte_ids):
-        spelled[i] = bytes([b])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.array(spelled, dtype=object)
+        spelled = _spelled(pieces)
         for batch in batches:
-            lists = batch.column("pieces")
-            texts = [None if x.values is None else b"".join(table[x.values.to_numpy()].tolist())[1:].decode("utf-8", "surrogatepass") for x in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decode(batch.column("pieces"), spelled)], [*batch.schema.names, out])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{fields}, `{out}` string")
@@ -273,6 +332,5 @@ def default_model() -> str:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and the text decoded from it."""
-    pieces = load_pieces(default_model())
-    encoded = encode_texts(read_table(spark, folder, "documents"), pieces)
-    return decode_pieces(encoded, pieces).selectExpr("doc_id", "bigint(size(pieces)) as n_pieces", "pieces", "text")
+    encoded = encode_texts(read_table(spark, folder, "documents"), load_pieces(default_model()), keep=("text",))
+    return encoded.selectExpr("doc_id", "bigint(size(pieces)) as n_pieces", "pieces", "text")

@@ -30,6 +30,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def hash_fold(key: Column, folds: int) -> Column:
     """The fold 0..folds-1 of a row: crc32 of its key as text, modulo the number of folds."""
     return F.crc32(key.cast("string").cast("binary")) % folds
@@ -41,14 +49,19 @@ def text_rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tupl
         yield tuple(batch.column(c).to_pylist() for c in columns)
 
 
-#: Up to this many rejected keys are broadcast; more are matched by a shuffle.
+#: Up to this many keys are broadcast; more are matched by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
 
+def key_table(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The distinct keys of ``rows``, written, and marked for a broadcast where they are few."""
+    keys = written(rows.select(key).distinct(), "keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose key is not among the rejected ones; rows without a key stay."""
-    keys = written(rejected.select(key).distinct(), "rejected")
-    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_anti").select(docs.columns)
+    return docs.join(key_table(rejected, key), key, "left_anti").select(docs.columns)
 
 
 def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from nextword.llm import piece_sampling
 from nextword.llm import recurrent_model as rm
 from nextword.llm.chat_format import format_conversations, masked_text, parse_turns
 from nextword.llm.piece_sampling import PieceSampler, Pieces, decode_pieces, default_model, encode_texts, load_pieces
@@ -39,13 +40,33 @@ def test_segmentations_follow_the_lattice():
     assert set(drawn) <= set(weights)
 
 
+def test_long_chunks_are_not_cut_and_get_the_same_paths(monkeypatch):
+    pieces = Pieces(list(range(300, 306)), [" ", "a", "b", "ab", "ba", " a"], np.log([0.1, 0.2, 0.2, 0.2, 0.2, 0.1]), list(range(256)), 306)
+    texts = ["ab" * 300, "ab", "é" + "ba" * 9, "", "ab" * 300, " " * 40 + "b\n"]
+    keys = np.arange(len(texts)) + 5
+    walked = PieceSampler(pieces).sample(texts, keys)
+    monkeypatch.setattr(piece_sampling, "_LONG", 10**6)
+    together = PieceSampler(pieces).sample(texts, keys)
+    monkeypatch.setattr(piece_sampling, "_LONG", 0)
+    one_by_one = PieceSampler(pieces).sample(texts, keys)
+    for other in (together, one_by_one):
+        assert all(np.array_equal(a, b) for a, b in zip(walked, other))
+    monkeypatch.undo()
+    ids, ends = PieceSampler(pieces).sample(["ab" * 300] * 20, np.arange(20))
+    sizes = np.array([len(t) for t in pieces.texts])[ids - 300]
+    borders = [set(np.cumsum(part).tolist()) for part in np.split(sizes, ends[:-1])]
+    assert all(sum(place in b for b in borders) < 20 for place in (240, 241, 256, 257))  # some path has a piece across
+
+
 def test_segmentation_is_lossless_and_reproducible(spark):
     texts = ["", None, "plain text", "▁ a▁▁b  \n\n x", " " * 1000 + "\t\x00", "𝄞é漢字" * 300, "plain text", "x" * 5000]
-    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)] + [(2, "plain text", 9)], "doc_id int, text string, _n int")
+    docs = spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)] + [(2, "plain text", 9, "y")], "doc_id int, text string, key int, pieces string")
     pieces = load_pieces(default_model())
-    encoded = encode_texts(docs, pieces, keep=("text",))
+    encoded = encode_texts(docs, pieces, keep=tuple(docs.columns))
     rows = decode_pieces(encoded, pieces, "back").collect()
     assert len(rows) == 9 and all(r.text == r.back for r in rows)
+    assert {(r.key, r.text) for r in rows} == {(r.key, r.text) for r in docs.collect()}
+    assert sorted(r.key for r in rows) == [*range(8), 9]
     again = encode_texts(docs.repartition(3), pieces, keep=("text",)).collect()
     assert {(r.doc_id, tuple(r.pieces or ())) for r in rows} == {(r.doc_id, tuple(r.pieces or ())) for r in again}
 

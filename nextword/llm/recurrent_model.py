@@ -12,26 +12,29 @@ from dataclasses import dataclass
 
 import numpy as np
 
-HIDDEN = 8
-#: Classes of frequent tokens, and tokens in each.
-GROUPS, MEMBERS = 16, 32
+HIDDEN = 16
 WINDOW = 16
 START = 0  # the token that ends a text also stands before it
 
 
 @dataclass
 class Parameters:
-    """All weights in one vector; the attributes are views of its parts."""
+    """All weights in one vector; the attributes are views of its parts.
+
+    Frequent tokens are in ``side`` classes of ``side`` tokens each; ``tails``
+    further tokens are classes of their own.
+    """
 
     flat: np.ndarray
-    tokens: int
-    classes: int
+    side: int
+    tails: int
 
     def __post_init__(self) -> None:
         at = 0
+        self.grouped, self.tokens, self.classes = self.side**2, self.side**2 + self.tails, self.side + self.tails
         shapes = {
             "inputs": (self.tokens, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN),
-            "to_class": (HIDDEN, self.classes), "class_bias": (self.classes,), "to_member": (GROUPS, HIDDEN, MEMBERS), "member_bias": (GROUPS, MEMBERS),
+            "to_class": (HIDDEN, self.classes), "class_bias": (self.classes,), "to_member": (self.side, HIDDEN, self.side), "member_bias": (self.side, self.side),
         }
         for name, shape in shapes.items():
             size = int(np.prod(shape))
@@ -39,19 +42,18 @@ class Parameters:
             at += size
 
     @staticmethod
-    def size(tokens: int, classes: int) -> int:
-        return tokens * 3 * HIDDEN + HIDDEN * (3 * HIDDEN + classes) + classes + GROUPS * MEMBERS * (HIDDEN + 1)
+    def size(side: int, tails: int) -> int:
+        return (side**2 + tails) * 3 * HIDDEN + HIDDEN * (3 * HIDDEN + side + tails) + side + tails + side**2 * (HIDDEN + 1)
 
 
 def initial(counts: np.ndarray, tails: int) -> Parameters:
-    """A model that predicts every token by its frequency: first the grouped tokens, then ``tails`` classes of one."""
-    grouped, classes = GROUPS * MEMBERS, GROUPS + tails
+    """A model that predicts every token by its frequency; ``counts`` are those of a square number of tokens and then of the tails."""
+    side = int(np.sqrt(len(counts) - tails))
     rng = np.random.default_rng(1)
-    tokens = grouped + tails
-    p = Parameters(rng.normal(0, 0.1, Parameters.size(tokens, classes)).astype(np.float32), tokens, classes)
-    members = (counts[:grouped] + 1.0).reshape(GROUPS, MEMBERS)
+    p = Parameters(rng.normal(0, 0.1, Parameters.size(side, tails)).astype(np.float32), side, tails)
+    members = (counts[: p.grouped] + 1.0).reshape(side, side)
     p.member_bias[:] = np.log(members / members.sum(axis=1, keepdims=True))
-    share = np.concatenate((members.sum(axis=1), counts[grouped:] + 1.0))
+    share = np.concatenate((members.sum(axis=1), counts[p.grouped :] + 1.0))
     p.class_bias[:] = np.log(share / share.sum())
     p.to_class[:] = p.to_member[:] = 0
     return p
@@ -84,7 +86,7 @@ def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def predict(p: Parameters, states: np.ndarray, targets: np.ndarray, slope: Parameters | None = None):
     """Log probability of each target; with ``slope``, adds the loss gradients and returns that of the states too."""
     rows = np.arange(len(targets))
-    group = np.where(targets < GROUPS * MEMBERS, targets // MEMBERS, targets - GROUPS * MEMBERS + GROUPS)
+    group = np.where(targets < p.grouped, targets // p.side, targets - p.grouped + p.side)
     logits = states @ p.to_class + p.class_bias
     share, total = _softmax(logits)
     found = logits[rows, group] - total
@@ -95,12 +97,12 @@ def predict(p: Parameters, states: np.ndarray, targets: np.ndarray, slope: Param
         slope.class_bias += share.sum(axis=0)
         back = share @ p.to_class.T
     order = np.argsort(group.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
-    for g in range(GROUPS):
+    cuts = np.searchsorted(group[order], np.arange(p.side + 1))
+    for g in range(p.side):
         own = order[cuts[g] : cuts[g + 1]]
         if not len(own):
             continue
-        h, member, place = states[own], targets[own] % MEMBERS, np.arange(len(own))
+        h, member, place = states[own], targets[own] % p.side, np.arange(len(own))
         logits = h @ p.to_member[g] + p.member_bias[g]
         share, total = _softmax(logits)
         found[own] += logits[place, member] - total
@@ -112,6 +114,33 @@ def predict(p: Parameters, states: np.ndarray, targets: np.ndarray, slope: Param
     return found, back
 
 
+def window_gradient(p: Parameters, slope: Parameters, state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the gradient of the loss over one window to ``slope``; returns the last state and the log probabilities.
+
+    ``tokens`` has a row for each place and a column for each lane; every row but
+    the last is read, and every row but the first predicted.  Nothing flows back
+    beyond the window or the start of a text.
+    """
+    states, saved = [], []
+    for token in tokens[:-1]:
+        state, cache = step(p, state * (token != START)[:, None], token)
+        states.append(state), saved.append(cache)
+    found, back = predict(p, np.concatenate(states), tokens[1:].ravel(), slope)
+    back = back.reshape(len(states), *state.shape)
+    ahead, inputs, read = np.zeros_like(state), [], []
+    for t in range(len(states) - 1, -1, -1):
+        before, token, reset, keep, new, u = saved[t]
+        d = back[t] + ahead
+        d_new = d * (1 - keep) * (1 - new * new)
+        d_in = np.concatenate((d_new * u * reset * (1 - reset), d * (before - new) * keep * (1 - keep), d_new), axis=1)
+        d_state = np.concatenate((d_in[:, : 2 * HIDDEN], d_new * reset), axis=1)
+        slope.state += before.T @ d_state
+        ahead = (d * keep + d_state @ p.state.T) * (token != START)[:, None]
+        inputs.append(d_in), read.append(token)
+    _add_rows(slope.inputs, np.concatenate(read), np.concatenate(inputs))
+    return state, found
+
+
 def train(p: Parameters, stream: np.ndarray, rate: float = 0.01) -> None:
     """One pass over a stream of texts, each ended by START, in parallel lanes; changes ``p``.
 
@@ -122,38 +151,21 @@ def train(p: Parameters, stream: np.ndarray, rate: float = 0.01) -> None:
     if length < 1:
         return
     at = np.arange(lanes) * length
-    slope = Parameters(np.zeros_like(p.flat), p.tokens, p.classes)
+    slope = Parameters(np.zeros_like(p.flat), p.side, p.tails)
     mean, spread = np.zeros_like(p.flat), np.zeros_like(p.flat)
     state = np.zeros((lanes, HIDDEN), dtype=np.float32)
     for number, first in enumerate(range(0, length, WINDOW), 1):
         slope.flat[:] = 0
-        states, saved, last = [], [], min(first + WINDOW, length)
-        for t in range(first, last):
-            token = stream[at + t]
-            state, cache = step(p, state * (token != START)[:, None], token)
-            states.append(state), saved.append(cache)
-        targets = stream[at[None, :] + np.arange(first + 1, last + 1)[:, None]].ravel()
-        _, back = predict(p, np.concatenate(states), targets, slope)
-        back = back.reshape(len(states), lanes, HIDDEN)
-        ahead, inputs, tokens = np.zeros_like(state), [], []
-        for t in range(len(states) - 1, -1, -1):
-            before, token, reset, keep, new, u = saved[t]
-            d = back[t] + ahead
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_in = np.concatenate((d_new * u * reset * (1 - reset), d * (before - new) * keep * (1 - keep), d_new), axis=1)
-            d_state = np.concatenate((d_in[:, : 2 * HIDDEN], d_new * reset), axis=1)
-            slope.state += before.T @ d_state
-            ahead = (d * keep + d_state @ p.state.T) * (token != START)[:, None]
-            inputs.append(d_in), tokens.append(token)
-        _add_rows(slope.inputs, np.concatenate(tokens), np.concatenate(inputs))
-        g = slope.flat / len(targets)
+        places = np.arange(first, min(first + WINDOW, length) + 1)
+        state, found = window_gradient(p, slope, state, stream[at + places[:, None]])
+        g = slope.flat / len(found)
         mean += 0.1 * (g - mean)
         spread += 0.01 * (g * g - spread)
         p.flat -= rate * min(1.0, number / 20) * (mean / (1 - 0.9**number)) / (np.sqrt(spread / (1 - 0.99**number)) + 1e-6)
 
 
 def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(at.astype(np.int16), kind="stable")
+    order = np.argsort(at.astype(np.int16) if len(out) < 2**15 else at, kind="stable")  # short numbers sort faster
     at = at[order]
     first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     out[at[first]] += np.add.reduceat(rows[order], first, axis=0)

@@ -32,10 +32,14 @@ ROUNDS = 3
 #: Tokens that a task trains on or scores at a time.
 GROUP_TOKENS = 4_000_000
 END = b""  # the token after the last word of a text
-_GROUPED = model.GROUPS * model.MEMBERS
 SHAPES = 15
 
 
+def model_side(tokens: int) -> int:
+    """The model knows the square of this number of words: more of them the more text it learns from."""
+    return max(24, round(tokens**0.25 / 2.5))
+
+
 def word_shape(word: bytes) -> int:
     """One of fifteen shapes: five endings by three lengths."""
     last = word[-1:]
@@ -86,16 +90,16 @@ class _Known(dict):
         return -1
 
 
-def _encode(words: list[bytes], counts: np.ndarray, shape_log: np.ndarray):
+def _encode(words: list[bytes], counts: np.ndarray, shape_log: np.ndarray, grouped: int):
     """Texts as model tokens, with what the words' counts add to both likelihoods.
 
-    ``words`` come by falling count: the first ones are the model's own tokens.
+    ``words`` come by falling count: the first ``grouped`` ones are the model's own tokens.
     Words that are not among them are listed, to be joined with all counts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Known(zip(words, range(len(words))))
-        token = np.array([i if i < _GROUPED else _GROUPED + word_shape(w) for i, w in enumerate(words)] + [0], dtype=np.int16)
+        token = np.array([i if i < grouped else grouped + word_shape(w) for i, w in enumerate(words)] + [0], dtype=np.int32)
         logs = np.append(np.log10(counts + 1.0), 0)
         for batch in batches:
             texts = _texts(batch)
@@ -108,11 +112,11 @@ def _encode(words: list[bytes], counts: np.ndarray, shape_log: np.ndarray):
                 at = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
                 ids, log = token[at], logs[at]
                 missing = np.flatnonzero(at < 0)
-                ids[missing] = [_GROUPED + word_shape(flat[i]) for i in missing.tolist()]
+                ids[missing] = [grouped + word_shape(flat[i]) for i in missing.tolist()]
                 ends = np.array(ends)
                 starts = np.concatenate(([0], ends[:-1]))
-                tail = ids >= _GROUPED
-                own = np.where(tail, log - shape_log[np.where(tail, ids - _GROUPED, 0)], 0)
+                tail = ids >= grouped
+                own = np.where(tail, log - shape_log[np.where(tail, ids - grouped, 0)], 0)
                 cuts = np.searchsorted(missing, np.append(starts, len(flat)))
                 rest = [list(Counter(flat[i] for i in missing[a:b].tolist()).items()) for a, b in zip(cuts[:-1], cuts[1:])]
                 size = len(ends)
@@ -138,17 +142,17 @@ def _token_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.
     for batch in batches:
         for row, raw in zip(batch.column("row").to_pylist(), batch.column("tokens").to_pylist()):
             rows.append(row), parts.append(raw)
-            held += len(raw) // 2
+            held += len(raw) // 4
             if held >= GROUP_TOKENS:
-                yield rows, np.frombuffer(b"".join(parts), np.int16).astype(np.int64), np.array([len(p) // 2 for p in parts])
+                yield rows, np.frombuffer(b"".join(parts), np.int32).astype(np.int64), np.array([len(p) // 4 for p in parts])
                 rows, parts, held = [], [], 0
     if rows:
-        yield rows, np.frombuffer(b"".join(parts), np.int16).astype(np.int64), np.array([len(p) // 2 for p in parts])
+        yield rows, np.frombuffer(b"".join(parts), np.int32).astype(np.int64), np.array([len(p) // 4 for p in parts])
 
 
-def _train(start: np.ndarray):
+def _train(start: np.ndarray, side: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p = model.Parameters(start.copy(), _GROUPED + SHAPES, model.GROUPS + SHAPES)
+        p = model.Parameters(start.copy(), side, SHAPES)
         seen = 0
         for _, tokens, _ in _token_groups(batches):
             model.train(p, tokens)
@@ -167,20 +171,21 @@ def _average(table: pa.Table) -> pa.Table:
 
 def _train_all(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
     """Parameters after all rounds; a few hundred partial averages reach the driver at most."""
-    flat = model.initial(counts, SHAPES).flat
+    start = model.initial(counts, SHAPES)
+    flat = start.flat
     learn = encoded.where("learn").select("row", "tokens")
     for k in range(ROUNDS):
         part = learn.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == k)
-        trained = part.mapInArrow(_train(flat), "weight double, flat binary")
+        trained = part.mapInArrow(_train(flat, start.side), "weight double, flat binary")
         means = trained.groupBy(F.pmod(F.hash("flat"), F.lit(256)).alias("part")).applyInArrow(_average, "weight double, flat binary").toArrow()
         if means.num_rows:
             flat = np.frombuffer(_average(means).column("flat")[0].as_py(), np.float32)
     return flat
 
 
-def _score(flat: np.ndarray):
+def _score(flat: np.ndarray, side: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p = model.Parameters(flat, _GROUPED + SHAPES, model.GROUPS + SHAPES)
+        p = model.Parameters(flat, side, SHAPES)
         for rows, tokens, lengths in _token_groups(batches):
             yield pa.record_batch({"row": pa.array(rows, pa.int64()), "model_log": pa.array(model.score(p, tokens, lengths) / math.log(10))})
 
@@ -218,24 +223,26 @@ def text_likelihood(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     if not names or names[0] != END:
         names, sizes = [END, *names], np.concatenate(([0.0], sizes))
 
+    side = model_side(total)
+    grouped = side**2
     shapes = np.zeros((SHAPES, 2))
     for shape, c, v in counts.mapInArrow(_shape_sums, "shape int, c bigint, v bigint").groupBy("shape").agg(F.sum("c"), F.sum("v")).collect():
         shapes[shape] = c, v
-    for word, c in zip(names[1:_GROUPED], sizes[1:_GROUPED]):
+    for word, c in zip(names[1:grouped], sizes[1:grouped]):
         shapes[word_shape(word)] -= c, 1
-    own = np.full(_GROUPED, -0.999)  # next to no probability for places without a word
-    own[: len(sizes)] = sizes[:_GROUPED]
+    own = np.full(grouped, -0.999)  # next to no probability for places without a word
+    own[: len(sizes)] = sizes[:grouped]
     start_counts = np.concatenate((own, shapes[:, 0]))
 
     kind = rows.schema["id"].dataType.simpleString()
     encoded = rows.mapInArrow(
-        _encode(names, sizes, np.log10(shapes.sum(axis=1) + 1)),
+        _encode(names, sizes, np.log10(shapes.sum(axis=1) + 1), grouped),
         f"id {kind}, learn boolean, tokens binary, n_tokens bigint, n_known bigint, all_log double, tail_log double, rest array<struct<word:binary,n:int>>",
     )
     encoded = written(encoded.withColumn("row", F.monotonically_increasing_id()), "tokens")
     rare = encoded.select("row", F.inline("rest")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.sum("n").alias("rare_known"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare_log"))
-    scored = encoded.select("row", "tokens").mapInArrow(_score(_train_all(encoded, start_counts)), "row bigint, model_log double")
+    scored = encoded.select("row", "tokens").mapInArrow(_score(_train_all(encoded, start_counts), side), "row bigint, model_log double")
     extra = lambda c: F.coalesce(F.col(c), F.lit(0))
     return encoded.drop("tokens", "rest").join(scored, "row").join(rare, "row", "left").select(
         F.col("id").alias(id_col),

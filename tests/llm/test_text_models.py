@@ -162,9 +162,26 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert found.model > found.base
 
 
-def test_recurrent_gradients_and_probabilities():
+def test_gradients_equal_finite_differences():
+    rng = np.random.default_rng(1)
+    side, tails = 3, 2
+    p = rm.Parameters(rng.normal(0, 0.5, rm.Parameters.size(side, tails)), side, tails)
+    tokens, state = rng.integers(0, p.tokens, (7, 4)), rng.normal(0, 0.5, (4, rm.HIDDEN))
+    slope = rm.Parameters(np.zeros_like(p.flat), side, tails)
+    rm.window_gradient(p, slope, state, tokens)
+
+    def loss(at, change):
+        moved = rm.Parameters(p.flat.copy(), side, tails)
+        moved.flat[at] += change
+        return -rm.window_gradient(moved, rm.Parameters(np.zeros_like(p.flat), side, tails), state, tokens)[1].sum()
+
+    for at in rng.choice(len(p.flat), 300, replace=False):
+        assert abs(slope.flat[at] - (loss(at, 1e-5) - loss(at, -1e-5)) / 2e-5) < 1e-6
+
+
+def test_recurrent_probabilities_and_learning():
     rng = np.random.default_rng(0)
-    p = rm.initial(rng.integers(1, 50, rm.GROUPS * rm.MEMBERS + 3).astype(float), 3)
+    p = rm.initial(rng.integers(1, 50, 24**2 + 3).astype(float), 3)
     p.flat[:] += rng.normal(0, 0.1, len(p.flat)).astype(np.float32)
     # All continuations of one state have a total probability of one.
     every = np.arange(p.tokens)

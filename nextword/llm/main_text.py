@@ -10,6 +10,11 @@ The element that holds the selected blocks gives the text, so short paragraphs
 and headings between them stay.  Article tags only mark its borders: where most
 of the selected text is in articles, those with a selected block give the text.
 Paths that mostly hold link text, such as link lists inside an article, are left out.
+
+Names of elements are a weaker signal.  One that only says "sidebar" or "ad-box"
+marks another part of the page, unless that part holds nearly all of the selected
+text.  One that says more, such as "has-sidebar" or "share-price", only halves the
+scores inside, and the text stays if these still pass.
 """
 
 from __future__ import annotations
@@ -47,6 +52,8 @@ PART_NAMES = frozenset(
     "breadcrumbs cookie cookies consent notice alert popup modal overlay newsletter subscribe share sharing social related recommended "
     "footer header masthead copyright toolbar pagination pager login signup search complementary contentinfo".split()
 )
+#: Words that only say what kind of box an element is.
+BOX_NAMES = frozenset("area bar block bottom box button buttons container icon icons inner item items left link links list outer panel posts right section site slot top unit wrap wrapper".split())
 COMMENT_NAMES = frozenset("comment comments commentlist reply replies discussion disqus respond".split())
 #: A start tag of the first kind ends an open element of the second kind.
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -59,11 +66,30 @@ class Block:
     text: str
     article: int  # element of the outermost article around it, or -1
     linked: int  # characters of link text
+    part: int  # element of the outermost part around it that is named as something else, or -1
+    doubt: bool  # whether a name around it hints at something else
+
+
+def named_parts(attrs: str) -> tuple[bool, bool, bool]:
+    """Whether the names in an element's attributes say that it is another part of the page, that it is reader comments, or hint at either."""
+    part = comment = hint = False
+    for match in _NAMES.finditer(attrs):
+        for name in (match[1] or match[2] or match[3] or "").split():
+            words = {w.lower() for w in _NAME_WORD.findall(name)}
+            if words & PART_NAMES or words & COMMENT_NAMES:
+                only = words <= PART_NAMES | COMMENT_NAMES | BOX_NAMES
+                comment |= only and bool(words & COMMENT_NAMES)
+                part |= only
+                hint |= not only
+    return part, comment, hint
 
 
-def text_blocks(html: str) -> tuple[list[Block], list[int]]:
-    """The page's text blocks outside boilerplate, in order, and the parent of every element."""
-    parents, stack, opened = [-1], [("", 0, "", 0, -1)], {}  # stack: tag, element, path, state, article
+def text_blocks(html: str, trusted: frozenset[int] = frozenset()) -> tuple[list[Block], list[int]]:
+    """The page's text blocks outside boilerplate, in order, and the parent of every element.
+
+    Names of ``trusted`` elements are passed over.
+    """
+    parents, stack, opened = [-1], [("", 0, "", False, -1, -1, False)], {}  # stack: tag, element, path, never content, article, part, doubt
     blocks: list[Block] = []
     parts: list[str] = []
     at = link = linked = 0  # link: depth of the open link, or 0
@@ -77,9 +103,9 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        _, element, path, state, article = stack[-1]
-        if text and state < 2:
-            blocks.append(Block(path, element, text, article, linked))
+        _, element, path, never, article, part, doubt = stack[-1]
+        if text and not never:
+            blocks.append(Block(path, element, text, article, linked, part, doubt))
         linked = 0
 
     def pop() -> str:
@@ -116,19 +142,20 @@ def text_blocks(html: str) -> tuple[list[Block], list[int]]:
                 pop()
             if tag in VOID:
                 continue
-            _, parent, path, state, article = stack[-1]
-            names = {w.lower() for m in _NAMES.finditer(token["attrs"]) for w in _NAME_WORD.findall(m[1] or m[2] or m[3] or "")}
-            # 0: anywhere, 1: in an article, 2: in a part that is named as something else, 3: never content.
-            if state == 3 or tag in BOILERPLATE or names & COMMENT_NAMES and tag not in ("html", "body", "main"):
-                state = 3
-            elif tag in ("article", "main"):
-                state = 1
-                article = len(parents) if article < 0 else article
-            elif tag not in ("html", "body") and names & PART_NAMES:
-                state = 2
+            _, parent, path, never, article, part, doubt = stack[-1]
+            element = len(parents)
+            if tag in ("article", "main"):
+                article = element if article < 0 and part < 0 else article
+            elif tag in BOILERPLATE:
+                never = True
+            if tag not in ("html", "body", "main") and element not in trusted and not never:
+                is_part, is_comment, hint = named_parts(token["attrs"])
+                never |= is_comment
+                part = element if is_part and part < 0 and tag != "article" else part
+                doubt |= hint
             parents.append(parent)
             opened[tag] = opened.get(tag, 0) + 1
-            stack.append((tag, len(parents) - 1, f"{path}/{tag}" if len(stack) < 64 else path, state, article))
+            stack.append((tag, element, f"{path}/{tag}" if len(stack) < 64 else path, never, article, part, doubt))
     add(html[at:])
     close_block()
     return blocks, parents
@@ -152,6 +179,38 @@ def link_paths(blocks: list[Block]) -> np.ndarray:
     return mostly[path] & np.array([_HEADING.search(b.path) is None for b in blocks])
 
 
+def content_blocks(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which blocks the scores select, which ones are links, and which ones go because of a name.
+
+    Where most selected text has a doubtful name, the name belongs to the page's layout and says nothing.
+    """
+    scores, links = path_scores(blocks), link_paths(blocks)
+    if links.all():
+        links[:] = False
+    scores[links] = 0
+    least = min(scores.std(), scores.max())
+    content = (scores >= least) & ~links
+    doubt, length = np.array([b.doubt for b in blocks]), np.array([len(b.text) for b in blocks]) * content
+    if 2 * length[doubt].sum() <= length.sum():
+        doubt &= scores < 2 * least
+        return content & ~doubt, links, doubt
+    return content, links, doubt & False
+
+
+def misnamed_part(blocks: list[Block]) -> int:
+    """The element of a part that is named as something else but holds nearly all selected text; 0 if there is none."""
+    parts = np.array([b.part for b in blocks])
+    if not (parts > 0).any():
+        return 0
+    content = content_blocks(blocks)[0]
+    part, number = np.unique(parts[content & (parts > 0)], return_counts=True)
+    length = np.array([len(b.text) for b in blocks]) * content
+    for p in part[number >= 3].tolist():
+        if 4 * length[parts == p].sum() > 3 * length.sum():
+            return p
+    return 0
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none.
 
@@ -160,13 +219,15 @@ def main_text(html: str | None) -> str:
     block.
     """
     blocks, parents = text_blocks(html or "")
+    trusted: set[int] = set()
+    while part := misnamed_part(blocks):
+        trusted.add(part)
+        blocks, parents = text_blocks(html, frozenset(trusted))
+    blocks = [b for b in blocks if b.part < 0]
     if not blocks:
         return ""
-    scores, links = path_scores(blocks), link_paths(blocks)
-    if links.all():
-        links[:] = False
-    scores[links] = 0
-    content = (scores >= min(scores.std(), scores.max())) & ~links
+    content, links, doubtful = content_blocks(blocks)
+    blocks, content, links = [b for b, gone in zip(blocks, doubtful) if not gone], content[~doubtful], links[~doubtful]
     article, length = np.array([b.article for b in blocks]), np.array([len(b.text) for b in blocks])
     articles = set(article[content & (article >= 0)].tolist())
     if 2 * length[content & (article >= 0)].sum() >= length[content].sum():

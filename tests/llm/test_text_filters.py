@@ -41,6 +41,22 @@ def test_article_tags_only_mark_borders():
     assert main_text(f"<body><p><a name='top'>{LONG}</p><p><a href='/x'>unclosed</p><p>{LONG}</p></body>") == f"{LONG}\nunclosed\n{LONG}"
 
 
+def test_names_do_not_take_the_story():
+    story = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>Short.</p>"
+    expected = f"Title\n{LONG}\n{LONG}\nShort."
+    tiny = "<div>Tiny.</div>"
+    for name in ("layout has-sidebar", "page-with-header", "post no-comments"):
+        assert main_text(f"<body><div class='{name}'>{story}</div></body>") == expected
+        assert main_text(f"<body><div class='{name}'>{story}</div>{tiny}</body>") == expected
+    # A name that says nothing else is passed over only where nearly everything is inside; an advert there still goes.
+    assert main_text(f"<body><div class='header'>{story}<div class='ad-box'><p>{LONG}</p></div></div>{tiny}</body>") == expected
+    assert main_text(f"<body>{story}<div class='sidebar'><p>{LONG}</p></div></body>") == expected
+    price, history = f"<p class='share-price'>{LONG} It fell.</p>", f"<div class='social-history'>{LONG} It was long.</div>"
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        found = main_text(f"<body>{start}{story}{price}{history}<div class='share-buttons'>Share, tweet.</div>{end}</body>")
+        assert found == f"{expected}\n{LONG} It fell.\n{LONG} It was long."
+
+
 def test_odd_pages(spark):
     assert [main_text(h) for h in (None, "", "plain  text", "<p>unclosed <!-- rest", "<div><div></p></div>x", "<script>only")] == ["", "", "plain text", "unclosed", "x", ""]
     assert main_text("<div>" * 5000 + "deep." + "</span>" * 5000) == "deep."

@@ -19,7 +19,7 @@ from nextword.operators.predictions import malformed_trigrams as _malformed_trig
 from nextword.operators.predictions import shared_contexts as _shared_contexts
 from nextword.operators.predictions import split_trigram_words as _split_trigram_words
 from nextword.operators.ranking import keep_alive, kept
-from nextword.plans import grouped, job, reports, saved_runs, steps
+from nextword.plans import grouped, interpolation, job, lookup, reports, saved_runs, steps
 from nextword.plans.estimation import Estimation, corpus_estimation, corpus_folds, deleted_estimation
 from nextword.schemas import ALPHABETS, DOCUMENTS
 from nextword.session import new_work_dir
@@ -431,6 +431,21 @@ def documents_next_word_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.next_word_accuracy(_documents(spark, sf_dir))
 
 
+def interpolated_next_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Next words of the documents by mixed trigram, word-pair and single-word shares."""
+    return interpolation.interpolated_predictions(grouped.documents_estimation(_documents(spark, sf_dir)).grams)
+
+
+def suggest_next_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Up to three next words for every chat message, looked up in the published table of the documents."""
+    published = new_work_dir(spark, "published")
+    lookup.publish_predictions(documents_predictions(spark, sf_dir), published)
+    messages = spark.read.parquet(table_path(sf_dir, "conversations")).select("conv_id", "turn", "text")
+    requests = lookup.last_two_words(messages).drop("text")
+    found = lookup.suggest_next_words(requests, spark.read.parquet(published))
+    return found.select("conv_id", F.col("turn").cast("bigint").alias("turn"), "w1", "w2", "place", "w3", "p")
+
+
 # --- streams and stores ---------------------------------------------------------
 
 

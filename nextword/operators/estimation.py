@@ -86,7 +86,7 @@ def probability(t01: Column, t10: Column, n0: Column, n1: Column, n_total: Colum
 def estimate_probability(fold_stats: DataFrame, total: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``r, p`` for every row of ``fold_stats``, with N taken from ``total`` (``n_total``)."""
     if by:
-        t = F.broadcast(total.select(*by, "n_total"))
+        t = total.select(*by, "n_total")  # one row per group; how many groups there are is not known
         withn = fold_stats.join(t, null_safe_equal(fold_stats, t, by), "inner").select(
             *[fold_stats[k] for k in by], *[fold_stats[c] for c in ("r", "t01", "t10", "n0", "n1")], t["n_total"]
         )
@@ -149,10 +149,11 @@ def attach_probability(counts: DataFrame, estimates: DataFrame, by: Sequence[str
 
     ``estimates`` has at most sqrt(2N) rows, so it is broadcast and the large
     ``counts`` table is never shuffled on ``r`` (where count 1 would be one
-    very hot key).
+    very hot key).  With groups their number is not bounded; Spark then broadcasts
+    the estimates if they turn out small, and else splits hot keys.
     """
     keys = [*by, "r"]
-    est = F.broadcast(estimates.select(*keys, "p"))
+    est = estimates.select(*keys, "p") if by else F.broadcast(estimates.select(*keys, "p"))
     joined = counts.join(est, null_safe_equal(counts, est, keys), "left")
     return joined.select(
         *[counts[k] for k in by],

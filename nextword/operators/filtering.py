@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextword.functions.text import alphabet_regex, in_alphabet
@@ -35,6 +37,11 @@ def alphabet_ranges(alphabets: DataFrame) -> dict[str, list[tuple[int, int]]]:
     return out
 
 
+def in_any_alphabet(gram: Column, alphabets: DataFrame) -> Column:
+    """Whether at least one alphabet of the table accepts a trigram."""
+    return reduce(or_, (in_alphabet(gram, ranges) for ranges in alphabet_ranges(alphabets).values()), F.lit(False))
+
+
 def filter_by_alphabets(records: DataFrame, alphabets: DataFrame) -> DataFrame:
     """One row per alphabet and record that belongs to it: ``alphabet`` plus the record columns.
 

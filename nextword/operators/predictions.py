@@ -116,5 +116,5 @@ def shared_contexts(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def unestimated_trigrams(counts: DataFrame, estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``gram, r`` for trigrams whose whole-corpus count has no estimate (their p is 0.0)."""
     keys = [*by, "r"]
-    est = F.broadcast(estimates.select(*keys))
+    est = estimates.select(*keys) if by else F.broadcast(estimates.select(*keys))
     return counts.join(est, null_safe_equal(counts, est, keys), "left_anti").select(*by, "gram", "r")

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextword.operators.ranking import keep_alive, kept
+
 
 def approx_distinct_trigrams(records: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """One row ``approx_trigrams`` (double): the estimated number of distinct trigrams.
@@ -38,7 +40,9 @@ def _misra_gries(k: int):
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict[str, int] = {}
+        seen = 0
         for pdf in batches:
+            seen += len(pdf)
             for gram, c in pdf["gram"].value_counts(sort=False).items():
                 counters[gram] = counters.get(gram, 0) + int(c)
             if len(counters) > k:
@@ -46,7 +50,7 @@ def _misra_gries(k: int):
                 # drop those that reach zero; at most k survive.
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {g: c - cut for g, c in counters.items() if c > cut}
-        yield pd.DataFrame({"gram": list(counters.keys()), "c": list(counters.values())}, columns=["gram", "c"])
+        yield pd.DataFrame({"gram": [None, *counters.keys()], "c": [seen, *counters.values()]})
 
     return summarise
 
@@ -61,16 +65,17 @@ def approx_frequent_trigrams(
     No trigram below ``omit_share`` is reported and every ``est_r`` is within
     ``omit_share`` times N of the true count.  Each partition is summarised in
     one pass with ``k`` counters; the summaries (at most ``k`` rows per
-    partition) are summed by trigram.
+    partition, and one without a trigram for the number of records) are summed by
+    trigram.
     """
     slack = (report_share - omit_share) / 2.0
     k = int(math.ceil(1.0 / slack))
     summaries = records.select("gram").mapInPandas(_misra_gries(k), "gram string, c long")
-    merged = summaries.groupBy("gram").agg(F.sum("c").alias("est_r"))
-    n = records.agg(F.count(F.lit(1))).scalar()
+    merged = kept(summaries.groupBy("gram").agg(F.sum("c").alias("est_r")))
+    n = merged.where("gram is null").agg(F.max("est_r")).scalar()
     # Counters underestimate by at most slack * N, so reporting at
     # (report_share - slack) * N keeps every heavy trigram and, since
     # report_share - slack > omit_share, no light one.
-    return merged.where(F.col("est_r") >= (F.lit(report_share - slack) * n)).select(
-        "gram", F.col("est_r").cast("bigint").alias("est_r")
-    )
+    frequent = merged.where(F.col("gram").isNotNull() & (F.col("est_r") >= F.lit(report_share - slack) * n))
+    keep_alive(frequent, merged)
+    return frequent

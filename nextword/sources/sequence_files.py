@@ -3,16 +3,20 @@
 The fold alternation restarts in every input split, so the reader keeps each
 record's split (the partition that read it) and its position within that
 split.  PySpark opens SequenceFiles only through the RDD API, so the records
-pass through Python once here; everything after is DataFrame work.
+pass through Python once here, a thousand to a row; everything after is DataFrame
+work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
+from nextword.functions.text import gram_of_line, is_record_line
+from nextword.operators.filtering import filter_alphabet
 from nextword.operators.folds import assign_folds
 from nextword.schemas import HEBREW
 
@@ -36,19 +40,17 @@ def read_ngram_corpus(spark: SparkSession, path: str, min_splits: int = 1, whole
     else:
         rdd = spark.sparkContext.sequenceFile(path, minSplits=min_splits)
 
-    def with_position(split: int, records):
-        for pos, (_, value) in enumerate(records):
-            yield (split, pos, value)
+    def in_lists(split: int, records):
+        lines, first = (value for _, value in records), 0
+        while some := list(islice(lines, 1000)):
+            yield split, first, some
+            first += len(some)
 
-    rows = rdd.mapPartitionsWithIndex(with_position)
-    return spark.createDataFrame(rows, "split_id long, pos long, line string")
+    rows = spark.createDataFrame(rdd.mapPartitionsWithIndex(in_lists), "split_id long, first long, lines array<string>")
+    return rows.select("split_id", "first", F.posexplode("lines").alias("at", "line")).select("split_id", (F.col("first") + F.col("at")).alias("pos"), "line")
 
 
 def sequence_corpus_folds(lines: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
     """Accepted records of a split corpus with their fold: ``split_id, pos, gram, fold``."""
-    records = (
-        lines.where(is_record_line("line"))
-        .select("split_id", "pos", gram_of_line("line").alias("gram"))
-        .where(in_alphabet("gram", alphabet))
-    )
-    return assign_folds(records, "split_id", "pos")
+    records = lines.where(is_record_line("line")).select("split_id", "pos", gram_of_line("line").alias("gram"))
+    return assign_folds(filter_alphabet(records, alphabet), "split_id", "pos")

@@ -13,7 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
+from nextword.functions.text import gram_of_line, is_record_line
+from nextword.operators.filtering import filter_alphabet
 from nextword.schemas import HEBREW, NGRAM_LINES
 from nextword.session import is_dir
 from nextword.streaming.parts import PartStore, RecordStore, start_store
@@ -43,7 +44,7 @@ def corpus_table_stream(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _accepted(records: DataFrame, alphabet: Iterable[tuple[int, int]]) -> DataFrame:
-    return records.where(is_record_line("line")).select(gram_of_line("line").alias("gram")).where(in_alphabet("gram", alphabet))
+    return filter_alphabet(records.where(is_record_line("line")).select(gram_of_line("line").alias("gram")), alphabet)
 
 
 def start_trigram_counts(

@@ -123,7 +123,7 @@ class PredictionStore:
             return None
         return self.spark.read.parquet(log)
 
-    def store_new_files(self, raw: DataFrame, manifest: DataFrame, landed_until=None) -> list[int]:
+    def store_new_files(self, raw: DataFrame, manifest: DataFrame, landed_until=None) -> None:
         """Compute and keep the fold counts of files that landed and are not stored yet."""
         order = landing_order(raw, manifest)
         if landed_until is not None:
@@ -131,19 +131,16 @@ class PredictionStore:
         done = self.stored_files()
         if done is not None:
             order = order.join(done.select("file_id"), "file_id", "left_anti")
-        files = [int(r.file_id) for r in order.select("file_id").collect()]
-        if not files:
-            return []
+        files = order.select("file_id")
+        if files.isEmpty():
+            return
         batch = f"b-{uuid.uuid4().hex}"
-        folded = assign_folds(accepted_records(raw.where(F.col("file_id").isin(files))))
+        folded = assign_folds(accepted_records(raw.join(files, "file_id", "left_semi")))
         per_file = folded.groupBy("file_id", "gram").agg(
             F.count_if(F.col("fold") == 0).alias("c0"), F.count_if(F.col("fold") == 1).alias("c1")
         )
         per_file.write.mode("errorifexists").parquet(f"{self._folds_dir()}/batch={batch}")
-        self.spark.createDataFrame([(f, batch) for f in files], "file_id long, batch string").write.mode(
-            "append"
-        ).parquet(f"{self.dir}/stored_files")
-        return files
+        files.select("file_id", F.lit(batch).alias("batch")).write.mode("append").parquet(f"{self.dir}/stored_files")
 
     def refresh(self, raw: DataFrame, manifest: DataFrame, landed_until=None) -> DataFrame:
         """Store new files' fold counts, recompute all estimates and publish the table."""

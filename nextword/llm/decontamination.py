@@ -14,7 +14,9 @@ bounded size, one pass over the documents for each block.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,8 @@ from nextword.llm.tables import read_table, text_rows, written
 from nextword.llm.words import ALPHANUMERIC
 
 WINDOW = 10
-#: Bytes of benchmark text that one pass sends to every task.
-BLOCK_BYTES = 32_000_000
+#: Bytes of benchmark text that one pass sends to every task; its search tables take about fifty times as much.
+BLOCK_BYTES = 6_000_000
 _CLEANED = bytes(ord(chr(b).lower()) if b < 0x80 and ALPHANUMERIC[b] else b if b >= 0x80 else 0x20 for b in range(256))
 _BLOCK = 2  # words
 
@@ -36,59 +38,83 @@ def benchmark_words(text: str | None) -> list[bytes]:
 
 
 class WindowSearch:
-    """All occurrences of word strings of one length in a list of words."""
-
-    def __init__(self, strings: dict[tuple[bytes, ...], set[str]]):
-        self.length = len(next(iter(strings)))
-        self.block = min(_BLOCK, self.length)
-        self.longest = self.length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = {}
-        for string, items in strings.items():
-            for end in range(self.block, self.length + 1):
-                block = string[end - self.block : end]
-                self.shift[block] = min(self.shift.get(block, self.longest), self.length - end)
-            self.buckets.setdefault(string[-self.block :], {})[string] = items
-
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
-        """First word and items of every occurrence."""
+    """All occurrences of word strings of one length in a list of words.
+
+    The strings are windows of ``texts`` (lists of words), given by the position
+    where they start once all texts are laid end to end.  Tables hold hashes and
+    positions instead of the strings; as the words are compared in the end, equal
+    hashes cost time but never a wrong answer.
+    """
+
+    def __init__(self, length: int, words: list[bytes], starts: Iterable[int]):
+        self.length, self.words = length, words
+        self.block = min(_BLOCK, length)
+        self.longest = length - self.block + 1
+        self.shift: dict[int, int] = {}
+        self.buckets: dict[int, int | tuple[int, ...]] = {}
+        for start in starts:
+            for end in range(self.block, length + 1):
+                block = hash(tuple(words[start + end - self.block : start + end]))
+                if self.shift.get(block, self.longest) > length - end:
+                    self.shift[block] = length - end
+            string = hash(tuple(words[start : start + length]))
+            known = self.buckets.get(string)
+            self.buckets[string] = start if known is None else (*(known if isinstance(known, tuple) else (known,)), start)
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, list[int]]]:
+        """First word of every occurrence, and the positions of the strings that it equals."""
         end, last, block, length = self.length, len(words), self.block, self.length
         shift, longest = self.shift.get, self.longest
         while end <= last:
-            closing = tuple(words[end - block : end])
-            step = shift(closing, longest)
+            step = shift(hash(tuple(words[end - block : end])), longest)
             if step:
                 end += step
                 continue
-            items = self.buckets[closing].get(tuple(words[end - length : end]))
-            if items is not None:
-                yield end - length, items
+            string = words[end - length : end]
+            known = self.buckets.get(hash(tuple(string)), ())
+            same = [at for at in (known if isinstance(known, tuple) else (known,)) if self.words[at : at + length] == string]
+            if same:
+                yield end - length, same
             end += 1
 
 
-def window_searches(items: Iterable[tuple[str, str | None]], window: int = WINDOW) -> list[WindowSearch]:
-    """One search for each length of search string."""
-    strings: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for name, text in items:
-        words = tuple(benchmark_words(text))
-        size = min(window, len(words))
-        for start in range(len(words) - size + 1 if size else 0):
-            strings.setdefault(size, {}).setdefault(words[start : start + size], set()).add(name)
-    return [WindowSearch(s) for _, s in sorted(strings.items())]
+class BenchmarkSearch:
+    """Finds the windows of all items, with one search for each length of window."""
+
+    def __init__(self, items: Iterable[tuple[str, str | None]], window: int = WINDOW):
+        self.words: list[bytes] = []
+        self.names: list[str] = []
+        self.firsts: list[int] = []  # where each item starts
+        one_object: dict[bytes, bytes] = {}
+        starts: dict[int, list[range]] = {}
+        for name, text in items:
+            words = [one_object.setdefault(w, w) for w in benchmark_words(text)]
+            size, first = min(window, len(words)), len(self.words)
+            if size:
+                starts.setdefault(size, []).append(range(first, first + len(words) - size + 1))
+                self.names.append(name), self.firsts.append(first)
+                self.words += words
+        self.searches = [WindowSearch(size, self.words, chain.from_iterable(ranges)) for size, ranges in sorted(starts.items())]
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """Word ranges of all occurrences, and the items they belong to."""
+        hits, names = [], set()
+        for search in self.searches:
+            for start, same in search.find(words):
+                hits.append((start, start + search.length))
+                names.update(self.names[bisect_right(self.firsts, at) - 1] for at in same)
+        return hits, names
 
 
 def _search(items: list[tuple[str, str | None]], window: int, columns: list[str], text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = window_searches(items, window)
+        search = BenchmarkSearch(items, window)
         for batch in batches:
             counts, spans, found = [], [], []
             for (texts,) in text_rows(iter([batch]), text_col):
                 for text in texts:
-                    words, hits, names = benchmark_words(text), [], set()
-                    for search in searches:
-                        for start, at in search.find(words):
-                            hits.append((start, start + search.length))
-                            names |= at
+                    words = benchmark_words(text)
+                    hits, names = search.find(words)
                     merged: list[list[int]] = []
                     for start, end in sorted(hits):
                         if merged and start <= merged[-1][1]:

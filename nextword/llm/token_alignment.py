@@ -45,6 +45,8 @@ _BLOCK, _TOGETHER = 10_000, 100
 _COUNTED = 3_000_000
 #: A space between two characters from a range without white space (ASCII, Latin letters and signs).
 _CUT = re.compile(r" (?<=[!-~¡-ɏ] )(?=[!-~¡-ɏ])")
+#: Parts with such characters at both ends.  Others, at the ends of texts, could share tokens with a neighbour.
+_CLOSED = re.compile(r"[!-~¡-ɏ](.*[!-~¡-ɏ])?", re.DOTALL)
 
 
 def byte_characters() -> dict[str, int]:
@@ -161,6 +163,8 @@ class Aligner:
 
     def learn(self, parts: list[str], together: int = _TOGETHER) -> None:
         """Align and remember new parts.  Those of a text that failed are tried again one by one."""
+        if not parts:
+            return
         found = Parts(*zip(*(self.align(parts[i : i + _BLOCK], together) for i in range(0, len(parts), _BLOCK))))
         self.known.update(zip(parts, range(len(self.parts.counts), len(self.parts.counts) + len(parts))))
         right = np.concatenate(found.counts)[:, 4] == 1
@@ -176,7 +180,9 @@ class Aligner:
         new = list({p: None for parts in split for p in parts if p not in self.known})
         if new:
             self.chars += sum(map(len, new))
-            self.learn(new)
+            closed = [_CLOSED.fullmatch(p) is not None for p in new]
+            self.learn([p for p, c in zip(new, closed) if c])
+            self.learn([p for p, c in zip(new, closed) if not c], 1)
         counts, links, groups = self.parts
 
         part = np.fromiter((self.known[p] for parts in split for p in parts), np.int64)

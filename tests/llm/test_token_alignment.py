@@ -73,6 +73,13 @@ def test_alignment_equals_brute_force(spark, common_pairs):
     assert sorted((tuple(r) for r in found.collect()), key=repr) == brute_force(rows)
 
 
+def test_ends_of_texts_share_no_tokens(spark):
+    texts = ["r  ", "Zt \u3000", " l<", "x\n ", "\u200d'", "👩", "  한 c  ", "국", "\x0c", "the house "]
+    rows = [(i, t, 1, "x") for i, t in enumerate(texts)]
+    found = align_tokens(spark.createDataFrame(rows, ROWS).coalesce(1), *FILES)
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == brute_force(rows)
+
+
 @pytest.mark.parametrize(
     ("spans", "sizes", "ends"),
     [

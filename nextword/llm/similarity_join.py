@@ -13,9 +13,11 @@ multiplied:
     blocks.  Blocks that are empty or hold only n-grams of very frequent
     passages are left out where more blocks must agree than a row has of those.
     So no link is lost, and unrelated documents do not meet.
-3.  Documents that meet, directly or over others, form a cluster.  The rows of
-    each cluster are multiplied with each other in blocks of bounded size.  A
-    block returns the number of links of each of its rows, weighted by equal
+3.  Documents that meet, directly or over others, form a cluster.  A few shared
+    passages can tie very many unlike documents together, so a cluster of more
+    than one block of rows is first cut into those whose rare n-grams meet.
+4.  The rows of each cluster are multiplied with each other in blocks of bounded
+    size.  A block returns the number of links of each of its rows, weighted by equal
     rows, and a spanning set of the links, from which the groups are built.
 
 A row is sent to as many tasks as its cluster has blocks of rows; pairs never
@@ -30,7 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.llm.components import connected_components, spanning_links
@@ -236,16 +238,43 @@ def _product(percent: int):
     return run
 
 
+def _closer_clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """``id, cluster``: smaller clusters of the rows ``id, s1, grams`` that still hold all links; rows that link with nothing are left out.
+
+    Linked sets share ``percent`` of the n-grams of each.  So in one common order
+    of all n-grams, the first one that both have is among the first
+    ``100 - percent`` percent and one more of each.  The order begins with the
+    rarest, which unlike documents do not share; those of a single row need no
+    partner and only use up its places.
+    """
+    grams = sets.select("id", "s1", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
+    row = Window.partitionBy("id", "s1")
+    places = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.count("*").over(row))
+    first = grams.join(shared, "gram").select("id", "gram", places.alias("places"), F.row_number().over(row.orderBy("rows", "gram")).alias("place"))
+    first = written(first.where("place <= places").select("gram", "id"), "rare-grams")
+    meetings = first.join(first.groupBy("gram").agg(F.min("id").alias("b")), "gram").select(F.col("id").alias("a"), "b")
+    return connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+
+
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add ``blocks``, the number of blocks of rows that each one's ``cluster`` has."""
+    return members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "cluster")
+
+
 def _links(documents: DataFrame, meetings: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
     """Numbers of links and connecting links (see ``_product``) of all documents that meet."""
     clusters = connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     distinct = copies.select(F.col("first").alias("id"), F.col("s1").alias("sum"), "rows")
-    members = written(clusters.join(distinct, "id"), "clusters")
-    members = members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "cluster")
+    members = _with_blocks(written(clusters.join(distinct, "id"), "clusters"))
     small = members.count() <= BROADCAST_ROWS
     texts = documents.join(F.broadcast(members) if small else members, "id")
     sets = texts.select("cluster", "id", "text", "sum", "rows", "blocks").mapInArrow(_member_sets(size), "cluster bigint, id bigint, s1 bigint, rows bigint, blocks int, grams array<bigint>")
     sets = written(sets.dropDuplicates(["id", "s1"]), "sets")
+    large = sets.where("blocks > 1")
+    if not large.isEmpty():
+        closer = _with_blocks(written(large.select("id", "s1").join(_closer_clusters(large, percent), "id"), "closer-clusters"))
+        sets = sets.where("blocks = 1").unionByName(large.drop("cluster", "blocks").join(closer, ["id", "s1"]))
     own = F.pmod(F.xxhash64("id", "s1"), "blocks").cast("int")
     spread = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # One key of its own, or Spark would leave all blocks of a cluster where the cluster is.

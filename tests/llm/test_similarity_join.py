@@ -57,6 +57,13 @@ def test_components_and_links_equal_brute_force_in_small_blocks(spark, monkeypat
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == brute_force(rows, size, percent)
 
 
+def test_a_shared_passage_does_not_hold_unlike_sets_together(spark):
+    passage, own = list(range(20)), lambda i: list(range(1000 * i, 1000 * i + 30))
+    sets = [(i, i, passage + own(i)) for i in range(1, 8)] + [(8, 8, passage + own(7)[1:] + [9999])]
+    found = similarity_join._closer_clusters(spark.createDataFrame(sets, "id long, s1 long, grams array<long>"), 80).collect()
+    assert sorted(map(tuple, found)) == [(7, 7), (8, 7)]
+
+
 def test_repeated_rows_and_rows_without_a_key(spark):
     rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (None, "a b c d", "x"), (2, "A b c d", "x")]
     found = similarity_components(spark.createDataFrame(rows, ROWS)).collect()

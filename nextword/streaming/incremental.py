@@ -43,6 +43,15 @@ def landing_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select("file_id", "landed_at").orderBy(F.col("landed_at").asc_nulls_last(), "file_id")
 
 
+def records_of(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``raw`` that belong to ``files``.
+
+    ``files`` has one small row per file and is broadcast; a shuffle by file
+    would bring all records of a file into one task.
+    """
+    return raw.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
+
+
 def _pending_files(raw: DataFrame, manifest: DataFrame, done: DataFrame | None) -> DataFrame:
     """``file_id, order_in_commit`` of the files not merged yet."""
     order = landing_order(raw, manifest)

@@ -23,6 +23,7 @@ from nextword.operators.estimation import fold_stats_from_gram_table, probabilit
 from nextword.operators.ranking import keep_alive, kept
 from nextword.plans.estimation import corpus_folds
 from nextword.schemas import HEBREW
+from nextword.streaming.incremental import records_of
 from nextword.streaming.parts import PartStore
 
 #: log2 of the registers of a distinct-count sketch; its standard error is then 0.4%.
@@ -120,7 +121,7 @@ class LandingStore(PartStore):
         if landed_until is not None:
             new = new.where(F.col("landed_at") <= F.lit(landed_until))
         before = self.read("grams", "gram string, c0 bigint, c1 bigint")
-        brought = self.write(file_fold_counts(corpus_folds(raw.join(new, "file_id", "left_semi"), alphabet)), "grams", part)
+        brought = self.write(file_fold_counts(corpus_folds(records_of(raw, new), alphabet)), "grams", part)
 
         summaries = brought.groupBy("file_id").agg(F.sum(F.col("c0") + F.col("c1")).alias("records"), F.hll_sketch_agg("gram", SKETCH_SIZE).alias("sketch"))
         place = F.row_number().over(Window.orderBy(F.col("records").isNull(), F.col("landed_at").asc_nulls_last(), "file_id")) + last

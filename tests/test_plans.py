@@ -5,6 +5,7 @@ from __future__ import annotations
 from nextword import jobs
 from nextword.plans.estimation import corpus_estimation
 from nextword.sources.corpus import read_corpus_table
+from nextword.streaming.incremental import records_of
 
 
 def _executed(df) -> str:
@@ -54,3 +55,14 @@ def test_prediction_table_needs_one_range_shuffle(spark, data_dir):
     top = plan.split("InMemoryTableScan")[0]
     assert "rangepartitioning" not in top and "Exchange" not in top
     assert "rangepartitioning" in plan
+
+
+def test_records_of_chosen_files_are_not_shuffled_by_file(spark, data_dir):
+    raw = read_corpus_table(spark, str(data_dir / "sf0.001/ngram_lines.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = _initial(records_of(raw, raw.sparkSession.createDataFrame([(1,)], "file_id long")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -105,7 +105,7 @@ class CountsStore:
         """Merge these files with one scan of the corpus; False if there are none."""
         if files.isEmpty():
             return False
-        delta = count_ngrams(accepted_records(raw.join(files, "file_id", "left_semi")))
+        delta = count_ngrams(accepted_records(records_of(raw, files)))
         merged = self.table().unionByName(delta).groupBy("gram").agg(F.sum("r").cast("bigint").alias("r"))
         version = f"v-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{self.dir}/versions/{version}")

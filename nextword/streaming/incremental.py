@@ -144,7 +144,7 @@ class PredictionStore:
         if files.isEmpty():
             return
         batch = f"b-{uuid.uuid4().hex}"
-        folded = assign_folds(accepted_records(raw.join(files, "file_id", "left_semi")))
+        folded = assign_folds(accepted_records(records_of(raw, files)))
         per_file = folded.groupBy("file_id", "gram").agg(
             F.count_if(F.col("fold") == 0).alias("c0"), F.count_if(F.col("fold") == 1).alias("c1")
         )

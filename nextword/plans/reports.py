@@ -108,8 +108,9 @@ def filter_report_by_file(raw: DataFrame, alphabet: Iterable[tuple[int, int]] =
 
     ``file_id, rows, records, copies, null_lines, tab_lines, accepted,
     rejected``, with ``records = null_lines + tab_lines + accepted + rejected``.
-    Copies are counted in a first aggregation by record, which combines on the
-    map side, so a record delivered very many times never gathers in one task.
+    Copies are counted in a first aggregation by record.  Nearly all records are
+    different, so rows, without their lines, are dealt out before it: a task then
+    holds the records of one partition, not all those of the part of the file it reads.
     """
     kind = (
         F.when(F.col("line").isNull(), F.lit(0))
@@ -117,9 +118,9 @@ def filter_report_by_file(raw: DataFrame, alphabet: Iterable[tuple[int, int]] =
         .when(in_alphabet(gram_of_line("line"), alphabet), F.lit(2))
         .otherwise(F.lit(3))
     )
-    per_record = raw.groupBy("file_id", "row_key").agg(
-        F.count(F.lit(1)).alias("n"), F.max(kind).alias("kind")
-    )
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = raw.select("file_id", "row_key", kind.alias("kind")).repartition(parts, "file_id", "row_key")
+    per_record = rows.groupBy("file_id", "row_key").agg(F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind"))
     return per_record.groupBy("file_id").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("records"),

@@ -66,3 +66,9 @@ def test_records_of_chosen_files_are_not_shuffled_by_file(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_copies_are_counted_after_records_are_dealt_out(spark, data_dir):
+    plan = _initial(jobs.filter_report_by_file(spark, str(data_dir / "sf0.001")))
+    scan = plan[plan.index("Exchange hashpartitioning(file_id", plan.index("row_key")) :]
+    assert "row_key" in scan.split("\n")[0] and "HashAggregate" not in scan

@@ -6,8 +6,11 @@ probability 1 / (1 + exp(s_j - s_i)); with s linear in a few text features, its
 logistic loss on feature differences gives the weights.  The quantile of the
 scores at the labelled share of bad documents is the threshold.
 
-One pass over the texts computes the features; fitting sees a bounded sample
-of labelled rows, and scoring is a column expression.
+One pass over the texts computes the features, and scoring is a column
+expression.  Fitting uses every labelled document and every pair of a good and a
+bad one.  The pairs are never listed: documents of nearly equal score win and
+lose alike, so each step sums the features by score and class, and weighs the
+pairs of these sums.
 """
 
 from __future__ import annotations
@@ -22,10 +25,8 @@ from pyspark.sql import functions as F
 
 from nextword.llm.tables import hash_fold, read_table, text_rows, written
 
-#: Labelled rows used for fitting, at most.
-SAMPLE_ROWS = 40_000
-#: Preference pairs drawn from them.
-PAIRS = 200_000
+#: Groups of nearly equal scores for a score of 1 near the average; they get wider far from it.
+GROUPS = 32
 #: Score of a document right at the threshold.
 THRESHOLD = 0.3
 
@@ -69,38 +70,73 @@ class QualityRanking:
         return 1 / (1 + F.exp(-s))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4, steps: int = 50) -> QualityRanking:
-    """Weights by Newton steps on the pairs' logistic loss; without pairs all documents are as good as the threshold."""
-    if good.all() or not good.any():
-        return QualityRanking((0.0,) * len(FEATURES), -4.0 if good.all() else 4.0)
-    rng = np.random.default_rng(0)
-    scale = x.std(axis=0) + 1e-3
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    d = (x[rng.choice(better, pairs)] - x[rng.choice(worse, pairs)]) / scale
-    w = np.zeros(x.shape[1])
+def _score_sums(weights: np.ndarray, mean: np.ndarray, scale: np.ndarray):
+    """A pass that sums the scaled features ``z`` and their products by class and group of scores: ``good, place, sums``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            z = (batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) - mean) / scale
+            place = np.rint(np.arcsinh(z @ weights) * GROUPS).astype(np.int64)
+            key, group = np.unique(place * 2 + batch.column("good").to_numpy(zero_copy_only=False), return_inverse=True)
+            values = np.hstack([np.ones((len(z), 1)), z, (z[:, :, None] * z[:, None, :]).reshape(len(z), -1)])
+            order = np.argsort(group, kind="stable")
+            sums = np.add.reduceat(values[order], np.searchsorted(group[order], np.arange(len(key))))
+            yield pa.record_batch({"good": pa.array(key % 2 == 1), "place": pa.array(key // 2), "sums": pa.array(sums.tolist(), pa.list_(pa.float64()))})
+
+    return scan
+
+
+def _pair_step(sums: dict[bool, np.ndarray], weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The Newton step of the mean logistic loss over all pairs of a good and a bad document."""
+    k = len(weights)
+    (n, x, xx), (m, y, yy) = ((s[:, 0], s[:, 1 : k + 1], s[:, k + 1 :]) for s in (sums[True], sums[False]))
+    ahead = (x @ weights / n)[:, None] - (y @ weights / m)[None, :]
+    p = 1 / (1 + np.exp(np.clip(ahead, -30, 30)))  # probability of the wrong order
+    h = p * (1 - p)
+    pairs = n.sum() * m.sum()
+    slope = ((p @ m) @ x - (n @ p) @ y) / pairs
+    mixed = x.T @ h @ y
+    curve = (((h @ m) @ xx + (n @ h) @ yy).reshape(k, k) - mixed - mixed.T) / pairs
+    return np.linalg.solve(curve + penalty * np.eye(k), slope - penalty * weights)
+
+
+def fit_ranking(marked: DataFrame, penalty: float = 1e-4, steps: int = 50) -> QualityRanking:
+    """Weights by Newton steps on the logistic loss of all pairs in ``marked`` (``x, good``).
+
+    Without pairs all documents are as good as the threshold.
+    """
+    value = lambda i: F.col("x")[i]
+    n, good, *moments = marked.agg(F.count("*"), F.count_if("good"), *(f(value(i)) for f in (F.avg, F.stddev_pop) for i in range(len(FEATURES)))).first()
+    if good in (0, n):
+        return QualityRanking((0.0,) * len(FEATURES), -4.0 if good == n else 4.0)
+    mean, scale = np.array(moments).reshape(2, -1) + [[0.0], [1e-3]]
+    w = np.zeros(len(FEATURES))
+    total = F.array(*(F.sum(F.col("sums")[i]) for i in range(1 + len(w) + len(w) ** 2))).alias("sums")
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))  # probability of the wrong order
-        step = np.linalg.solve((d * (p * (1 - p))[:, None]).T @ d / pairs + penalty * np.eye(len(w)), d.T @ p / pairs - penalty * w)
+        rows = marked.mapInArrow(_score_sums(w, mean, scale), "good boolean, place bigint, sums array<double>").groupBy("good", "place").agg(total).collect()
+        step = _pair_step({c: np.array([r.sums for r in rows if r.good == c]) for c in (True, False)}, w, penalty)
         w += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     w = w / scale
-    return QualityRanking(tuple(w.tolist()), float(np.quantile(x @ w, (~good).mean())))
+    score = sum(F.lit(float(c)) * value(i) for i, c in enumerate(w))
+    threshold = marked.agg(F.percentile_approx(score, float(1 - good / n), 100_000)).first()[0]
+    return QualityRanking(tuple(w.tolist()), threshold)
 
 
-def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, score`` for every document: 0 to 1, higher is better, below 0.3 is rejected.
 
-    ``labels`` (``id_col``, ``quality``) are the rows to learn from: 1 good, 0
-    bad, null ignored.  At most ``sample_rows`` of them, chosen by the hash of
-    their id, are used.  Null and blank texts have the score 0.  Every row of
-    ``docs`` gives one row.
+    ``labels`` (``id_col``, ``quality``) are the rows to learn from, all of
+    them: 1 good, 0 bad, null ignored.  Null and blank texts have the score 0.
+    Every row of ``docs`` gives one row.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     features = written(docs.mapInArrow(_features, "id bigint, x array<double>, blank boolean"), "features")
     marked = labels.where("quality is not null").select(F.col(id_col).cast("bigint").alias("id"), (F.col("quality") > 0).alias("good"))
-    sample = features.where("not blank").join(marked, "id").orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("x", "good").toPandas()
-    model = fit_ranking(np.array(sample["x"].tolist()).reshape(-1, len(FEATURES)), sample["good"].to_numpy(dtype=bool))
+    model = fit_ranking(written(features.where("not blank").join(marked, "id").select("x", "good"), "marked"))
     return features.select(F.col("id").alias(id_col), F.when(F.col("blank"), 0.0).otherwise(model.score(F.col("x"))).alias("score"))
 
 

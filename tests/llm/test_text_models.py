@@ -13,7 +13,7 @@ from nextword.llm import piece_sampling
 from nextword.llm import recurrent_model as rm
 from nextword.llm.chat_format import format_conversations, masked_text, parse_turns
 from nextword.llm.piece_sampling import PieceSampler, Pieces, decode_pieces, default_model, encode_texts, load_pieces
-from nextword.llm.quality_ranking import rank_quality
+from nextword.llm.quality_ranking import FEATURES, fit_ranking, rank_quality
 from nextword.llm.text_likelihood import text_likelihood
 from nextword.llm.toxicity import predict_toxicity
 
@@ -115,6 +115,22 @@ def test_models_predict_held_out_rows(spark):
     assert scores[1000] == scores[1001] == 0 and not marks[1000].toxic and len(marks) == len(scores) == 242
 
 
+def test_quality_weights_fit_every_pair(spark):
+    rng = np.random.default_rng(3)
+    x = rng.random((500, len(FEATURES)))
+    good = x[:, 0] - 0.5 * x[:, 3] + 0.4 * rng.normal(size=len(x)) > 0.1
+    rows = spark.createDataFrame([(a.tolist(), bool(g)) for a, g in zip(x, good)], "x array<double>, good boolean").repartition(3)
+    found = fit_ranking(rows)
+    scale = x.std(axis=0) + 1e-3
+    pairs = ((x[good][:, None] - x[~good][None]) / scale).reshape(-1, len(FEATURES))
+    w = np.zeros(len(FEATURES))
+    for _ in range(20):
+        p = 1 / (1 + np.exp(pairs @ w))
+        w += np.linalg.solve((pairs * (p * (1 - p))[:, None]).T @ pairs / len(pairs) + 1e-4 * np.eye(len(w)), pairs.T @ p / len(pairs) - 1e-4 * w)
+    assert np.allclose(np.array(found.weights) * scale, w, atol=0.01)
+    assert abs((x @ np.array(found.weights) <= found.threshold).mean() - (~good).mean()) <= 0.004
+
+
 def test_toxicity_keeps_the_labels_shares_in_a_small_sample(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(["river", "stone", "light", "garden", "walks"], k=3)), int(i % 10 == 0)) for i in range(1000)]

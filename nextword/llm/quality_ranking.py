@@ -118,12 +118,14 @@ def fit_ranking(marked: DataFrame, penalty: float = 1e-4, steps: int = 50) -> Qu
         rows = marked.mapInArrow(_score_sums(w, mean, scale), "good boolean, place bigint, sums array<double>").groupBy("good", "place").agg(total).collect()
         step = _pair_step({c: np.array([r.sums for r in rows if r.good == c]) for c in (True, False)}, w, penalty)
         w += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 0.02:  # the next step would be smaller than the width of a group of scores
             break
     w = w / scale
     score = sum(F.lit(float(c)) * value(i) for i, c in enumerate(w))
-    threshold = marked.agg(F.percentile_approx(score, float(1 - good / n), 100_000)).first()[0]
-    return QualityRanking(tuple(w.tolist()), threshold)
+    # The threshold lies between the last of the lowest scores that make up the bad share and the next one.
+    bad = n - good
+    last, following = marked.agg(F.percentile_approx(score, [(bad - 0.5) / n, (bad + 0.5) / n], 100_000)).first()[0]
+    return QualityRanking(tuple(w.tolist()), last + (following - last) * good / n)
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

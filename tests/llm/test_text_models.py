@@ -131,6 +131,15 @@ def test_quality_weights_fit_every_pair(spark):
     assert abs((x @ np.array(found.weights) <= found.threshold).mean() - (~good).mean()) <= 0.004
 
 
+def test_quality_threshold_lies_between_clearly_good_and_bad(spark):
+    x = np.zeros((49, len(FEATURES)))
+    x[:, 0] = [0.1 + i / 1000 if i < 7 else 0.8 + i / 1000 for i in range(49)]
+    rows = spark.createDataFrame([(a.tolist(), i >= 7) for i, a in enumerate(x)], "x array<double>, good boolean")
+    found = fit_ranking(rows)
+    scores = x @ np.array(found.weights)
+    assert scores[:7].max() < found.threshold < scores[7:].min()
+
+
 def test_toxicity_keeps_the_labels_shares_in_a_small_sample(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(["river", "stone", "light", "garden", "walks"], k=3)), int(i % 10 == 0)) for i in range(1000)]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, in_alphabet, is_record_line
+from nextword.operators.estimation import estimates_from_fold_stats, fold_stats_from_gram_table
 from nextword.operators.folds import assign_folds
-from nextword.operators.predictions import best_next_word, shared_contexts, split_trigram_words
-from nextword.operators.ranking import keep_alive
+from nextword.operators.predictions import shared_contexts, split_trigram_words
+from nextword.operators.ranking import keep_alive, kept
 from nextword.plans.estimation import Estimation, deleted_estimation
 from nextword.schemas import HEBREW
 from nextword.sources.documents import document_folds
@@ -277,24 +278,32 @@ def next_word_accuracy(documents: DataFrame) -> DataFrame:
     fold alone.  A record is ``known`` if that table has its context, and a hit
     if the context's first row has the record's third word.  Always two rows.
     """
-    folded = document_folds(documents).withColumn("held_out", 1 - F.col("fold"))
-    est = deleted_estimation(folded.select("held_out", "gram", F.col("inner_fold").alias("fold")), by=["held_out"])
-    best = best_next_word(est.scored, ["held_out"]).select("held_out", "ctx", F.col("w3").alias("best"))
+    # c01 counts a trigram's records in fold 0 that are in fold 1 of that fold's own split.
+    count = lambda fold, inner: F.count_if((F.col("fold") == fold) & (F.col("inner_fold") == inner)).alias(f"c{fold}{inner}")
+    grams = kept(document_folds(documents).groupBy("gram").agg(*(count(f, i) for f in (0, 1) for i in (0, 1))))
+    scored = grams.select("gram", *((F.col(f"c{f}0") + F.col(f"c{f}1")).alias(f"r{f}") for f in (0, 1)))
+    for f in (0, 1):
+        own = grams.select(F.col(f"c{f}0").alias("c0"), F.col(f"c{f}1").alias("c1"))
+        estimates = estimates_from_fold_stats(fold_stats_from_gram_table(own)).toDF(f"r{f}", f"p{f}")
+        scored = scored.join(F.broadcast(estimates), f"r{f}", "left")
+    # Within a context, trigrams are ordered like the end of their first word and then the third
+    # word, as a space sorts before every letter; so the trigram itself is not carried along.
+    end = F.length("w1").alias("end")
+    words = split_trigram_words(scored, keep=["r0", "r1", "p0", "p1"])
+    likeliest = lambda f: F.min(F.when(F.col(f"r{f}") > 0, F.struct((-F.coalesce(f"p{f}", F.lit(0.0))).alias("p"), end))).alias(f"b{f}")
+    thirds = words.groupBy("ctx", "w3").agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"), likeliest(0), likeliest(1))
     # The records that one table is built from are those that the other one is tested on.
-    words = split_trigram_words(est.counts, keep=["held_out", "r"])
-    tested = words.groupBy((1 - F.col("held_out")).alias("held_out"), "ctx", "w3").agg(F.sum("r").alias("r"))
+    best = lambda f: F.min(F.when(F.col(f"b{f}").isNotNull(), F.struct(f"b{f}.p", f"b{f}.end", "w3", F.col(f"r{1 - f}").alias("hits")))).alias(f"b{f}")
+    contexts = thirds.groupBy("ctx").agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"), best(0), best(1))
+    tested = lambda held_out, b: F.struct(F.lit(held_out).alias("held_out"), F.col(f"r{held_out}").alias("r"), F.col(f"{b}.hits").alias("hits"))
     sums = (
-        tested.join(best, ["held_out", "ctx"], "left")
+        contexts.select(F.inline(F.array(tested(0, "b1"), tested(1, "b0"))))
         .groupBy("held_out")
-        .agg(
-            F.sum("r").alias("records"),
-            F.sum(F.when(F.col("best").isNotNull(), F.col("r"))).alias("known"),
-            F.sum(F.when(F.col("best") == F.col("w3"), F.col("r"))).alias("hits"),
-        )
+        .agg(F.sum("r").alias("records"), F.sum(F.when(F.col("hits").isNotNull(), F.col("r"))).alias("known"), F.sum("hits").alias("hits"))
     )
     folds = documents.sparkSession.range(2).select(F.col("id").cast("int").alias("held_out"))
     result = folds.join(sums, "held_out", "left").select(
         F.col("held_out").alias("fold"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("records", "known", "hits"))
     )
-    keep_alive(result, est.grams)
+    keep_alive(result, grams)
     return result

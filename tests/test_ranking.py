@@ -27,6 +27,16 @@ def test_rank_matches_window_with_hot_group(spark):
     assert [r.seq for r in got.collect()] == list(range(1, len(rows) + 1))
 
 
+def test_rank_by_a_column_made_from_others(spark):
+    rows = [(f"{'ab'[i % 2]}{i:03d}", float(i % 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "gram string, p double").repartition(5)
+    order = [F.col("p").desc(), F.col("gram").asc()]
+    first = F.substring("gram", 1, 1)
+    got = rank_in_order(df, ["first"], order, derived={"first": first})
+    want = rank_in_order(df.withColumn("first", first), ["first"], order)
+    assert got.columns == want.columns and got.collect() == want.collect()
+
+
 def test_rank_on_many_small_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "37")
     try:

@@ -59,7 +59,7 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _estimation(spark: SparkSession, sf_dir: str, persist: bool = True) -> Estimation:
-    return deleted_estimation(corpus_folds(_raw(spark, sf_dir)), persist=persist)
+    return corpus_estimation(_raw(spark, sf_dir), persist=persist)
 
 
 # --- corpus records -------------------------------------------------------

@@ -31,7 +31,7 @@ from nextword.operators.estimation import (
     estimates_from_fold_stats,
     fold_stats_from_gram_table,
 )
-from nextword.operators.folds import assign_folds
+from nextword.operators.folds import assign_folds, gram_counts_by_fold
 from nextword.operators.ranking import keep_alive, kept, release
 from nextword.operators.predictions import (
     malformed_trigrams,
@@ -40,7 +40,7 @@ from nextword.operators.predictions import (
     unestimated_trigrams,
 )
 from nextword.schemas import HEBREW
-from nextword.sources.corpus import accepted_records
+from nextword.sources.corpus import accepted_copies, accepted_records
 
 
 @dataclass
@@ -195,6 +195,6 @@ def corpus_folds(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -
     return assign_folds(accepted_records(raw, alphabet), "file_id", "row_key")
 
 
-def corpus_estimation(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> Estimation:
+def corpus_estimation(raw: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW, persist: bool = True) -> Estimation:
     """The estimator over a raw ``ngram_lines`` table."""
-    return deleted_estimation(corpus_folds(raw, alphabet))
+    return Estimation(gram_counts_by_fold(accepted_copies(raw, alphabet)), persist=persist)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from nextword import jobs
+from nextword.operators.folds import gram_counts_by_fold
 from nextword.plans.estimation import corpus_estimation
-from nextword.sources.corpus import read_corpus_table
+from nextword.sources.corpus import accepted_copies, read_corpus_table
 from nextword.streaming.incremental import records_of
 
 
@@ -72,3 +73,24 @@ def test_copies_are_counted_after_records_are_dealt_out(spark, data_dir):
     plan = _initial(jobs.filter_report_by_file(spark, str(data_dir / "sf0.001")))
     scan = plan[plan.index("Exchange hashpartitioning(file_id", plan.index("row_key")) :]
     assert "row_key" in scan.split("\n")[0] and "HashAggregate" not in scan
+
+
+def _before_records_are_dealt_out(plan: str) -> str:
+    """What a finished plan does between its one scan and the first exchange."""
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    above = final[: final.index("FileScan parquet")]
+    return above[above.rindex("Exchange hashpartitioning") :]
+
+
+def test_fold_statistics_move_records_once_and_keep_no_table_of_them_at_the_scan(spark, data_dir):
+    plan = _executed(jobs.merge_fold_stats(spark, str(data_dir / "sf0.001")))
+    assert "HashAggregate" not in _before_records_are_dealt_out(plan)
+    assert "ReusedExchange" in plan.split("== Initial Plan ==")[0]
+
+
+def test_counts_of_landed_files_keep_no_table_of_records_at_the_scan(spark, data_dir):
+    raw = read_corpus_table(spark, str(data_dir / "sf0.001/ngram_lines.parquet"))
+    files = spark.range(4_100_000_000_000, 4_100_000_000_004).toDF("file_id")
+    plan = _executed(gram_counts_by_fold(accepted_copies(records_of(raw, files)), keep=["file_id"]))
+    assert "HashAggregate" not in _before_records_are_dealt_out(plan)

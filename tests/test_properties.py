@@ -50,3 +50,16 @@ def test_plan_equals_model(spark, rows):
     shared = sum(v for g, v in model["counts"].items() if model["folds"][0][g] and model["folds"][1][g])
     assert sum(s.t01 + s.t10 for s in stats) == shared
     est.release()
+
+
+def test_counts_by_fold_equal_those_of_single_records(spark):
+    from nextword.operators.counting import gram_fold_table
+    from nextword.operators.folds import assign_folds, gram_counts_by_fold
+
+    # Made-up records with gaps in their keys, some delivered up to three times.
+    rows = [(f, k, f"g{k * k % 7}") for f in range(3) for k in range(0, 200, f + 1) for _ in range(1 + k % 3) if k % 11]
+    copies = spark.createDataFrame(rows, "file_id long, row_key long, gram string").repartition(5)
+    folded = assign_folds(copies.distinct())
+    for keep in ([], ["file_id"]):
+        want = gram_fold_table(folded, keep)
+        assert sorted(gram_counts_by_fold(copies, keep, block_bits=2).collect()) == sorted(want.collect())

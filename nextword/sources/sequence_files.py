@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nextword.functions.text import gram_of_line, is_record_line
 from nextword.operators.filtering import filter_alphabet
-from nextword.operators.folds import assign_folds
+from nextword.operators.folds import assign_folds, gram_counts_by_fold
 from nextword.schemas import HEBREW
 
 
@@ -46,11 +46,21 @@ def read_ngram_corpus(spark: SparkSession, path: str, min_splits: int = 1, whole
             yield split, first, some
             first += len(some)
 
-    rows = spark.createDataFrame(rdd.mapPartitionsWithIndex(in_lists), "split_id long, first long, lines array<string>")
+    # The values are texts by the type of the files, so they are not checked one by one.
+    rows = spark.createDataFrame(rdd.mapPartitionsWithIndex(in_lists), "split_id long, first long, lines array<string>", verifySchema=False)
     return rows.select("split_id", "first", F.posexplode("lines").alias("at", "line")).select("split_id", (F.col("first") + F.col("at")).alias("pos"), "line")
 
 
+def _accepted_lines(lines: DataFrame, alphabet: Iterable[tuple[int, int]]) -> DataFrame:
+    records = lines.where(is_record_line("line")).select("split_id", "pos", gram_of_line("line").alias("gram"))
+    return filter_alphabet(records, alphabet)
+
+
 def sequence_corpus_folds(lines: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
     """Accepted records of a split corpus with their fold: ``split_id, pos, gram, fold``."""
-    records = lines.where(is_record_line("line")).select("split_id", "pos", gram_of_line("line").alias("gram"))
-    return assign_folds(filter_alphabet(records, alphabet), "split_id", "pos")
+    return assign_folds(_accepted_lines(lines, alphabet), "split_id", "pos")
+
+
+def sequence_corpus_counts(lines: DataFrame, alphabet: Iterable[tuple[int, int]] = HEBREW) -> DataFrame:
+    """Accepted records of a split corpus per trigram and fold: ``gram, c0, c1``."""
+    return gram_counts_by_fold(_accepted_lines(lines, alphabet), split_col="split_id", order_col="pos")

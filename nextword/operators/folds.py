@@ -138,7 +138,11 @@ def gram_counts_by_fold(
     """
     block = F.coalesce(F.shiftright(F.col(order_col), block_bits), F.lit(-1))
     in_order = Window.partitionBy("_block", split_col).orderBy(order_col, "gram")
-    placed = copies.select(split_col, order_col, "gram", block.alias("_block")).select(
+    # Sorted records shuffle to so few bytes that Spark would merge many partitions into one
+    # large task; a given number of partitions is left as it is.
+    partitions = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = copies.select(split_col, order_col, "gram", block.alias("_block")).repartition(partitions, "_block", split_col)
+    placed = dealt.select(
         "*", F.dense_rank().over(in_order).alias("_place"), (F.row_number().over(in_order) == F.rank().over(in_order)).alias("_first")
     )
     odd = F.col("_place") % 2 == 1

@@ -43,11 +43,11 @@ from nextword.operators.estimation import (
 )
 from nextword.operators.predictions import malformed_trigrams, sort_predictions
 from nextword.operators.ranking import keep_alive, kept
-from nextword.plans.estimation import Estimation, corpus_estimation, deleted_estimation
+from nextword.plans.estimation import Estimation, corpus_estimation
 from nextword.schemas import HEBREW, STEP_RELATIONS
 from nextword.session import list_dir, path_exists, read_marker, write_marker
 from nextword.sources.corpus import accepted_records, read_corpus_table
-from nextword.sources.sequence_files import read_ngram_corpus, sequence_corpus_folds
+from nextword.sources.sequence_files import read_ngram_corpus, sequence_corpus_counts
 from nextword.sources.text_layout import read_relation, write_relation
 
 
@@ -127,7 +127,7 @@ def run_job(
         if est is None:
             if sequence_files:
                 lines = read_ngram_corpus(spark, corpus_path, whole_files=whole_files)
-                est = deleted_estimation(sequence_corpus_folds(lines, alphabet).select("gram", "fold"))
+                est = Estimation(sequence_corpus_counts(lines, alphabet))
             else:
                 est = corpus_estimation(read_corpus_table(spark, corpus_path), alphabet)
         return est
@@ -205,6 +205,8 @@ def run_job(
         for step in pending:
             run_step(step)
             if stop_after is not None and step >= stop_after:
+                if est is not None:
+                    est.grams.unpersist()
                 return None
 
     predictions = _predictions_of(saved("scored"))

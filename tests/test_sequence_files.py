@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from nextword.plans.job import run_job
 from nextword.sources.sequence_files import read_ngram_corpus, sequence_corpus_folds
 
 # Made-up records; every seventh has a letter outside the alphabet and takes no part.
@@ -35,3 +36,12 @@ def test_folds_restart_in_every_split_of_one_file(spark, tmp_path):
     spark.sparkContext.parallelize(list(enumerate(LINES)), 1).saveAsSequenceFile(path)
     _check(read_ngram_corpus(spark, path, min_splits=4), lambda n: n > 1)
     _check(read_ngram_corpus(spark, path, whole_files=True), lambda n: n == 1)
+
+
+def test_a_stopped_job_keeps_no_table_in_memory(spark, tmp_path):
+    path = str(tmp_path / "corpus")
+    spark.sparkContext.parallelize(list(enumerate(LINES)), 1).saveAsSequenceFile(path)
+    held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = held()
+    run_job(spark, path, str(tmp_path / "out"), stop_after=2, sequence_files=True, whole_files=True)
+    assert held() <= before

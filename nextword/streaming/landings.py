@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextword.operators.estimation import fold_stats_from_gram_table, probability
+from nextword.operators.folds import gram_counts_by_fold
 from nextword.operators.ranking import keep_alive, kept
-from nextword.plans.estimation import corpus_folds
 from nextword.schemas import HEBREW
+from nextword.sources.corpus import accepted_copies
 from nextword.streaming.incremental import records_of
 from nextword.streaming.parts import PartStore
 
@@ -121,7 +122,7 @@ class LandingStore(PartStore):
         if landed_until is not None:
             new = new.where(F.col("landed_at") <= F.lit(landed_until))
         before = self.read("grams", "gram string, c0 bigint, c1 bigint")
-        brought = self.write(file_fold_counts(corpus_folds(records_of(raw, new), alphabet)), "grams", part)
+        brought = self.write(gram_counts_by_fold(accepted_copies(records_of(raw, new), alphabet), keep=["file_id"]), "grams", part)
 
         summaries = brought.groupBy("file_id").agg(F.sum(F.col("c0") + F.col("c1")).alias("records"), F.hll_sketch_agg("gram", SKETCH_SIZE).alias("sketch"))
         place = F.row_number().over(Window.orderBy(F.col("records").isNull(), F.col("landed_at").asc_nulls_last(), "file_id")) + last

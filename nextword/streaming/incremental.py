@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.operators.counting import count_ngrams
-from nextword.operators.folds import assign_folds
+from nextword.operators.folds import gram_counts_by_fold
 from nextword.plans.estimation import Estimation
 from nextword.session import list_dir, mkdirs, path_exists, read_marker, rename, write_marker
-from nextword.sources.corpus import accepted_records
+from nextword.sources.corpus import accepted_copies, accepted_records
 
 
 def landing_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -144,10 +144,7 @@ class PredictionStore:
         if files.isEmpty():
             return
         batch = f"b-{uuid.uuid4().hex}"
-        folded = assign_folds(accepted_records(records_of(raw, files)))
-        per_file = folded.groupBy("file_id", "gram").agg(
-            F.count_if(F.col("fold") == 0).alias("c0"), F.count_if(F.col("fold") == 1).alias("c1")
-        )
+        per_file = gram_counts_by_fold(accepted_copies(records_of(raw, files)), keep=["file_id"])
         per_file.write.mode("errorifexists").parquet(f"{self._folds_dir()}/batch={batch}")
         files.select("file_id", F.lit(batch).alias("batch")).write.mode("append").parquet(f"{self.dir}/stored_files")
 

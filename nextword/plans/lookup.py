@@ -28,7 +28,8 @@ _WORD = "[a-zß-öø-ÿ]+"
 
 def publish_predictions(predictions: DataFrame, path: str) -> None:
     """Write a prediction table, which comes in its global order, for lookups; fails if ``path`` exists."""
-    options = {"parquet.bloom.filter.enabled#ctx": "true", "parquet.bloom.filter.expected.ndv#ctx": str(_CONTEXTS)}
+    # Neighbours in the order share most of their text, which zstd packs more tightly than the default does.
+    options = {"compression": "zstd", "parquet.bloom.filter.enabled#ctx": "true", "parquet.bloom.filter.expected.ndv#ctx": str(_CONTEXTS)}
     predictions.write.options(**options).parquet(path)
 
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from nextword import jobs
@@ -39,6 +40,8 @@ def test_few_contexts_are_read_from_few_row_groups(spark, scratch_dir):
     # Between the smallest and largest context of a row group, its Bloom filter tells.
     assert read_rows(lookup.read_contexts(spark, path, [("w00007a", "x")])) == 0
     assert lookup.read_contexts(spark, path, []).collect() == []
+    part = pq.ParquetFile(next(scratch_dir.glob("published/*.parquet"))).metadata.row_group(0)
+    assert {part.column(i).compression for i in range(part.num_columns)} == {"ZSTD"}
 
 
 def test_suggestions_follow_the_table(spark, scratch_dir):

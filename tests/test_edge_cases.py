@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from nextword.functions.text import gram_fields, in_alphabet
+from nextword.functions.text import gram_context, gram_fields, gram_word, has_three_words, in_alphabet
 from nextword.operators.counting import join_fold_counts
 from nextword.operators.estimation import estimate_probability, merge_fold_stats
 from nextword.plans.estimation import corpus_estimation
@@ -99,3 +99,13 @@ def test_positions_across_blocks_and_superblocks(spark):
     got = record_positions(records, block_bits=2)
     want = records.withColumn("position", F.row_number().over(Window.partitionBy("file_id").orderBy("row_key")))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_words_cut_from_a_trigram_are_its_fields(spark):
+    grams = ["", " ", "   ", "a", "a b", "a b ", "a b  ", "a  b", "a b c", " a b", "  c", "a  c ", "a b c d", "é ü ß  ", None]
+    df = spark.createDataFrame([(g,) for g in grams], "gram string")
+    words = [gram_word("gram", i) for i in (1, 2, 3)]
+    for r in df.select(gram_fields("gram").alias("f"), has_three_words("gram").alias("whole"), F.array(*words).alias("w"), gram_context("gram").alias("ctx")).collect():
+        assert bool(r.whole) == (len(r.f or []) >= 3), r
+        if r.whole:
+            assert (r.w, r.ctx) == (r.f[:3], r.f[0] + r.f[1])

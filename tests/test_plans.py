@@ -5,6 +5,7 @@ from __future__ import annotations
 from nextword import jobs
 from nextword.operators.folds import gram_counts_by_fold
 from nextword.plans.estimation import corpus_estimation
+from nextword.plans.grouped import documents_estimation_by_lang
 from nextword.sources.corpus import accepted_copies, read_corpus_table
 from nextword.streaming.incremental import records_of
 
@@ -32,6 +33,13 @@ def test_estimates_are_broadcast_onto_the_trigrams(spark, data_dir):
     est.release()
 
 
+def test_estimates_of_groups_are_broadcast_before_trigrams_are_shuffled_by_count(spark, data_dir):
+    est = documents_estimation_by_lang(spark.read.parquet(str(data_dir / "sf0.001/documents.parquet")))
+    top = _initial(est.scored).split("InMemoryTableScan")[0]
+    assert "BroadcastHashJoin" in top and "hashpartitioning" not in top
+    est.release()
+
+
 def test_fold_assignment_reads_the_corpus_once(spark, data_dir):
     plan = _executed(jobs.assign_folds(spark, str(data_dir / "sf0.001")))
     final = plan.split("== Initial Plan ==")[0]
